@@ -1,0 +1,35 @@
+"""Every job that has reference SQL returns exactly what the SQL states.
+
+The SQL runs on DuckDB over the same Parquet tables; the job runs on Spark.
+"""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import pytest
+
+import farebox.plans
+from farebox.plans.reference_sql import reference_names, reference_sql
+from tests.compare import assert_same_rows
+
+
+def find_job(name: str):
+    for mod in pkgutil.iter_modules(farebox.plans.__path__):
+        module = importlib.import_module(f"farebox.plans.{mod.name}")
+        fn = getattr(module, name, None)
+        if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference_sql(spark, sf001, duck001, name):
+    job = find_job(name)
+    df = job(spark, sf001)
+    got = [tuple(r) for r in df.collect()]
+    rel = duck001.sql(reference_sql(name))
+    want = rel.fetchall()
+    assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
+    assert_same_rows(got, want, df.columns)
