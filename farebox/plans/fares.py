@@ -12,7 +12,9 @@ from farebox.operators.metrics import percentage, share_of_group, solo_share
 from farebox.operators.quantiles import exact_quantiles
 from farebox.plans.common import clean_trips, enriched_trips
 
-MONTH_KEYS = (F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month"))
+def month_keys() -> tuple:
+    """Pickup year and month as grouping columns."""
+    return F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month")
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def fare_per_mile_by_borough_month(spark: SparkSession, source_dir: str) -> Data
     """Mean fare per mile (a mean of ratios) per fleet, pickup borough and
     month, over trips with a positive distance."""
     trips = filter_positive_distance(enriched_trips(spark, source_dir))
-    return trips.groupBy("taxi_type", "pickup_borough", *MONTH_KEYS).agg(
+    return trips.groupBy("taxi_type", "pickup_borough", *month_keys()).agg(
         F.count(F.lit(1)).alias("trips"), F.avg(fare_per_mile()).alias("avg_fare_per_mile")
     )
 
@@ -40,7 +42,7 @@ def fare_totals_by_borough_month(spark: SparkSession, source_dir: str) -> DataFr
     """Metered fare totals and mean fare per fleet, pickup borough and month."""
     trips = enriched_trips(spark, source_dir)
     return (
-        trips.groupBy("taxi_type", "pickup_borough", *MONTH_KEYS)
+        trips.groupBy("taxi_type", "pickup_borough", *month_keys())
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total"))
         .withColumn("avg_fare", F.col("fare_total") / F.col("trips"))
     )
@@ -112,7 +114,7 @@ def airport_trip_share(spark: SparkSession, source_dir: str, service_zone: str =
     is_airport = F.coalesce(F.col("pickup_service_zone") == F.lit(service_zone), F.lit(False)) | F.coalesce(
         F.col("dropoff_service_zone") == F.lit(service_zone), F.lit(False)
     )
-    agg = trips.groupBy("taxi_type", *MONTH_KEYS).agg(
+    agg = trips.groupBy("taxi_type", *month_keys()).agg(
         F.count_if(is_airport).alias("airport_trips"), F.count(F.lit(1)).alias("total_trips")
     )
     return agg.withColumn("airport_pct", percentage("airport_trips", "total_trips", digits=2))
