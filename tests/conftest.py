@@ -62,3 +62,13 @@ def duck_over(folder: str):
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)

@@ -26,10 +26,20 @@ def find_job(name: str):
 
 @pytest.mark.parametrize("name", reference_names())
 def test_job_matches_reference_sql(spark, sf001, duck001, name):
+    _compare(spark, sf001, duck001, name)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+    """The same on a copy of the tables with nulls, repeated rows and repeated keys."""
+    _compare(spark, odd_dir, duck_odd, name)
+
+
+def _compare(spark, folder, duck, name):
     job = find_job(name)
-    df = job(spark, sf001)
+    df = job(spark, folder)
     got = [tuple(r) for r in df.collect()]
-    rel = duck001.sql(reference_sql(name))
+    rel = duck.sql(reference_sql(name))
     want = rel.fetchall()
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert_same_rows(got, want, df.columns)
