@@ -29,7 +29,7 @@ from farebox.operators.quantiles import label_by_fences
 from farebox.operators.ranking import peak_month, preview_rows, top_boroughs as rank_boroughs
 from farebox.plans.common import clean_trips, enriched_trips, zones
 from farebox.schema import CLEAN_COLUMNS, ENRICHED_COLUMNS, GREEN, YELLOW
-from farebox.sources.results import publish_run, scan_json_results
+from farebox.sources.results import publish_run, published_row_counts, scan_json_results
 from farebox.sources.workspace import work_dir
 
 ANOMALY_SCHEMA = StructType(
@@ -208,8 +208,9 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
 
     The raw tables are scanned once: the clean trips are written as a table
     in the shared work folder and every result reads that table.  The borough
-    counts feed eight results and are checkpointed once.  Row counts are read
-    back from the published folders, so no trip row reaches the driver.
+    counts feed eight results and are checkpointed once.  Results are written
+    by concurrent jobs, and their row counts come from one job over the
+    published files, so no trip row reaches the driver.
     """
     from farebox.plans.ingest import write_table
 
@@ -221,16 +222,7 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     results = published_results(trips, lookup, counts)
     root = root or work_dir(spark, "trip_reports")
     paths = publish_run(results, root, run_id)
-    tallies = [
-        scan_json_results(spark, paths[name], df.schema)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("result_name"), "rows")
-        for name, df in results.items()
-    ]
-    out = tallies[0]
-    for t in tallies[1:]:
-        out = out.unionByName(t)
-    return out
+    return published_row_counts(spark, paths)
 
 
 def read_saved_results(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,23 +28,43 @@ def run_id_now() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
 
 
-def publish_run(results: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, str]:
+def publish_run(
+    results: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int = 4
+) -> dict[str, str]:
     """Write each named result to ``{root}/{run_id}/{name}``.
 
-    Returns the folder of each result.  Every write refuses to overwrite, so a
-    run folder that already holds results fails the run instead of mixing two
-    runs.
+    Results are written by up to ``parallelism`` concurrent Spark jobs, so
+    small results do not wait on each other's file commits.  Returns the
+    folder of each result.  Every write refuses to overwrite, so a run folder
+    that already holds results fails the run instead of mixing two runs.
     """
     run_id = run_id or run_id_now()
     folder = f"{root.rstrip('/')}/{run_id}"
-    paths = {}
-    for name, df in results.items():
-        path = f"{folder}/{name}"
-        sink_json(df, path)
-        paths[name] = path
+    paths = {name: f"{folder}/{name}" for name in results}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(sink_json, df, paths[name]) for name, df in results.items()]
+        for f in futures:
+            f.result()
     return paths
 
 
+def published_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows of each published JSON Lines result, ``(result_name, rows)``, from
+    one job over all the written files (one line per row).  A result with no
+    rows is listed with 0."""
+    lines = spark.read.text(list(paths.values())).select(F.col("_metadata.file_path").alias("f"))
+    folder_of = {p.rstrip("/").rsplit("/", 1)[-1]: n for n, p in paths.items()}
+    names = spark.createDataFrame(
+        [(name, folder) for folder, name in folder_of.items()], "result_name string, folder string"
+    )
+    counted = lines.groupBy(F.regexp_extract("f", r"/([^/]+)/[^/]+$", 1).alias("folder")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return names.join(counted, "folder", "left").select(
+        "result_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
+
+
 def scan_json_results(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     """Read a published result back with a declared schema.
 
