@@ -24,7 +24,7 @@ def ingest_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read both fleets' raw records, validate them and write one typed table
     of clean trips, partitioned by fleet; returns the written table."""
     path = work_dir(spark, "clean_trips")
-    write_table(clean_trips(spark, source_dir), path, ("taxi_type",))
+    write_table(clean_trips(spark, source_dir).sortWithinPartitions("taxi_type", "pickup_ts"), path, ("taxi_type",))
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 

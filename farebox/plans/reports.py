@@ -215,7 +215,11 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     from farebox.plans.ingest import write_table
 
     clean_path = work_dir(spark, "report_clean_trips")
-    write_table(clean_trips(spark, source_dir), clean_path, ("taxi_type",))
+    # Sorting each task's output by pickup time keeps Parquet row-group time
+    # ranges tight, so the month filters below skip most row groups.
+    write_table(
+        clean_trips(spark, source_dir).sortWithinPartitions("taxi_type", "pickup_ts"), clean_path, ("taxi_type",)
+    )
     trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
     lookup = zones(spark, source_dir)
     counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
