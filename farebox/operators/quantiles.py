@@ -73,8 +73,9 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    accuracy: int = 10_000,
+    accuracy: int = 2_000,
     count_name: str = "n",
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Exact discrete quantiles of ``value`` per group, for groups of any size.
 
@@ -88,21 +89,29 @@ def exact_quantiles(
     3. A window over each band's distinct values (about ``8 n / accuracy`` of
        them) finds the first value whose running count reaches the rank.
 
-    Null values are ignored.  The result has one row per group with ``n`` and
-    one column per probability; a band that fails to bracket its rank (which
-    the approximation's error bound rules out) yields null rather than a wrong
-    value.
+    Null and NaN values are ignored.  The result has one row per group with
+    ``n`` and one column per probability; a band that fails to bracket its
+    rank (which the approximation's error bound rules out) yields null rather
+    than a wrong value.
+
+    ``extra_aggs`` are further aggregate columns over ``df``'s rows (all of
+    them, including those with a null value) computed in the first pass, so a
+    caller needing counts or means next to the quantiles does not read the
+    input a third time.
     """
     eps = 4.0 / accuracy
-    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    valid = F.col(value).isNotNull() & ~F.isnan(F.col(value))
+    v = F.when(valid, F.col(value))
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
-    stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-    )
-    joined = vals.join(stats, list(by), "inner")
+    stats = df.groupBy(*by).agg(
+        F.count(v).alias(count_name),
+        F.percentile_approx(v, lows, accuracy).alias("_lo"),
+        F.percentile_approx(v, highs, accuracy).alias("_hi"),
+        *extra_aggs,
+    ).filter(F.col(count_name) > F.lit(0) if not extra_aggs else F.lit(True))
+    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    joined = vals.join(stats.select(*by, count_name, "_lo", "_hi"), list(by), "inner")
     # One entry per band the row falls at or below: (band, value or null for "below").
     entries = F.filter(
         F.array(
@@ -119,28 +128,29 @@ def exact_quantiles(
         ),
         lambda e: e.isNotNull(),
     )
+    # n is constant within a group, so carrying it as a key costs nothing and
+    # saves joining the statistics back after the window.
     banded = (
-        joined.select(*by, F.explode(entries).alias("e"))
-        .groupBy(*by, F.col("e.band").alias("band"), F.col("e.v").alias("v"))
+        joined.select(*by, count_name, F.explode(entries).alias("e"))
+        .groupBy(*by, count_name, F.col("e.band").alias("band"), F.col("e.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
     w = Window.partitionBy(*by, "band").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = banded.withColumn("cum", F.sum("c").over(w)).join(
-        stats.select(*by, count_name), list(by), "inner"
-    )
     rank_case = F.lit(None).cast("long")
     for i, p in enumerate(probs):
         rank_case = F.when(F.col("band") == F.lit(i), discrete_rank(p, count_name)).otherwise(rank_case)
-    ranked = ranked.withColumn("_r", rank_case)
-    hit = ranked.filter(F.col("cum") >= F.col("_r"))
-    # The first row reaching the rank; if it is the "below" row, the band missed.
-    first = hit.groupBy(*by, "band").agg(
-        F.min_by(F.struct(F.col("v").isNull().alias("missed"), F.col("v")), F.col("cum")).alias("pick")
-    )
-    first = first.select(
-        *by, "band", F.when(~F.col("pick.missed"), F.col("pick.v")).alias("q")
-    )
-    wide = first.groupBy(*by).agg(
-        *[F.max(F.when(F.col("band") == F.lit(i), F.col("q"))).alias(name) for i, name in enumerate(names)]
+    hit = banded.withColumn("cum", F.sum("c").over(w)).filter(F.col("cum") >= rank_case)
+    # Per band, the first row reaching the rank; if it is the "below" row the
+    # band missed its rank and the quantile is left null.
+    picks = []
+    for i, name in enumerate(names):
+        first = F.min_by(
+            F.struct(F.col("v").isNull().alias("missed"), F.col("v")),
+            F.when(F.col("band") == F.lit(i), F.col("cum")),
+        )
+        picks.append(first.alias(f"_p{i}"))
+    wide = hit.groupBy(*by).agg(*picks).select(
+        *by,
+        *[F.when(~F.col(f"_p{i}.missed"), F.col(f"_p{i}.v")).alias(name) for i, name in enumerate(names)],
     )
-    return stats.select(*by, count_name).join(wide, list(by), "left")
+    return stats.drop("_lo", "_hi").join(wide, list(by), "left")

@@ -78,17 +78,15 @@ def trip_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     the mean and exact discrete median of the positive durations in minutes."""
     trips = _with_month(clean_trips(spark, source_dir)).withColumn("d", duration_minutes())
     keys = ["taxi_type", "year", "month"]
-    counts = trips.groupBy(*keys).agg(
+    positive = trips.select(*keys, F.when(F.col("d") > F.lit(0.0), F.col("d")).alias("pos"), "d")
+    counts = [
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("d") < F.lit(0.0)).alias("n_negative"),
         F.count_if(F.col("d") == F.lit(0.0)).alias("n_zero"),
-        F.avg(F.when(F.col("d") > F.lit(0.0), F.col("d"))).alias("mean_minutes"),
-    )
-    positive = trips.filter(F.col("d") > F.lit(0.0)).select(*keys, "d")
-    median = exact_quantiles(positive, keys, "d", (0.5,), ("median_minutes",), count_name="m")
-    return counts.join(median.drop("m"), keys, "left").select(
-        *keys, "n", "n_negative", "n_zero", "mean_minutes", "median_minutes"
-    )
+        F.avg("pos").alias("mean_minutes"),
+    ]
+    stats = exact_quantiles(positive, keys, "pos", (0.5,), ("median_minutes",), count_name="m", extra_aggs=counts)
+    return stats.select(*keys, "n", "n_negative", "n_zero", "mean_minutes", "median_minutes")
 
 
 def passenger_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
