@@ -116,3 +116,30 @@ def airport_trip_share(spark: SparkSession, source_dir: str, service_zone: str =
         F.count_if(is_airport).alias("airport_trips"), F.count(F.lit(1)).alias("total_trips")
     )
     return agg.withColumn("airport_pct", percentage("airport_trips", "total_trips", digits=2))
+
+
+def monthly_fleet_summary(spark: SparkSession, source_dir: str, service_zone: str = "Airports") -> DataFrame:
+    """The monthly dashboard in one pass: per fleet and pickup month, trips,
+    fare total, mean fare per mile (trips with positive distance), solo share
+    and airport share (both rounded to two places)."""
+    trips = enriched_trips(spark, source_dir)
+    is_airport = F.coalesce(F.col("pickup_service_zone") == F.lit(service_zone), F.lit(False)) | F.coalesce(
+        F.col("dropoff_service_zone") == F.lit(service_zone), F.lit(False)
+    )
+    agg = trips.groupBy("taxi_type", *month_keys()).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("fare_amount").alias("fare_total"),
+        F.avg(F.when(F.col("trip_distance") > F.lit(0.0), fare_per_mile())).alias("avg_fare_per_mile"),
+        F.count_if(F.col("passenger_count") == F.lit(1)).alias("_solo"),
+        F.count_if(is_airport).alias("_airport"),
+    )
+    return agg.select(
+        "taxi_type",
+        "year",
+        "month",
+        "trips",
+        "fare_total",
+        "avg_fare_per_mile",
+        percentage("_solo", "trips", digits=2).alias("solo_pct"),
+        percentage("_airport", "trips", digits=2).alias("airport_pct"),
+    )

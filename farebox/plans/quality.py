@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import duration_minutes, parse_trip_time
-from farebox.operators.cleanse import non_negative
+from farebox.operators.cleanse import REJECT_REASONS, non_negative, reject_reason
 from farebox.operators.dedup import copy_groups
 from farebox.operators.enrich import small_side
 from farebox.operators.filters import filter_year
+from farebox.operators.metrics import percentage
 from farebox.plans.common import clean_trips, unified_raw, zones
 from farebox.plans.ingest import write_table
 from farebox.schema import CLEAN_COLUMNS
@@ -153,3 +154,38 @@ def dropoff_before_pickup_trips(spark: SparkSession, source_dir: str) -> DataFra
     back it lies."""
     trips = clean_trips(spark, source_dir).filter(F.col("dropoff_ts") < F.col("pickup_ts"))
     return trips.select(*CLEAN_COLUMNS, duration_minutes("dropoff_ts", "pickup_ts").alias("minutes_back"))
+
+
+def trip_speed_outliers(spark: SparkSession, source_dir: str, max_mph: float = 80.0) -> DataFrame:
+    """Clean trips that move forward in time at a mean speed above ``max_mph``
+    miles per hour, impossible for a taxi in the city: meter or clock faults
+    that cleansing lets through."""
+    trips = clean_trips(spark, source_dir).withColumn("duration_minutes", duration_minutes())
+    mph = F.col("trip_distance") / (F.col("duration_minutes") / F.lit(60.0))
+    return (
+        trips.filter(F.col("duration_minutes") > F.lit(0.0))
+        .withColumn("mph", mph)
+        .filter(F.col("mph") > F.lit(max_mph))
+        .select(*CLEAN_COLUMNS, "duration_minutes", "mph")
+    )
+
+
+def vendor_rejection_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows each technology provider (VendorID) sends per fleet, how many
+    fail validation, the rejected percentage and the count per first reason,
+    so the owner of each feed sees its own error rate.  One pass."""
+    raw = unified_raw(spark, source_dir).withColumn("_reason", reject_reason())
+    per_reason = [F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
+    agg = raw.groupBy("taxi_type", "VendorID").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("_reason").isNotNull()).alias("rejected_rows"),
+        *per_reason,
+    )
+    return agg.select(
+        "taxi_type",
+        F.col("VendorID").alias("vendor_id"),
+        "raw_rows",
+        "rejected_rows",
+        percentage("rejected_rows", "raw_rows").alias("rejected_pct"),
+        *REJECT_REASONS,
+    )
