@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from farebox.functions import duration_minutes, fare_per_mile
 from farebox.operators.filters import filter_positive_distance
@@ -54,9 +53,9 @@ def approx_heavy_routes(spark: SparkSession, source_dir: str, share: float = 0.0
     counts satisfy any heavy-hitter error bound.
     """
     routes = route_counts(clean_trips(spark, source_dir))
-    fleet_total = F.sum("trips").over(Window.partitionBy("taxi_type"))
+    totals = routes.groupBy("taxi_type").agg(F.sum("trips").alias("_n"))
     return (
-        routes.withColumn("_n", fleet_total)
+        routes.join(totals, "taxi_type")
         .filter(F.col("trips") >= F.lit(share) * F.col("_n"))
         .select("taxi_type", "pu_location_id", "do_location_id", F.col("trips").alias("trips_est"))
     )
