@@ -37,7 +37,8 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 
 def _pagerank_step(state: DataFrame, share: DataFrame, damping: float, n: int) -> DataFrame:
-    """One power-iteration step over ``state(id, dangling, rank)``."""
+    """One power-iteration step over ``state(id, dangling, rank, prev)``; the
+    new state keeps the old rank in ``prev`` for the convergence check."""
     # The rank held by vertices without outgoing weight: one row, broadcast.
     mass = state.agg(
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")
@@ -52,11 +53,11 @@ def _pagerank_step(state: DataFrame, share: DataFrame, damping: float, n: int) -
         F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / F.lit(float(n))
     )
     return (
-        state.select("id", "dangling")
+        state.select("id", "dangling", F.col("rank").alias("prev"))
         .join(inflow, "id", "left")
         .withColumn("_k", F.lit(1))
         .join(F.broadcast(mass), "_k")
-        .select("id", "dangling", rank.alias("rank"))
+        .select("id", "dangling", rank.alias("rank"), "prev")
     )
 
 
@@ -65,17 +66,18 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 400,
-    check_every: int = 10,
+    round_size: int = 2,
 ) -> DataFrame:
     """Weighted PageRank ``(id, rank)``; ranks sum to 1.
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``:
     a vertex without outgoing weight spreads its rank evenly over all
-    vertices.  Each step reads the previous state twice (for the inflow and
-    the dangling mass), so every step is checkpointed to keep the plan from
-    growing.  Every ``check_every`` steps the L1 change of the last step is
-    measured; iteration stops once it falls below ``tol`` (the remaining
-    error is then at most ``tol * d / (1 - d)``) or after ``max_iter`` steps.
+    vertices.  Steps run lazily in rounds of ``round_size``; each step reads
+    the previous state twice (inflow and dangling mass), and Spark computes
+    such repeated subplans once, but the plan tree doubles per step, so each
+    round ends with a checkpoint.  Iteration stops when the L1 change of a
+    round's last step falls below ``tol`` (the remaining error is then at most
+    ``tol * d / (1 - d)``) or after ``max_iter`` steps.
     """
     vertices = graph_vertices(edges).checkpoint(eager=True)
     n = vertices.count()
@@ -90,21 +92,23 @@ def pagerank(
     senders = out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
     state = (
         vertices.join(senders, "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
+        .select(
+            "id",
+            F.coalesce("dangling", F.lit(True)).alias("dangling"),
+            F.lit(1.0 / n).alias("rank"),
+            F.lit(None).cast("double").alias("prev"),
+        )
         .checkpoint(eager=True)
     )
-    for step in range(1, max_iter + 1):
-        before = state
-        state = _pagerank_step(before, share, damping, n).checkpoint(eager=True)
-        if step % check_every == 0:
-            delta = (
-                state.alias("new")
-                .join(before.alias("old"), "id")
-                .agg(F.sum(F.abs(F.col("new.rank") - F.col("old.rank"))))
-                .collect()[0][0]
-            )
-            if delta is not None and delta < tol:
-                break
+    done = 0
+    while done < max_iter:
+        for _ in range(min(round_size, max_iter - done)):
+            state = _pagerank_step(state, share, damping, n)
+            done += 1
+        state = state.checkpoint(eager=True)
+        delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
+        if delta is not None and delta < tol:
+            break
     return state.select("id", "rank")
 
 
