@@ -73,14 +73,17 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, broadcast_max_rows: int = B
     return joined.select(*order)
 
 
-def attach_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str], per_fleet: bool = False) -> DataFrame:
     """Carry aggregate columns of ``stats`` back to every row of ``df``.
 
     An equi-join on the grouping keys ``by`` (for a whole-table statistic, group
-    by a key the rows share, such as ``taxi_type``).  ``stats`` has one row per
-    group, so Spark's adaptive planner broadcasts it when it is small at run
-    time and shuffles otherwise; a hot group never lands in one task.
+    by a key the rows share, such as ``taxi_type``).  With ``per_fleet=True``
+    the statistics have at most one row per fleet, a bound that holds by
+    construction, and are broadcast: joining a fleet's trips on the fleet key
+    with a shuffle would send all of them to one task.  Otherwise Spark's
+    adaptive planner broadcasts ``stats`` when it is small at run time, and
+    splits skewed partitions when it is not.
     """
     if not by:
         raise ValueError("attach_statistics needs grouping keys")
-    return df.join(stats, list(by), "inner")
+    return df.join(F.broadcast(stats) if per_fleet else stats, list(by), "inner")

@@ -49,22 +49,32 @@ def linear_fit(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, min_r
     )
 
 
-def residuals(df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str) -> DataFrame:
+def residuals(
+    df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, small_fit: bool = True
+) -> DataFrame:
     """``df`` with ``expected`` (the fitted value) and ``residual``; the fit
-    has one row per group and is joined on the group keys."""
+    has one row per group and is joined on the group keys.
+
+    ``small_fit`` broadcasts the fit, for fits with a few groups (one per
+    fleet): a shuffle on so few keys would put a whole group in one task.
+    """
     expected = F.col("intercept") + F.col("b1") * F.col(x1) + F.col("b2") * F.col(x2)
+    coefficients = fit.select(*by, "intercept", "b1", "b2")
     return (
-        df.join(fit.select(*by, "intercept", "b1", "b2"), list(by), "inner")
+        df.join(F.broadcast(coefficients) if small_fit else coefficients, list(by), "inner")
         .withColumn("expected", expected)
         .withColumn("residual", F.col(y) - F.col("expected"))
         .drop("intercept", "b1", "b2")
     )
 
 
-def large_residuals(df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, k: float = 3.0) -> DataFrame:
+def large_residuals(
+    df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, k: float = 3.0, small_fit: bool = True
+) -> DataFrame:
     """Rows whose residual exceeds ``k`` times their group's root mean square
-    residual.  The RMS is an aggregate joined back by group, so no group is
-    ever gathered in one task."""
-    res = residuals(df, fit, by, y, x1, x2)
+    residual.  The RMS is an aggregate joined back by group (broadcast, like
+    the fit, when ``small_fit``), so no group is ever gathered in one task."""
+    res = residuals(df, fit, by, y, x1, x2, small_fit)
     rms = res.groupBy(*by).agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("_s"))
-    return res.join(rms, list(by), "inner").filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")
+    side = F.broadcast(rms) if small_fit else rms
+    return res.join(side, list(by), "inner").filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")

@@ -102,7 +102,7 @@ def fare_per_mile_rows(
         filter_year_month(trips.filter(F.col("taxi_type") == F.lit(fleet)), year, month), truncate
     ).select("taxi_type", fare_per_mile().alias("fare_per_mile"))
     mean = picked.groupBy("taxi_type").agg(F.avg("fare_per_mile").alias("avg_fare_per_mile"))
-    return attach_statistics(picked, mean, ["taxi_type"]).select("fare_per_mile", "avg_fare_per_mile")
+    return attach_statistics(picked, mean, ["taxi_type"], per_fleet=True).select("fare_per_mile", "avg_fare_per_mile")
 
 
 def published_results(trips: DataFrame, zone_lookup: DataFrame, counts: DataFrame | None = None) -> dict[str, DataFrame]:
