@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DateType, DoubleType
 
 from farebox.operators.cleanse import cleanse_normalized, reject_reason
@@ -38,9 +39,13 @@ def clean_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigg
     return cleanse_normalized(unified_trip_stream(spark, paths, max_files_per_trigger))
 
 
-def ingest_stream(spark: SparkSession, paths: dict[str, str], table: str, checkpoint: str) -> None:
-    """Append newly arrived clean trips to ``table``; exactly once across restarts."""
-    run_to_completion(append_files(clean_stream(spark, paths), table, checkpoint))
+def ingest_stream(
+    spark: SparkSession, paths: dict[str, str], table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append newly arrived clean trips to ``table``; exactly once across
+    restarts.  Returns the started query (see ``append_files`` for
+    ``trigger``)."""
+    return append_files(clean_stream(spark, paths), table, checkpoint, trigger=trigger)
 
 
 def stream_ingest_trips_restartable(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def stream_ingest_trips_restartable(spark: SparkSession, source_dir: str) -> Dat
     stopping and restarting once; returns the table."""
     table = work_dir(spark, "stream_clean_trips")
     for _ in range(RUNS):
-        ingest_stream(spark, table_paths(source_dir), table, table + "_checkpoint")
+        run_to_completion(ingest_stream(spark, table_paths(source_dir), table, table + "_checkpoint"))
     return read_table(spark, table, CLEAN_TRIP_SCHEMA)
 
 
@@ -65,14 +70,18 @@ def quarantine_stream(spark: SparkSession, paths: dict[str, str], max_files_per_
     ).filter(F.col("reason").isNotNull())
 
 
-def split_stream(spark: SparkSession, paths: dict[str, str], clean_table: str, quarantine_table: str) -> None:
+def split_stream(
+    spark: SparkSession, paths: dict[str, str], clean_table: str, quarantine_table: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
     """Send clean rows to the trips table and rejected rows to the quarantine
     table.  The two sinks apply complementary tests to the same rows, so every
-    row lands in exactly one; each sink has its own exactly-once checkpoint."""
-    clean_q = append_files(clean_stream(spark, paths), clean_table, clean_table + "_checkpoint")
-    bad_q = append_files(quarantine_stream(spark, paths), quarantine_table, quarantine_table + "_checkpoint")
-    run_to_completion(clean_q)
-    run_to_completion(bad_q)
+    row lands in exactly one; each sink has its own exactly-once checkpoint.
+    Returns both started queries."""
+    clean_q = append_files(clean_stream(spark, paths), clean_table, clean_table + "_checkpoint", trigger=trigger)
+    bad_q = append_files(
+        quarantine_stream(spark, paths), quarantine_table, quarantine_table + "_checkpoint", trigger=trigger
+    )
+    return [clean_q, bad_q]
 
 
 def stream_quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +90,8 @@ def stream_quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFram
     clean_table = work_dir(spark, "stream_split_clean")
     bad_table = work_dir(spark, "stream_split_quarantine")
     for _ in range(RUNS):
-        split_stream(spark, table_paths(source_dir), clean_table, bad_table)
+        for q in split_stream(spark, table_paths(source_dir), clean_table, bad_table):
+            run_to_completion(q)
     return read_table(spark, bad_table, QUARANTINE_SCHEMA)
 
 

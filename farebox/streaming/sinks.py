@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to consume everything and stop."""
     query.awaitTermination()
@@ -26,13 +29,24 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_files(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append a stream's rows to a Parquet table with Spark's exactly-once
-    file sink, processing everything available now."""
+    file sink.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger``; the default
+    processes everything available now and stops, and
+    ``{"processingTime": "1 minute"}`` keeps the query running.
+    """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.trigger(availableNow=True).start(path)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start(path)
 
 
 def append_updates(
@@ -41,6 +55,7 @@ def append_updates(
     checkpoint: str,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     partition_by: Sequence[str] = (),
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, appending each batch's
     changed rows with a ``batch_id`` column to the table at ``path``.
@@ -61,7 +76,7 @@ def append_updates(
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

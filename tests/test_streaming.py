@@ -18,7 +18,7 @@ from farebox.operators.metrics import daily_counts
 from farebox.plans.common import raw_fleets, zones
 from farebox.schema import CLEAN_TRIP_SCHEMA, QUARANTINE_SCHEMA
 from farebox.streaming import jobs
-from farebox.streaming.sinks import read_latest, read_table
+from farebox.streaming.sinks import read_latest, read_table, run_to_completion
 from tests.compare import assert_same_rows
 
 STEPS = 3
@@ -48,7 +48,11 @@ def test_ingest_and_quarantine_are_exactly_once(spark, sf0001):
     raws = raw_fleets(spark, sf0001)
     parts = {f: r.randomSplit([1.0] * STEPS, seed=11) for f, r in zip(("yellow_taxi", "green_taxi"), raws)}
     clean_t, bad_t = os.path.join(root, "clean"), os.path.join(root, "bad")
-    _run_steps(root, parts, lambda: jobs.split_stream(spark, _flat_paths(root), clean_t, bad_t))
+    def once():
+        for q in jobs.split_stream(spark, _flat_paths(root), clean_t, bad_t):
+            run_to_completion(q)
+
+    _run_steps(root, parts, once)
     got_clean = read_table(spark, clean_t, CLEAN_TRIP_SCHEMA).collect()
     got_bad = read_table(spark, bad_t, QUARANTINE_SCHEMA).collect()
     assert_same_rows(got_clean, cleanse_trips(*raws).collect())
