@@ -143,3 +143,37 @@ def monthly_fleet_summary(spark: SparkSession, source_dir: str, service_zone: st
         percentage("_solo", "trips", digits=2).alias("solo_pct"),
         percentage("_airport", "trips", digits=2).alias("airport_pct"),
     )
+
+
+def congestion_surcharge_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion surcharge per fleet, pickup zone and month over validated
+    trips: trips, trips charged (surcharge above zero), their share and the
+    surcharge total (null surcharges ignored), to check that the charge follows
+    the charging area."""
+    trips = clean_trips(spark, source_dir, extra=("congestion_surcharge",))
+    agg = trips.groupBy("taxi_type", "pu_location_id", *month_keys()).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("congestion_surcharge") > F.lit(0.0)).alias("charged_trips"),
+        F.sum("congestion_surcharge").alias("surcharge_total"),
+    )
+    return agg.select(
+        "taxi_type",
+        "pu_location_id",
+        "year",
+        "month",
+        "trips",
+        "charged_trips",
+        percentage("charged_trips", "trips").alias("charged_pct"),
+        "surcharge_total",
+    )
+
+
+def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and fares per fleet, month and payment type over validated trips,
+    with each type's share of the fleet's trips that month: the move from cash
+    to card, and where disputes and no-charge trips cluster."""
+    trips = clean_trips(spark, source_dir, extra=("payment_type",))
+    agg = trips.groupBy("taxi_type", *month_keys(), "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total")
+    )
+    return share_of_group(agg, "trips", ["taxi_type", "year", "month"])

@@ -1,12 +1,12 @@
 raw_unified AS (
   SELECT taxi_type, VendorID, tpep_pickup_datetime AS raw_pickup, tpep_dropoff_datetime AS raw_dropoff,
          PULocationID AS pu_location_id, DOLocationID AS do_location_id,
-         passenger_count, trip_distance, fare_amount, payment_type, tip_amount, total_amount
+         passenger_count, trip_distance, fare_amount, payment_type, tip_amount, total_amount, congestion_surcharge
   FROM yellow_trips
   UNION ALL
   SELECT taxi_type, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
          PULocationID, DOLocationID,
-         passenger_count, trip_distance, fare_amount, payment_type, tip_amount, total_amount
+         passenger_count, trip_distance, fare_amount, payment_type, tip_amount, total_amount, congestion_surcharge
   FROM green_trips
 ),
 raw_parsed AS (
