@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states.
+"""Every job that has expected-result SQL returns exactly what the SQL states.
 
 The SQL runs on DuckDB over the same Parquet tables; the job runs on Spark.
 """
@@ -11,7 +11,7 @@ import pkgutil
 import pytest
 
 import farebox.plans
-from farebox.plans.reference_sql import reference_names, reference_sql
+from farebox.plans.expected_sql import expected_names, expected_sql
 from tests.compare import assert_same_rows
 
 
@@ -24,13 +24,13 @@ def find_job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, sf001, duck001, name):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql(spark, sf001, duck001, name):
     _compare(spark, sf001, duck001, name)
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     """The same on a copy of the tables with nulls, repeated rows and repeated keys."""
     _compare(spark, odd_dir, duck_odd, name)
 
@@ -39,7 +39,7 @@ def _compare(spark, folder, duck, name):
     job = find_job(name)
     df = job(spark, folder)
     got = [tuple(r) for r in df.collect()]
-    rel = duck.sql(reference_sql(name))
+    rel = duck.sql(expected_sql(name))
     want = rel.fetchall()
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert_same_rows(got, want, df.columns)
