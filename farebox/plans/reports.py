@@ -145,8 +145,9 @@ def short_expensive_trips_by_weekday(spark: SparkSession, source_dir: str) -> Da
 
 
 def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each day of June 2023 labelled by its clean yellow trip count."""
-    return daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,)))
+    """Each day of June 2023 labelled by its clean yellow trip count, in date
+    order (at most 31 rows)."""
+    return daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,))).orderBy("date")
 
 
 def fare_per_mile_report(spark: SparkSession, source_dir: str) -> DataFrame:
