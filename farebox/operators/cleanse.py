@@ -10,6 +10,7 @@ inside the scan's whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,20 @@ def non_negative(c: str | Column, truncate: bool = False) -> Column:
     return is_valid_amount(c, 0.0, inclusive=True)
 
 
+def raw_pickup_may_fall_in(start: date, end: date, col: str = "raw_pickup") -> Column:
+    """A test on the raw pickup text, true for every row whose valid pickup
+    falls on dates ``start`` (inclusive) to ``end`` (exclusive).
+
+    A valid time, once trimmed, starts with its date, so untrimmed text either
+    starts with that date (and compares like it) or with white space, which
+    sorts below '0'.  The test keeps both and is a plain string comparison,
+    so Spark pushes it into the Parquet scan, where row groups holding other
+    dates are skipped; the exact test on the parsed time still follows.
+    """
+    text = F.col(col)
+    return (text < F.lit("0")) | ((text >= F.lit(start.isoformat())) & (text < F.lit(end.isoformat())))
+
+
 def filter_non_negative(
     df: DataFrame, cols: Iterable[str] = ("trip_distance", "fare_amount"), truncate: bool = False
 ) -> DataFrame:
@@ -131,7 +146,12 @@ def cleanse_normalized(unified: DataFrame, truncate: bool = False, extra: Iterab
     return checked.select(*clean_projection(extra))
 
 
-def cleanse_trips(*raw_fleets: DataFrame, truncate: bool = False, extra: Iterable[str] = ()) -> DataFrame:
+def cleanse_trips(
+    *raw_fleets: DataFrame,
+    truncate: bool = False,
+    extra: Iterable[str] = (),
+    pickup_dates: tuple[date, date] | None = None,
+) -> DataFrame:
     """Clean trips of one or more raw fleet tables.
 
     A row passes when both trip times are valid (see
@@ -139,9 +159,13 @@ def cleanse_trips(*raw_fleets: DataFrame, truncate: bool = False, extra: Iterabl
     :func:`non_negative`.  Nothing else is checked: zero distance, drop-off
     before pickup, stray years and ids without a zone all pass, and repeated
     raw rows stay repeated.  ``extra`` keeps further raw columns (such as
-    ``payment_type``) next to the clean ones.
+    ``payment_type``) next to the clean ones.  ``pickup_dates = (start, end)``
+    lets the scan skip raw rows that cannot have a pickup on dates ``start``
+    to ``end`` (exclusive); callers still filter the parsed pickup exactly.
     """
     unified = union_fleets(*[normalize_fleet(r) for r in raw_fleets])
+    if pickup_dates is not None:
+        unified = unified.filter(raw_pickup_may_fall_in(*pickup_dates))
     return cleanse_normalized(unified, truncate=truncate, extra=extra)
 
 

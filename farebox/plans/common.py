@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,17 @@ def clean_trips(
     fleets: Iterable[str] = FLEETS,
     truncate: bool = False,
     extra: Iterable[str] = (),
+    pickup_dates: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Clean trips of ``fleets`` (a lazy plan over the raw tables)."""
-    return cleanse_trips(*raw_fleets(spark, source_dir, fleets), truncate=truncate, extra=extra)
+    """Clean trips of ``fleets`` (a lazy plan over the raw tables).
+
+    ``pickup_dates = (start, end)`` pushes a date range into the raw scan; it
+    only drops rows that cannot fall in the range, so callers filter the
+    pickup exactly as well.
+    """
+    return cleanse_trips(
+        *raw_fleets(spark, source_dir, fleets), truncate=truncate, extra=extra, pickup_dates=pickup_dates
+    )
 
 
 def zones(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ fleet's peak month, plus the run that publishes them together."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,24 +142,28 @@ def top_boroughs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def short_expensive_trips_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yellow trips of 1-7 January 2023 over 50 dollars and under one mile, per weekday."""
-    return short_expensive_by_weekday(clean_trips(spark, source_dir, fleets=(YELLOW,)))
+    week = (date(2023, 1, 1), date(2023, 1, 8))
+    return short_expensive_by_weekday(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=week))
 
 
 def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day of June 2023 labelled by its clean yellow trip count, in date
     order (at most 31 rows)."""
-    return daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,))).orderBy("date")
+    june = (date(2023, 6, 1), date(2023, 7, 1))
+    return daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=june)).orderBy("date")
 
 
 def fare_per_mile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fare per mile of every yellow trip of March 2023 with positive distance,
     with the month's mean on every row."""
-    return fare_per_mile_rows(clean_trips(spark, source_dir, fleets=(YELLOW,)))
+    march = (date(2023, 3, 1), date(2023, 4, 1))
+    return fare_per_mile_rows(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=march))
 
 
 def fare_per_mile_truncated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The March 2023 fare-per-mile report over trips of at least one mile."""
-    return fare_per_mile_rows(clean_trips(spark, source_dir, fleets=(YELLOW,)), truncate=True)
+    march = (date(2023, 3, 1), date(2023, 4, 1))
+    return fare_per_mile_rows(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=march), truncate=True)
 
 
 def solo_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:

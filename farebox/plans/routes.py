@@ -3,6 +3,8 @@ trips by zone, and each zone's peak hour."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,10 @@ def short_expensive_by_zone(
 ) -> DataFrame:
     """Short but expensive trips per fleet and pickup zone over a period, and
     their share of the zone's trips in that period."""
-    trips = filter_pickup_between(clean_trips(spark, source_dir), start, end)
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    trips = filter_pickup_between(
+        clean_trips(spark, source_dir, pickup_dates=(first, last + timedelta(days=1))), start, end
+    )
     short_exp = (F.col("fare_amount") > F.lit(fare_above)) & (F.col("trip_distance") < F.lit(distance_below))
     agg = trips.groupBy("taxi_type", "pu_location_id").agg(
         F.count_if(short_exp).alias("trips"), F.count(F.lit(1)).alias("_all")

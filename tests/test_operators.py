@@ -215,3 +215,25 @@ def test_enrichment_keeps_rows_and_broadcasts(spark):
         [tuple(r) for r in enriched.select("pickup_borough").distinct().collect()],
         [("Manhattan",), ("Queens",), ("Unknown",), (None,)],
     )
+
+
+def test_raw_pickup_prefilter_keeps_every_row_in_range(spark):
+    from datetime import date
+
+    from farebox.operators.cleanse import raw_pickup_may_fall_in
+
+    # Made-up raw pickup texts around the edges of June 2023.
+    texts = [
+        "2023-06-01 00:00:00", "2023-06-30 23:59:59", " 2023-06-15 12:00:00  ", "\t2023-06-02 01:00:00",
+        "2023-05-31 23:59:59", "2023-07-01 00:00:00", "N/A", "#VALUE!", "", None, "2023-06-31 10:00:00",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "raw_pickup string")
+    ts = parse_trip_time("raw_pickup")
+    in_june = ts.isNotNull() & (ts >= F.lit("2023-06-01").cast("timestamp_ntz")) & (ts < F.lit("2023-07-01").cast("timestamp_ntz"))
+    rows = df.select(
+        "raw_pickup", F.coalesce(in_june, F.lit(False)).alias("want"),
+        F.coalesce(raw_pickup_may_fall_in(date(2023, 6, 1), date(2023, 7, 1)), F.lit(False)).alias("kept"),
+    ).collect()
+    assert all(r.kept for r in rows if r.want)
+    assert sum(r.want for r in rows) == 4
+    assert not any(r.kept for r in rows if r.raw_pickup in ("2023-05-31 23:59:59", "2023-07-01 00:00:00", "N/A"))
