@@ -16,6 +16,7 @@ from farebox.functions.expressions import (
     parse_trip_time,
     pickup_date,
     round_half_away,
+    touches_service_zone,
     weekday_name,
     year_month,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "parse_trip_time",
     "pickup_date",
     "round_half_away",
+    "touches_service_zone",
     "weekday_name",
     "year_month",
 ]

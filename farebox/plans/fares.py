@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import duration_minutes, fare_per_mile
+from farebox.functions import duration_minutes, fare_per_mile, touches_service_zone
 from farebox.operators.filters import filter_positive_distance
 from farebox.operators.metrics import percentage, share_of_group, solo_share
 from farebox.operators.quantiles import exact_quantiles
@@ -108,12 +108,8 @@ def airport_trip_share(spark: SparkSession, source_dir: str, service_zone: str =
     """Share of trips per fleet and month that start or end in an airport
     service zone (matched exactly)."""
     trips = enriched_trips(spark, source_dir)
-    # A null on one side and a match on the other is still an airport trip.
-    is_airport = F.coalesce(F.col("pickup_service_zone") == F.lit(service_zone), F.lit(False)) | F.coalesce(
-        F.col("dropoff_service_zone") == F.lit(service_zone), F.lit(False)
-    )
     agg = trips.groupBy("taxi_type", *month_keys()).agg(
-        F.count_if(is_airport).alias("airport_trips"), F.count(F.lit(1)).alias("total_trips")
+        F.count_if(touches_service_zone(service_zone)).alias("airport_trips"), F.count(F.lit(1)).alias("total_trips")
     )
     return agg.withColumn("airport_pct", percentage("airport_trips", "total_trips", digits=2))
 
@@ -123,15 +119,12 @@ def monthly_fleet_summary(spark: SparkSession, source_dir: str, service_zone: st
     fare total, mean fare per mile (trips with positive distance), solo share
     and airport share (both rounded to two places)."""
     trips = enriched_trips(spark, source_dir)
-    is_airport = F.coalesce(F.col("pickup_service_zone") == F.lit(service_zone), F.lit(False)) | F.coalesce(
-        F.col("dropoff_service_zone") == F.lit(service_zone), F.lit(False)
-    )
     agg = trips.groupBy("taxi_type", *month_keys()).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("fare_amount").alias("fare_total"),
         F.avg(F.when(F.col("trip_distance") > F.lit(0.0), fare_per_mile())).alias("avg_fare_per_mile"),
         F.count_if(F.col("passenger_count") == F.lit(1)).alias("_solo"),
-        F.count_if(is_airport).alias("_airport"),
+        F.count_if(touches_service_zone(service_zone)).alias("_airport"),
     )
     return agg.select(
         "taxi_type",
