@@ -73,6 +73,21 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, broadcast_max_rows: int = B
     return joined.select(*order)
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key, so a group
+    whose key is null (such as trips without a zone) keeps its statistics.
+
+    The result has ``left``'s columns followed by ``right``'s non-key columns.
+    Spark plans null-safe equality as an ordinary hash or broadcast join key.
+    """
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def attach_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str], per_fleet: bool = False) -> DataFrame:
     """Carry aggregate columns of ``stats`` back to every row of ``df``.
 
@@ -86,4 +101,4 @@ def attach_statistics(df: DataFrame, stats: DataFrame, by: Sequence[str], per_fl
     """
     if not by:
         raise ValueError("attach_statistics needs grouping keys")
-    return df.join(F.broadcast(stats) if per_fleet else stats, list(by), "inner")
+    return join_on_keys(df, F.broadcast(stats) if per_fleet else stats, list(by))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import classify_anomaly, discrete_rank, outlier_fences
+from farebox.operators.enrich import join_on_keys
 
 
 def small_group_quantiles(
@@ -63,7 +64,7 @@ def label_by_fences(
     q = small_group_quantiles(counts, by, value, probs, ["q_lo", "q_hi"])
     lower, upper = outlier_fences("q_lo", "q_hi", k)
     q = q.select(*by, "q_lo", "q_hi", lower.alias("_lower"), upper.alias("_upper"))
-    labelled = counts.join(q, list(by), "inner")
+    labelled = join_on_keys(counts, q, list(by))
     return labelled.withColumn("anomaly", classify_anomaly(value, "_lower", "_upper")).drop("_lower", "_upper")
 
 
@@ -111,7 +112,7 @@ def exact_quantiles(
         *extra_aggs,
     ).filter(F.col(count_name) > F.lit(0) if not extra_aggs else F.lit(True))
     vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    joined = vals.join(stats.select(*by, count_name, "_lo", "_hi"), list(by), "inner")
+    joined = join_on_keys(vals, stats.select(*by, count_name, "_lo", "_hi"), list(by))
     # One entry per band the row falls at or below: (band, value or null for "below").
     entries = F.filter(
         F.array(
@@ -153,4 +154,4 @@ def exact_quantiles(
         *by,
         *[F.when(~F.col(f"_p{i}.missed"), F.col(f"_p{i}.v")).alias(name) for i, name in enumerate(names)],
     )
-    return stats.drop("_lo", "_hi").join(wide, list(by), "left")
+    return join_on_keys(stats.drop("_lo", "_hi"), wide, list(by), "left")

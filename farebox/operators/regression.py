@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.enrich import join_on_keys
+
 
 def linear_fit(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, min_rows: int = 3) -> DataFrame:
     """Per group: ``intercept``, ``b1``, ``b2`` of ``y = intercept + b1*x1 + b2*x2``,
@@ -61,7 +63,7 @@ def residuals(
     expected = F.col("intercept") + F.col("b1") * F.col(x1) + F.col("b2") * F.col(x2)
     coefficients = fit.select(*by, "intercept", "b1", "b2")
     return (
-        df.join(F.broadcast(coefficients) if small_fit else coefficients, list(by), "inner")
+        join_on_keys(df, F.broadcast(coefficients) if small_fit else coefficients, list(by))
         .withColumn("expected", expected)
         .withColumn("residual", F.col(y) - F.col("expected"))
         .drop("intercept", "b1", "b2")
@@ -77,4 +79,4 @@ def large_residuals(
     res = residuals(df, fit, by, y, x1, x2, small_fit)
     rms = res.groupBy(*by).agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("_s"))
     side = F.broadcast(rms) if small_fit else rms
-    return res.join(side, list(by), "inner").filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")
+    return join_on_keys(res, side, list(by)).filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")

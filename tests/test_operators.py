@@ -237,3 +237,13 @@ def test_raw_pickup_prefilter_keeps_every_row_in_range(spark):
     assert all(r.kept for r in rows if r.want)
     assert sum(r.want for r in rows) == 4
     assert not any(r.kept for r in rows if r.raw_pickup in ("2023-05-31 23:59:59", "2023-07-01 00:00:00", "N/A"))
+
+
+def test_group_statistics_keep_null_keys(spark):
+    rows = [(None, 1.0), (None, 2.0), (None, 3.0), ("A", 5.0), ("A", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.med) for r in exact_quantiles(df, ["g"], "v", (0.5,), ("med",)).collect()}
+    assert got == {None: (3, 2.0), "A": (2, 5.0)}
+    counts = spark.createDataFrame([(None, d, c) for d, c in enumerate([5, 5, 5, 5, 40])], "g string, day int, trips long")
+    labels = {r.day: r.anomaly for r in label_by_fences(counts, ["g"]).collect()}
+    assert labels[4] == "High" and len(labels) == 5
