@@ -8,8 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import duration_minutes
 from farebox.operators.filters import filter_pickup_between
 from farebox.operators.metrics import percentage
+from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.ranking import top_k_per_group
 from farebox.plans.common import clean_trips, enriched_trips
 
@@ -88,3 +90,39 @@ def zone_hourly_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
         (-F.col("b.neg_hour")).cast("int").alias("peak_hour"),
         F.col("b.trips").alias("peak_trips"),
     )
+
+
+def trip_speed_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The congestion profile of the city: per fleet, pickup borough and hour
+    of day, trips that move forward in time and cover distance, and their
+    exact discrete median speed in miles per hour."""
+    trips = enriched_trips(spark, source_dir).withColumn("minutes", duration_minutes())
+    moving = trips.filter((F.col("minutes") > F.lit(0.0)) & (F.col("trip_distance") > F.lit(0.0)))
+    speeds = moving.select(
+        "taxi_type",
+        "pickup_borough",
+        F.hour("pickup_ts").alias("hour"),
+        (F.col("trip_distance") / (F.col("minutes") / F.lit(60.0))).alias("mph"),
+    ).checkpoint(eager=True)
+    keys = ["taxi_type", "pickup_borough", "hour"]
+    return exact_quantiles(speeds, keys, "mph", (0.5,), ("median_mph",), count_name="trips")
+
+
+def two_way_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone pairs travelled in both directions, per fleet: trips each way and
+    the balance, the smaller direction's share of the pair's trips (50 means
+    as many trips back as out).  Each unordered pair appears once, with
+    ``zone_a`` the smaller id; trips within one zone are left out."""
+    routes = route_counts(clean_trips(spark, source_dir)).filter(F.col("pu_location_id") != F.col("do_location_id"))
+    a = F.least("pu_location_id", "do_location_id")
+    b = F.greatest("pu_location_id", "do_location_id")
+    forward = F.col("pu_location_id") == a
+    pairs = routes.groupBy("taxi_type", a.alias("zone_a"), b.alias("zone_b")).agg(
+        F.sum(F.when(forward, F.col("trips")).otherwise(F.lit(0))).cast("long").alias("trips_a_to_b"),
+        F.sum(F.when(~forward, F.col("trips")).otherwise(F.lit(0))).cast("long").alias("trips_b_to_a"),
+    )
+    both = pairs.filter((F.col("trips_a_to_b") > F.lit(0)) & (F.col("trips_b_to_a") > F.lit(0)))
+    return both.withColumn(
+        "balance_pct",
+        percentage(F.least("trips_a_to_b", "trips_b_to_a"), F.col("trips_a_to_b") + F.col("trips_b_to_a")),
+    )
