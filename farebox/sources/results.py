@@ -29,19 +29,21 @@ def run_id_now() -> str:
 
 
 def publish_run(
-    results: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int = 4
+    results: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int | None = None
 ) -> dict[str, str]:
     """Write each named result to ``{root}/{run_id}/{name}``.
 
-    Results are written by up to ``parallelism`` concurrent Spark jobs, so
-    small results do not wait on each other's file commits.  Returns the
+    Results are written by up to ``parallelism`` concurrent Spark jobs (by
+    default one per result, at most 16), so small results do not wait on each
+    other's file commits while executors sit idle.  Returns the
     folder of each result.  Every write refuses to overwrite, so a run folder
     that already holds results fails the run instead of mixing two runs.
     """
     run_id = run_id or run_id_now()
     folder = f"{root.rstrip('/')}/{run_id}"
     paths = {name: f"{folder}/{name}" for name in results}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(results), 16)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         futures = [pool.submit(sink_json, df, paths[name]) for name, df in results.items()]
         for f in futures:
             f.result()
