@@ -247,3 +247,22 @@ def test_group_statistics_keep_null_keys(spark):
     counts = spark.createDataFrame([(None, d, c) for d, c in enumerate([5, 5, 5, 5, 40])], "g string, day int, trips long")
     labels = {r.day: r.anomaly for r in label_by_fences(counts, ["g"]).collect()}
     assert labels[4] == "High" and len(labels) == 5
+
+
+def test_copy_groups_are_exact(spark):
+    from farebox.operators.dedup import copy_groups, deduplicate_raw
+
+    nan = float("nan")
+    # Made-up raw rows: exact copies, a NaN copy, a null copy, a signed-zero
+    # copy, and rows that differ in one column.
+    rows = [
+        ("a", 1.0, None), ("a", 1.0, None), ("a", 1.0, None),
+        ("b", nan, "x"), ("b", nan, "x"),
+        ("c", 0.0, "z"), ("c", -0.0, "z"),
+        ("d", 2.0, "y"), ("d", 2.5, "y"),
+    ]
+    df = spark.createDataFrame(rows, "k string, v double, t string")
+    got = sorted((r.k, r.copies) for r in copy_groups(df).collect())
+    assert got == [("a", 3), ("b", 2), ("c", 2)]
+    assert deduplicate_raw(df).count() == 5
+    assert sorted(r.k for r in deduplicate_raw(df).collect()) == ["a", "b", "c", "d", "d"]
