@@ -73,3 +73,30 @@ def test_quality_report_copies_law(spark, sf0001):
     ).collect()
     for g in groups:
         assert report[(g.taxi_type, "extra_copies")] == g.extra
+
+
+def test_report_results_match_the_standalone_jobs(spark, sf001):
+    got = {r.result_name: r.rows for r in reports.trip_report_run(spark, sf001).collect()}
+    counts = reports.borough_trip_counts(spark, sf001)
+    top = reports.top_boroughs(spark, sf001)
+    for fleet, prefix in (("yellow_taxi", "yellow"), ("green_taxi", "green")):
+        for role in ("pickup", "dropoff"):
+            sel = (F.col("taxi_type") == fleet) & (F.col("role") == role)
+            assert got[f"{prefix}_{role}"] == counts.filter(sel).count()
+            assert got[f"{prefix}_{role}_top5"] == top.filter(sel).count()
+    assert got["yellow_filtered_trip_counts"] == reports.short_expensive_trips_by_weekday(spark, sf001).count()
+    assert got["yellow_june_2023_anomalies"] == reports.daily_volume_anomalies(spark, sf001).count()
+    assert got["yellow_march_2023_fare_per_mile"] == reports.fare_per_mile_report(spark, sf001).count()
+    assert got["most_popular_months"] == reports.peak_month_per_fleet(spark, sf001).count()
+
+
+def test_cleansing_is_idempotent(spark, sf0001):
+    from farebox.functions import parse_trip_time
+    from farebox.operators.cleanse import filter_non_negative
+
+    clean = clean_trips(spark, sf0001)
+    again = filter_non_negative(clean).filter(
+        parse_trip_time(F.date_format("pickup_ts", "yyyy-MM-dd HH:mm:ss")).isNotNull()
+        & parse_trip_time(F.date_format("dropoff_ts", "yyyy-MM-dd HH:mm:ss")).isNotNull()
+    )
+    assert again.count() == clean.count()
