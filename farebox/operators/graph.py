@@ -77,7 +77,9 @@ def pagerank(
     such repeated subplans once, but the plan tree doubles per step, so each
     round ends with a checkpoint.  Iteration stops when the L1 change of a
     round's last step falls below ``tol`` (the remaining error is then at most
-    ``tol * d / (1 - d)``) or after ``max_iter`` steps.
+    ``tol * d / (1 - d)``) or after ``max_iter`` steps.  Each step shrinks
+    the L1 change by at least the factor ``d``, so ``tol = 1e-12`` is reached
+    within about 175 steps; ``max_iter`` only guards against rounding noise.
     """
     vertices = graph_vertices(edges).checkpoint(eager=True)
     n = vertices.count()
@@ -112,12 +114,15 @@ def pagerank(
     return state.select("id", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's weakly connected
-    component, by iterated minimum-label propagation over both directions."""
+    component, by iterated minimum-label propagation over both directions.
+
+    Labels only decrease, so the loop ends after at most the graph's diameter
+    plus one steps; there is no step cap that could stop it early."""
     links = undirected(edges).select("src", "dst").filter(F.col("src") != F.col("dst")).checkpoint(eager=True)
     labels = graph_vertices(edges).select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         offered = (
             labels.select(F.col("id").alias("src"), "component")
             .join(links, "src")
@@ -134,9 +139,10 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels
 
 
-def hop_distance(edges: DataFrame, source: int, max_hops: int = 10_000) -> DataFrame:
+def hop_distance(edges: DataFrame, source: int) -> DataFrame:
     """``(id, hops)``: fewest directed edges from ``source`` to each reachable
-    vertex, by breadth-first expansion one frontier at a time."""
+    vertex, by breadth-first expansion one frontier at a time; every vertex
+    joins at most one frontier, so the loop ends when a frontier is empty."""
     links = edges.select("src", "dst").distinct().checkpoint(eager=True)
     start = links.filter((F.col("src") == F.lit(source)) | (F.col("dst") == F.lit(source))).limit(1)
     if start.count() == 0:
@@ -144,7 +150,9 @@ def hop_distance(edges: DataFrame, source: int, max_hops: int = 10_000) -> DataF
     reached = links.sparkSession.range(1).select(F.lit(source).cast("long").alias("id"), F.lit(0).alias("hops"))
     reached = reached.checkpoint(eager=True)
     frontier = reached
-    for level in range(1, max_hops + 1):
+    level = 0
+    while True:
+        level += 1
         nxt = (
             frontier.select(F.col("id").alias("src"))
             .join(links, "src")
