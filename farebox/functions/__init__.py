@@ -15,7 +15,6 @@ from farebox.functions.expressions import (
     outlier_fences,
     parse_trip_time,
     pickup_date,
-    round_half_away,
     touches_service_zone,
     weekday_name,
     year_month,
@@ -32,7 +31,6 @@ __all__ = [
     "outlier_fences",
     "parse_trip_time",
     "pickup_date",
-    "round_half_away",
     "touches_service_zone",
     "weekday_name",
     "year_month",

@@ -106,11 +106,6 @@ def classify_anomaly(value: str | Column, lower: str | Column, upper: str | Colu
     )
 
 
-def round_half_away(c: str | Column, digits: int = 2) -> Column:
-    """Round half away from zero, exactly, by going through decimal."""
-    return F.round(_col(c).cast("decimal(38,18)"), digits).cast("double")
-
-
 def touches_service_zone(service_zone: str = "Airports") -> Column:
     """True when a trip's pickup or drop-off service zone equals
     ``service_zone`` exactly (case and spaces matter); a null side is not a

@@ -71,7 +71,8 @@ def filter_positive_distance(df: DataFrame, truncate: bool = False) -> DataFrame
 
 
 def filter_solo(df: DataFrame, passengers: int = 1) -> DataFrame:
-    """Keep trips with exactly ``passengers`` passengers."""
+    """Keep trips with exactly ``passengers`` passengers (the rows that
+    :func:`farebox.operators.metrics.solo_share` counts as solo)."""
     return df.filter(F.col("passenger_count") == F.lit(passengers))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from farebox.functions import day_of_week, fare_per_mile, pickup_date
+from farebox.functions import day_of_week, fare_per_mile, pickup_date, weekday_name
 
 
 def table_shape(df: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
@@ -40,8 +40,13 @@ def borough_counts(enriched: DataFrame, roles: Sequence[str] = ("pickup", "dropo
 
 
 def weekday_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Trips per day of week of pickup (1 = Sunday .. 7 = Saturday)."""
-    return df.groupBy(*by, day_of_week("pickup_ts").alias("day_of_week")).agg(F.count(F.lit(1)).alias("trips"))
+    """Trips per day of week of pickup: ``day_of_week`` (1 = Sunday ..
+    7 = Saturday), ``day_name`` ('Sunday') and ``trips``."""
+    return df.groupBy(
+        *by,
+        day_of_week("pickup_ts").cast("int").alias("day_of_week"),
+        weekday_name("pickup_ts").alias("day_name"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def daily_counts(df: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
@@ -62,6 +67,11 @@ def avg_fare_per_mile(df: DataFrame, by: Sequence[str] = ("taxi_type",)) -> Data
     return df.groupBy(*by).agg(F.avg(fare_per_mile()).alias("avg_fare_per_mile"))
 
 
+def solo_condition(passengers: int = 1) -> Column:
+    """True for trips with exactly ``passengers`` passengers."""
+    return F.coalesce(F.col("passenger_count") == F.lit(passengers), F.lit(False))
+
+
 def solo_share(df: DataFrame, by: Sequence[str] = ("taxi_type",), passengers: int = 1) -> DataFrame:
     """Solo trips, all trips and the solo percentage rounded to two places.
 
@@ -70,7 +80,7 @@ def solo_share(df: DataFrame, by: Sequence[str] = ("taxi_type",), passengers: in
     return (
         df.groupBy(*by)
         .agg(
-            F.count_if(F.col("passenger_count") == F.lit(passengers)).alias("solo_trips"),
+            F.count_if(solo_condition(passengers)).alias("solo_trips"),
             F.count(F.lit(1)).alias("total_trips"),
         )
         .withColumn("solo_pct", percentage("solo_trips", "total_trips", digits=2))

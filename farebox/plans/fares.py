@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import duration_minutes, fare_per_mile, touches_service_zone
+from farebox.functions import duration_minutes, fare_per_mile, touches_service_zone, year_month
 from farebox.operators.filters import filter_positive_distance
 from farebox.operators.metrics import percentage, share_of_group, solo_share
 from farebox.operators.quantiles import exact_quantiles
@@ -14,7 +14,8 @@ from farebox.plans.common import clean_trips, enriched_trips
 
 def month_keys() -> tuple:
     """Pickup year and month as grouping columns."""
-    return F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month")
+    year, month = year_month("pickup_ts")
+    return year.alias("year"), month.alias("month")
 
 
 def _with_month(df: DataFrame) -> DataFrame:

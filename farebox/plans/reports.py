@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from farebox.functions import fare_per_mile, month_name, weekday_name
+from farebox.functions import fare_per_mile, month_name
 from farebox.operators.enrich import attach_statistics, enrich_trips
 from farebox.operators.filters import (
     filter_by_label,
@@ -20,14 +20,16 @@ from farebox.operators.filters import (
     filter_year_month,
 )
 from farebox.operators.metrics import (
+    avg_fare_per_mile,
     borough_counts,
     daily_counts,
     monthly_counts,
     solo_share,
     table_shape,
+    weekday_counts,
 )
 from farebox.operators.quantiles import label_by_fences
-from farebox.operators.ranking import peak_month, preview_rows, top_boroughs as rank_boroughs
+from farebox.operators.ranking import peak_month, preview_rows, sort_results, top_boroughs as rank_boroughs
 from farebox.plans.common import clean_trips, enriched_trips, zones
 from farebox.schema import CLEAN_COLUMNS, ENRICHED_COLUMNS, GREEN, YELLOW
 from farebox.sources.results import publish_run, published_row_counts, scan_json_results
@@ -59,11 +61,7 @@ def short_expensive_by_weekday(
     picked = filter_short_expensive(
         trips.filter(F.col("taxi_type") == F.lit(fleet)), fare_above, distance_below, start, end
     )
-    return (
-        picked.groupBy(F.dayofweek("pickup_ts").alias("day_of_week"), weekday_name("pickup_ts").alias("day_name"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(F.col("day_of_week").cast("int"), "day_name", "trips")
-    )
+    return weekday_counts(picked)
 
 
 def daily_anomalies(
@@ -101,9 +99,10 @@ def fare_per_mile_rows(
     """
     picked = filter_positive_distance(
         filter_year_month(trips.filter(F.col("taxi_type") == F.lit(fleet)), year, month), truncate
-    ).select("taxi_type", fare_per_mile().alias("fare_per_mile"))
-    mean = picked.groupBy("taxi_type").agg(F.avg("fare_per_mile").alias("avg_fare_per_mile"))
-    return attach_statistics(picked, mean, ["taxi_type"], per_fleet=True).select("fare_per_mile", "avg_fare_per_mile")
+    ).select("taxi_type", "fare_amount", "trip_distance")
+    mean = avg_fare_per_mile(picked, by=("taxi_type",))
+    rows = picked.select("taxi_type", fare_per_mile().alias("fare_per_mile"))
+    return attach_statistics(rows, mean, ["taxi_type"], per_fleet=True).select("fare_per_mile", "avg_fare_per_mile")
 
 
 def published_results(trips: DataFrame, zone_lookup: DataFrame, counts: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -121,7 +120,7 @@ def published_results(trips: DataFrame, zone_lookup: DataFrame, counts: DataFram
             sel = (F.col("taxi_type") == F.lit(fleet)) & (F.col("role") == F.lit(role))
             out[f"{prefix}_{role}_top5"] = top.filter(sel)
     out["yellow_filtered_trip_counts"] = short_expensive_by_weekday(trips)
-    out["yellow_june_2023_anomalies"] = daily_anomalies(trips).orderBy("date")
+    out["yellow_june_2023_anomalies"] = sort_results(daily_anomalies(trips), ["date"])
     out["yellow_march_2023_fare_per_mile"] = fare_per_mile_rows(trips)
     out["most_popular_months"] = peak_month(monthly_counts(trips, with_year=False))
     return out
@@ -150,7 +149,7 @@ def daily_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day of June 2023 labelled by its clean yellow trip count, in date
     order (at most 31 rows)."""
     june = (date(2023, 6, 1), date(2023, 7, 1))
-    return daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=june)).orderBy("date")
+    return sort_results(daily_anomalies(clean_trips(spark, source_dir, fleets=(YELLOW,), pickup_dates=june)), ["date"])
 
 
 def fare_per_mile_report(spark: SparkSession, source_dir: str) -> DataFrame:

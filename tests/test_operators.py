@@ -266,3 +266,11 @@ def test_copy_groups_are_exact(spark):
     assert got == [("a", 3), ("b", 2), ("c", 2)]
     assert deduplicate_raw(df).count() == 5
     assert sorted(r.k for r in deduplicate_raw(df).collect()) == ["a", "b", "c", "d", "d"]
+
+
+def test_solo_filter_and_share_agree(spark):
+    from farebox.operators.filters import filter_solo
+
+    trips = cleanse_trips(_dirty(spark))
+    share = solo_share(trips).collect()[0]
+    assert filter_solo(trips).count() == share.solo_trips
