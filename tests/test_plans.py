@@ -63,3 +63,19 @@ def test_month_filter_reaches_the_clean_table_scan(spark, sf0001):
     assert "PartitionFilters: [isnotnull(taxi_type" in text
     assert "GreaterThanOrEqual(pickup_ts,2023-03-01T00:00)" in text
     assert "LessThan(pickup_ts,2023-04-01T00:00)" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.borough_trip_counts, routes.top_zone_routes, routes.zone_hourly_peaks, quality.duplicate_trip_groups,
+     calendar.zone_daily_anomalies],
+    ids=lambda j: j.__name__,
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job):
+    """A pickup zone, route or copy group holding a large share of all rows
+    is reduced inside each input task: every trip-level aggregation has a
+    partial step below its exchange."""
+    text = plan_text(job(spark, sf0001), "simple")
+    partial = [line for line in text.splitlines() if "partial_count" in line]
+    assert partial
+    assert all("HashAggregate" in line for line in partial)
