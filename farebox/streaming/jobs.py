@@ -9,7 +9,7 @@ a row to exercise that restart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
@@ -103,17 +103,48 @@ HOURLY_SCHEMA = _schema(
 )
 
 
-def hourly_zone_counts_stream(clean: DataFrame) -> DataFrame:
-    """Trips per fleet, pickup zone and fixed pickup hour.
+EPOCH = "1970-01-01 00:00:00"
 
-    No watermark: a trip counts however late it arrives, so the state keeps
-    every hour seen (a RocksDB state store suits large histories).
+
+def event_time(ts: str = "pickup_ts") -> Column:
+    """A zone-free wall-clock time as the instant it would be in UTC.
+
+    Watermarks need instants; reading the wall clock as UTC keeps every hour
+    exactly one hour long (no daylight-saving gaps or repeats)."""
+    seconds = F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
+    return F.timestamp_seconds(seconds)
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of :func:`event_time`: an instant back to wall-clock time."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def _windowed(clean: DataFrame, keys: list[str], duration: str, slide: str | None, late_wait: str | None) -> DataFrame:
+    """Trips per key and pickup window.
+
+    Without ``late_wait`` there is no watermark: a trip counts however late it
+    arrives, so the state keeps every window seen (a RocksDB state store suits
+    long histories).  With ``late_wait`` (such as ``"2 hours"``) Spark drops
+    the state of windows older than the latest pickup minus that wait, and
+    trips arriving later than that are not counted: bounded state for live
+    monitoring, at the price of completeness.
     """
-    return (
-        clean.groupBy("taxi_type", "pu_location_id", F.window("pickup_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("taxi_type", "pu_location_id", F.col("w.start").alias("window_start"), "trips")
-    )
+    if late_wait is None:
+        window = F.window("pickup_ts", duration, slide) if slide else F.window("pickup_ts", duration)
+        grouped = clean.groupBy(*keys, window.alias("w"))
+        start = F.col("w.start")
+    else:
+        timed = clean.withColumn("_event", event_time()).withWatermark("_event", late_wait)
+        window = F.window("_event", duration, slide) if slide else F.window("_event", duration)
+        grouped = timed.groupBy(*keys, window.alias("w"))
+        start = wall_clock(F.col("w.start"))
+    return grouped.agg(F.count(F.lit(1)).alias("trips")).select(*keys, start.alias("window_start"), "trips")
+
+
+def hourly_zone_counts_stream(clean: DataFrame, late_wait: str | None = None) -> DataFrame:
+    """Trips per fleet, pickup zone and fixed pickup hour."""
+    return _windowed(clean, ["taxi_type", "pu_location_id"], "1 hour", None, late_wait)
 
 
 def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,18 +162,16 @@ SLIDING_SCHEMA = _schema(
 )
 
 
-def sliding_borough_volume_stream(clean: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+def sliding_borough_volume_stream(
+    clean: DataFrame, zone_lookup: DataFrame, late_wait: str | None = None
+) -> DataFrame:
     """Pickups per fleet and borough in 30-minute windows sliding every 10
     minutes; the static lookup is broadcast when its size is proven small."""
     lookup = small_side(
         zone_lookup.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pickup_borough"))
     )
     with_borough = clean.join(lookup, "pu_location_id", "left")
-    return (
-        with_borough.groupBy("taxi_type", "pickup_borough", F.window("pickup_ts", "30 minutes", "10 minutes").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("taxi_type", "pickup_borough", F.col("w.start").alias("window_start"), "trips")
-    )
+    return _windowed(with_borough, ["taxi_type", "pickup_borough"], "30 minutes", "10 minutes", late_wait)
 
 
 def stream_sliding_borough_volume(spark: SparkSession, source_dir: str) -> DataFrame:

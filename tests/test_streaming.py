@@ -154,3 +154,19 @@ def test_late_audit_flags_an_out_of_order_row(spark):
     marks = spark.createDataFrame([], jobs.MARK_SCHEMA)
     late = jobs.flag_late_rows(df, marks, 60.0, (2023, 2023), block_rows=2).collect()
     assert [(r.arrival_row, r.minutes_late) for r in late] == [(2, 120.0)]
+
+
+def test_watermarked_hourly_counts_match_batch_when_nothing_is_late(spark, sf0001):
+    from farebox.streaming.sinks import append_updates
+    from farebox.streaming.sources import table_paths
+
+    root = tempfile.mkdtemp(prefix="stream-wm-")
+    out = os.path.join(root, "hourly")
+    # One arrival step: nothing can arrive after the watermark passes it.
+    clean = jobs.clean_stream(spark, table_paths(sf0001), max_files_per_trigger=None)
+    run_to_completion(append_updates(jobs.hourly_zone_counts_stream(clean, late_wait="9999 days"), out, out + "_ck"))
+    got = read_latest(spark, out, ["taxi_type", "pu_location_id", "window_start"], ["trips"], jobs.HOURLY_SCHEMA)
+    want = cleanse_trips(*raw_fleets(spark, sf0001)).groupBy(
+        "taxi_type", "pu_location_id", F.window("pickup_ts", "1 hour").start.alias("w")
+    ).count()
+    assert_same_rows(got.collect(), want.collect())
