@@ -132,7 +132,8 @@ def clean_projection(extra: Iterable[str] = ()) -> list[Column]:
         F.col("dropoff_ts"),
         F.col("pu_location_id").cast("bigint").alias("pu_location_id"),
         F.col("do_location_id").cast("bigint").alias("do_location_id"),
-        F.col("passenger_count").cast("int").alias("passenger_count"),
+        # try_cast: a NaN or out-of-range count becomes null instead of failing the job.
+        F.col("passenger_count").try_cast("int").alias("passenger_count"),
         F.col("trip_distance").cast("double").alias("trip_distance"),
         F.col("fare_amount").cast("double").alias("fare_amount"),
     ]

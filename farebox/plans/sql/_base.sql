@@ -27,13 +27,13 @@ validated AS (
 ),
 clean_trips AS (
   SELECT taxi_type, pickup_ts, dropoff_ts, CAST(pu_location_id AS BIGINT) AS pu_location_id,
-         CAST(do_location_id AS BIGINT) AS do_location_id, CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(do_location_id AS BIGINT) AS do_location_id, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
          trip_distance, fare_amount
   FROM validated WHERE passes
 ),
 clean_trips_truncated AS (
   SELECT taxi_type, pickup_ts, dropoff_ts, CAST(pu_location_id AS BIGINT) AS pu_location_id,
-         CAST(do_location_id AS BIGINT) AS do_location_id, CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(do_location_id AS BIGINT) AS do_location_id, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
          trip_distance, fare_amount
   FROM validated WHERE passes_truncated
 ),

@@ -274,3 +274,15 @@ def test_solo_filter_and_share_agree(spark):
     trips = cleanse_trips(_dirty(spark))
     share = solo_share(trips).collect()[0]
     assert filter_solo(trips).count() == share.solo_trips
+
+
+def test_odd_passenger_counts_do_not_fail_cleansing(spark):
+    # Made-up raw rows with a NaN and an absurd passenger count.
+    rows = [
+        ("yellow_taxi", "2023-01-01 00:00:00", "2023-01-01 00:10:00", 1, 2, float("nan"), 1.0, 5.0),
+        ("yellow_taxi", "2023-01-01 00:00:00", "2023-01-01 00:10:00", 1, 2, 1e12, 1.0, 5.0),
+        ("yellow_taxi", "2023-01-01 00:00:00", "2023-01-01 00:10:00", 1, 2, 3.0, 1.0, 5.0),
+    ]
+    df = spark.createDataFrame(rows, CSV_SCHEMA)
+    got = sorted((r.passenger_count is None, r.passenger_count) for r in cleanse_trips(df).collect())
+    assert got == [(False, 3), (True, None), (True, None)]
