@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 
@@ -28,6 +29,16 @@ def run_id_now() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a file or a folder, even an empty one), on
+    any file system Spark can read; only the listing is read."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def publish_run(
     results: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int | None = None
 ) -> dict[str, str]:
@@ -41,6 +52,8 @@ def publish_run(
     """
     run_id = run_id or run_id_now()
     folder = f"{root.rstrip('/')}/{run_id}"
+    if results and path_exists(next(iter(results.values())).sparkSession, folder):
+        raise FileExistsError(f"run folder {folder} already exists")
     paths = {name: f"{folder}/{name}" for name in results}
     workers = parallelism or min(len(results), 16)
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:

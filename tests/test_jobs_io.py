@@ -30,8 +30,8 @@ def test_report_run_writes_twelve_results_and_refuses_to_overwrite(spark, sf0001
     assert got["yellow_june_2023_anomalies"] == june
     back = spark.read.json(f"{root}/r1/yellow_pickup")
     assert back.agg(F.sum("trips")).collect()[0][0] == clean_trips(spark, sf0001, fleets=("yellow_taxi",)).count()
-    with pytest.raises(Exception):
-        publish_run({"yellow_pickup": back}, root, "r1")
+    with pytest.raises(FileExistsError):
+        publish_run({"another_result": back}, root, "r1")
 
 
 def test_saved_anomalies_read_back_unchanged(spark, sf0001):
