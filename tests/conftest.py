@@ -55,7 +55,10 @@ def duck_over(folder: str):
 
     con = duckdb.connect()
     for name in ("yellow_trips", "green_trips", "taxi_zones"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
