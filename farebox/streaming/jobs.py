@@ -34,8 +34,14 @@ def _schema(spec: list[tuple[str, object]]) -> StructType:
 # ---------------------------------------------------------------- ingest
 
 
-def clean_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Validated clean trips of all fleets as a stream."""
+FILES_PER_TRIGGER = 100
+
+
+def clean_stream(
+    spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Validated clean trips of all fleets as a stream, at most
+    ``max_files_per_trigger`` new files per fleet in one micro-batch."""
     return cleanse_normalized(unified_trip_stream(spark, paths, max_files_per_trigger))
 
 
@@ -57,7 +63,9 @@ def stream_ingest_trips_restartable(spark: SparkSession, source_dir: str) -> Dat
     return read_table(spark, table, CLEAN_TRIP_SCHEMA)
 
 
-def quarantine_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = 1) -> DataFrame:
+def quarantine_stream(
+    spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """Rejected raw rows with the first reason they failed, as a stream."""
     raw = unified_trip_stream(spark, paths, max_files_per_trigger)
     return raw.select(
@@ -343,7 +351,8 @@ def audit_late_arrivals(
         ).write.mode("append").parquet(marks)
 
     clean = cleanse_normalized(
-        unified_trip_stream(spark, paths, max_files_per_trigger=1), extra=("arrival_file", "arrival_row")
+        unified_trip_stream(spark, paths, max_files_per_trigger=FILES_PER_TRIGGER),
+        extra=("arrival_file", "arrival_row"),
     )
     q = (
         clean.writeStream.option("checkpointLocation", table + "_checkpoint")
