@@ -3,6 +3,8 @@ tip classifier, zone demand-profile clusters and a daily volume forecast."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,6 +23,10 @@ from farebox.plans.common import clean_trips, zones
 from farebox.schema import CLEAN_COLUMNS
 
 
+# The tariff is learnt from trips picked up in 2023.
+TRAINING_DATES = (date(2023, 1, 1), date(2024, 1, 1))
+
+
 def tariff_training_rows(trips: DataFrame, year: int = 2023) -> DataFrame:
     """Trips fit to learn the tariff from: pickup in ``year``, 0 < distance <=
     100 miles, fare > 0, 0 < duration <= 180 minutes; adds ``duration``."""
@@ -43,7 +49,7 @@ def fare_fit(training: DataFrame) -> DataFrame:
 def fare_linear_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The metered tariff as the data shows it: fare as a linear function of
     distance and duration per fleet, with the fit's r2."""
-    fit = fare_fit(tariff_training_rows(clean_trips(spark, source_dir)))
+    fit = fare_fit(tariff_training_rows(clean_trips(spark, source_dir, pickup_dates=TRAINING_DATES)))
     return fit.select(
         "taxi_type",
         "intercept",
@@ -58,7 +64,7 @@ def fare_outliers_from_fit(spark: SparkSession, source_dir: str, k: float = 3.0)
     """Training trips whose fare departs from the fleet's fitted tariff by
     more than ``k`` root-mean-square residuals: meter faults or negotiated
     fares."""
-    training = tariff_training_rows(clean_trips(spark, source_dir))
+    training = tariff_training_rows(clean_trips(spark, source_dir, pickup_dates=TRAINING_DATES))
     fit = fare_fit(training)
     flagged = large_residuals(training, fit, ["taxi_type"], "fare_amount", "trip_distance", "duration", k)
     return flagged.select(*CLEAN_COLUMNS, F.col("expected").alias("expected_fare"), "residual")
