@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from farebox.functions import duration_minutes, parse_trip_time
 from farebox.operators.cleanse import REJECT_REASONS, non_negative, reject_reason
 from farebox.operators.dedup import copy_groups
-from farebox.operators.enrich import small_side
+from farebox.operators.enrich import BROADCAST_MAX_ROWS, has_at_most, small_side
 from farebox.operators.filters import filter_year
 from farebox.operators.metrics import percentage
 from farebox.plans.common import clean_trips, unified_raw, zones
@@ -37,8 +37,10 @@ QUALITY_CHECKS = (
 
 def _zone_flags(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     ids = lookup.select("location_id").distinct()
-    pick = small_side(ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu_known")))
-    drop = small_side(ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do_known")))
+    pick = ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu_known"))
+    drop = ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do_known"))
+    if has_at_most(ids, BROADCAST_MAX_ROWS):
+        pick, drop = F.broadcast(pick), F.broadcast(drop)
     return raw.join(pick, "pu_location_id", "left").join(drop, "do_location_id", "left")
 
 
