@@ -179,17 +179,44 @@ def zone_profile_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed
 # ---------------------------------------------------------------- forecast
 
 
+def _seasonal_forecast(daily: DataFrame, anchors: DataFrame, horizon: int, weeks: int) -> DataFrame:
+    """For each fleet's ``anchor`` date, the mean count of the same weekday
+    over the ``weeks`` weeks up to the anchor (absent days count zero), for
+    each of the ``horizon`` days after it."""
+    days = anchors.select(
+        "taxi_type",
+        "anchor",
+        F.explode(F.sequence(F.date_add("anchor", 1), F.date_add("anchor", horizon))).alias("forecast_date"),
+    )
+    history = daily.join(anchors, "taxi_type").filter(
+        (F.col("pickup_date") > F.date_sub("anchor", 7 * weeks)) & (F.col("pickup_date") <= F.col("anchor"))
+    )
+    by_dow = history.groupBy("taxi_type", F.dayofweek("pickup_date").alias("dow")).agg(F.sum("trips").alias("s"))
+    return (
+        days.withColumn("dow", F.dayofweek("forecast_date"))
+        .join(by_dow, ["taxi_type", "dow"], "left")
+        .select(
+            "taxi_type",
+            "anchor",
+            "forecast_date",
+            (F.coalesce(F.col("s"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"),
+        )
+    )
+
+
 def daily_volume_forecast(
     spark: SparkSession, source_dir: str, horizon: int = 7, weeks: int = 4, min_share: float = 0.1
 ) -> DataFrame:
     """Forecast each fleet's daily clean trips for the ``horizon`` days after
-    its data ends.
+    its data ends, with the method's held-out error.
 
     The data ends at the last date whose count reaches ``min_share`` of the
     fleet's median daily count, so a few stray late-dated trips do not move
     the end.  Each forecast day gets the mean count of the same weekday over
     the ``weeks`` weeks before the end (absent days count zero): a seasonal
-    mean that follows the weekly cycle.
+    mean that follows the weekly cycle.  ``backtest_mape`` is the mean
+    absolute percentage error of the same method forecasting the last
+    ``horizon`` observed days from the weeks before them.
     """
     daily = daily_counts(clean_trips(spark, source_dir))
     typical = daily.groupBy("taxi_type").agg(F.percentile_approx("trips", 0.5, 10_000).alias("median"))
@@ -199,22 +226,16 @@ def daily_volume_forecast(
         .groupBy("taxi_type")
         .agg(F.max("pickup_date").alias("data_end"))
     )
-    days = end.select(
-        "taxi_type",
-        "data_end",
-        F.explode(F.sequence(F.date_add("data_end", 1), F.date_add("data_end", horizon))).alias("forecast_date"),
+    ahead = _seasonal_forecast(daily, end.select("taxi_type", F.col("data_end").alias("anchor")), horizon, weeks)
+    held_out = _seasonal_forecast(
+        daily, end.select("taxi_type", F.date_sub("data_end", horizon).alias("anchor")), horizon, weeks
     )
-    history = daily.join(end, "taxi_type").filter(
-        (F.col("pickup_date") > F.date_sub("data_end", 7 * weeks)) & (F.col("pickup_date") <= F.col("data_end"))
-    ).select("taxi_type", F.dayofweek("pickup_date").alias("dow"), "trips")
-    by_dow = history.groupBy("taxi_type", "dow").agg(F.sum("trips").alias("s"))
-    return (
-        days.withColumn("dow", F.dayofweek("forecast_date"))
-        .join(by_dow, ["taxi_type", "dow"], "left")
-        .select(
-            "taxi_type",
-            "forecast_date",
-            (F.coalesce(F.col("s"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"),
-            "data_end",
-        )
+    actual = daily.select("taxi_type", F.col("pickup_date").alias("forecast_date"), F.col("trips").alias("actual"))
+    error = (
+        held_out.join(actual, ["taxi_type", "forecast_date"], "inner")
+        .groupBy("taxi_type")
+        .agg(F.avg(F.abs(F.col("forecast_trips") - F.col("actual")) / F.col("actual") * F.lit(100.0)).alias("backtest_mape"))
+    )
+    return ahead.join(error, "taxi_type", "left").select(
+        "taxi_type", "forecast_date", "forecast_trips", F.col("anchor").alias("data_end"), "backtest_mape"
     )

@@ -56,6 +56,18 @@ def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, sf0001):
             same = [d for d in same if end - pd.Timedelta(days=28) < d <= end]
             want = sum(daily.get(d, 0) for d in same) / 4.0
             assert math.isclose(r.forecast_trips, want)
+        # Held-out error: the same rule forecasting the last seven observed days.
+        errors = []
+        for k in range(7):
+            day = end - pd.Timedelta(days=6 - k)
+            if daily.get(day, 0) == 0:
+                continue
+            anchor = end - pd.Timedelta(days=7)
+            same = [day - pd.Timedelta(days=7 * j) for j in range(1, 6)]
+            same = [d for d in same if anchor - pd.Timedelta(days=28) < d <= anchor]
+            f = sum(daily.get(d, 0) for d in same) / 4.0
+            errors.append(abs(f - daily[day]) / daily[day] * 100)
+        assert math.isclose(g.backtest_mape.iloc[0], sum(errors) / len(errors))
 
 
 def test_tip_classifier_reports_held_out_metrics(spark, sf0001):
