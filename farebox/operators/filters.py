@@ -22,25 +22,40 @@ def _ts(d: date | datetime | str) -> datetime:
     return datetime(d.year, d.month, d.day)
 
 
+MONTH_PARTITIONS = ("pickup_year", "pickup_month")
+
+
+def _in_range(df: DataFrame, lo: datetime, hi: datetime, col: str) -> DataFrame:
+    """Rows with ``lo <= col < hi``; on a table stored in pickup year and month
+    folders, the months of the range are also tested on the folder columns,
+    so Spark lists and reads only those folders."""
+    cond = (F.col(col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(col) < F.lit(hi).cast("timestamp_ntz"))
+    if col == "pickup_ts" and all(c in df.columns for c in MONTH_PARTITIONS):
+        last = hi - timedelta(microseconds=1)
+        month_key = F.col("pickup_year") * F.lit(100) + F.col("pickup_month")
+        cond = cond & month_key.between(lo.year * 100 + lo.month, last.year * 100 + last.month)
+    return df.filter(cond)
+
+
 def filter_pickup_between(df: DataFrame, start: date | str, end: date | str, col: str = "pickup_ts") -> DataFrame:
     """Keep pickups on dates ``start`` through ``end``, both inclusive."""
-    lo, hi = _ts(start), _ts(end) + timedelta(days=1)
-    return df.filter((F.col(col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(col) < F.lit(hi).cast("timestamp_ntz")))
+    return _in_range(df, _ts(start), _ts(end) + timedelta(days=1), col)
 
 
 def filter_year_month(df: DataFrame, year: int, month: int, col: str = "pickup_ts") -> DataFrame:
     """Keep pickups in one calendar month of one year."""
     lo = datetime(year, month, 1)
     hi = datetime(year + (month == 12), month % 12 + 1, 1)
-    return df.filter((F.col(col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(col) < F.lit(hi).cast("timestamp_ntz")))
+    return _in_range(df, lo, hi, col)
 
 
 def filter_year(df: DataFrame, year: int, col: str = "pickup_ts", inside: bool = True) -> DataFrame:
     """Keep pickups inside (or, with ``inside=False``, outside) one calendar year."""
+    if inside:
+        return _in_range(df, datetime(year, 1, 1), datetime(year + 1, 1, 1), col)
     lo = F.lit(datetime(year, 1, 1)).cast("timestamp_ntz")
     hi = F.lit(datetime(year + 1, 1, 1)).cast("timestamp_ntz")
-    cond = (F.col(col) >= lo) & (F.col(col) < hi)
-    return df.filter(cond if inside else ~cond)
+    return df.filter(~((F.col(col) >= lo) & (F.col(col) < hi)))
 
 
 def filter_short_expensive(

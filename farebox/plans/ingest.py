@@ -21,11 +21,29 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def write_clean_table(trips: DataFrame, path: str) -> None:
+    """Write clean trips in fleet, pickup year and pickup month folders.
+
+    The rows are first range-partitioned on fleet and pickup time: every task
+    then holds a contiguous stretch of time, writes into one or two month
+    folders and keeps its row groups' time ranges tight, and a busy month is
+    split over many tasks instead of landing in one.  Month filters on the
+    table read only their folders.
+    """
+    parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_time = trips.repartitionByRange(parts, "taxi_type", "pickup_ts").withColumns(
+        {"pickup_year": F.year("pickup_ts"), "pickup_month": F.month("pickup_ts")}
+    )
+    # Sorted by the folder columns first, as the writer needs, then by time.
+    ordered = by_time.sortWithinPartitions("taxi_type", "pickup_year", "pickup_month", "pickup_ts")
+    write_table(ordered, path, ("taxi_type", "pickup_year", "pickup_month"))
+
+
 def ingest_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read both fleets' raw records, validate them and write one typed table
-    of clean trips, partitioned by fleet; returns the written table."""
+    of clean trips in fleet, year and month folders; returns the table."""
     path = work_dir(spark, "clean_trips")
-    write_table(clean_trips(spark, source_dir).sortWithinPartitions("taxi_type", "pickup_ts"), path, ("taxi_type",))
+    write_clean_table(clean_trips(spark, source_dir), path)
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 

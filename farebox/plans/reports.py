@@ -217,15 +217,12 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     by concurrent jobs, and their row counts come from one job over the
     published files, so no trip row reaches the driver.
     """
-    from farebox.plans.ingest import write_table
+    from farebox.plans.ingest import write_clean_table
 
     clean_path = work_dir(spark, "report_clean_trips")
-    # Sorting each task's output by pickup time keeps Parquet row-group time
-    # ranges tight, so the month filters below skip most row groups.
-    write_table(
-        clean_trips(spark, source_dir).sortWithinPartitions("taxi_type", "pickup_ts"), clean_path, ("taxi_type",)
-    )
-    trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    write_clean_table(clean_trips(spark, source_dir), clean_path)
+    # The folder columns stay, so the month filters below read only their months.
+    trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS, "pickup_year", "pickup_month")
     lookup = zones(spark, source_dir)
     counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
     results = published_results(trips, lookup, counts)

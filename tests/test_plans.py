@@ -79,3 +79,16 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job):
     partial = [line for line in text.splitlines() if "partial_count" in line]
     assert partial
     assert all("HashAggregate" in line for line in partial)
+
+
+def test_month_reports_read_only_their_month_folders(spark, sf0001):
+    from farebox.plans.ingest import write_clean_table
+
+    path = work_dir(spark, "plan_clean_by_month")
+    write_clean_table(clean_trips(spark, sf0001), path)
+    trips = spark.read.parquet(path).select(*CLEAN_COLUMNS, "pickup_year", "pickup_month")
+    text = plan_text(fare_per_mile_rows(trips))
+    assert "PartitionFilters: [" in text and "pickup_year" in text.split("PartitionFilters: [")[1].split("]")[0]
+    got = fare_per_mile_rows(trips).collect()
+    want = fare_per_mile_rows(clean_trips(spark, sf0001)).collect()
+    assert sorted(r.fare_per_mile for r in got) == sorted(r.fare_per_mile for r in want)
