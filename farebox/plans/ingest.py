@@ -21,15 +21,23 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def write_clean_table(trips: DataFrame, path: str) -> None:
-    """Write clean trips in fleet, pickup year and pickup month folders.
-
-    The rows are first range-partitioned on fleet and pickup time: every task
-    then holds a contiguous stretch of time, writes into one or two month
-    folders and keeps its row groups' time ranges tight, and a busy month is
-    split over many tasks instead of landing in one.  Month filters on the
-    table read only their folders.
+def write_clean_table(trips: DataFrame, path: str, by_month: bool = True) -> None:
+    """Write clean trips as a Parquet table at a new ``path``.
+
+    With ``by_month`` (for a table many jobs will read), rows are first
+    range-partitioned on fleet and pickup time, then stored in fleet, pickup
+    year and pickup month folders: every task holds a contiguous stretch of
+    time and writes into one or two month folders, a busy month is split over
+    many tasks, and month filters on the table read only their folders.  The
+    price is one shuffle of the clean rows.
+
+    Without it (for a table read once or twice), there is no shuffle: rows go
+    to fleet folders, sorted by pickup time within each task so Parquet
+    row-group time ranges stay tight and month filters skip most row groups.
     """
+    if not by_month:
+        write_table(trips.sortWithinPartitions("taxi_type", "pickup_ts"), path, ("taxi_type",))
+        return
     parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_time = trips.repartitionByRange(parts, "taxi_type", "pickup_ts").withColumns(
         {"pickup_year": F.year("pickup_ts"), "pickup_month": F.month("pickup_ts")}

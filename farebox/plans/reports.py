@@ -219,10 +219,11 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     """
     from farebox.plans.ingest import write_clean_table
 
+    # Read a few times and then dropped: no shuffle to a month layout, time
+    # order within each task is enough for the month filters to skip row groups.
     clean_path = work_dir(spark, "report_clean_trips")
-    write_clean_table(clean_trips(spark, source_dir), clean_path)
-    # The folder columns stay, so the month filters below read only their months.
-    trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS, "pickup_year", "pickup_month")
+    write_clean_table(clean_trips(spark, source_dir), clean_path, by_month=False)
+    trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
     lookup = zones(spark, source_dir)
     counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
     results = published_results(trips, lookup, counts)
