@@ -67,3 +67,14 @@ def test_unknown_fleet_layout_raises_and_empty_stays_empty(spark):
         normalize_fleet(spark.createDataFrame([], "taxi_type string, pickup string"))
     empty = spark.createDataFrame([], YELLOW_RAW_SCHEMA)
     assert cleanse_trips(empty).count() == 0
+
+
+def test_path_exists_sees_files_and_empty_folders(spark):
+    from farebox.sources.results import path_exists
+
+    folder = tempfile.mkdtemp(prefix="exists-")
+    assert path_exists(spark, folder)  # an empty folder exists
+    missing = os.path.join(folder, "not-there")
+    assert not path_exists(spark, missing)
+    spark.createDataFrame([(1,)], "a int").write.parquet(missing)
+    assert path_exists(spark, missing)
