@@ -106,36 +106,35 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     rank_of[[r.id for r in ranked]] = np.arange(len(ranked), dtype=np.uint32)
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, before = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches, column="ids"):
             found = [np.frombuffer(x, dtype) for x in block["ids"].to_pylist()]
             control, data = zip(*(pack_ranks(rank_of[x]) for x in found))
-            yield pa.record_batch(
+            n = np.array([len(x) for x in found])
+            starts = before + np.cumsum(n) - n
+            before += int(n.sum())
+            yield pa.RecordBatch.from_arrays(
                 [
                     block["doc_id"],
-                    pa.array([len(x) for x in found], pa.int64()),
+                    pa.array([shard] * len(n), pa.int32()),
+                    pa.array(starts, pa.int64()),
+                    pa.array(n, pa.int64()),
                     pa.array(control, pa.binary()),
                     pa.array(data, pa.binary()),
                 ],
-                ["doc_id", "n_tokens", "control", "data"],
-            )
-
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            n = batch["n_tokens"].to_numpy()
-            starts = before + np.cumsum(n) - n
-            before += int(n.sum())
-            yield batch.append_column("shard", pa.array([shard] * len(n), pa.int32())).append_column(
-                "shard_start", pa.array(starts, pa.int64())
+                ["doc_id", "shard", "shard_start", "n_tokens", "control", "data"],
             )
 
+    # Coding follows the exchange: range partitioning runs what stands before
+    # it once more to sample the doc_ids.
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, n_tokens bigint, control binary, data binary"
     (
-        ids.mapInArrow(code, columns)
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "control", "data")
-        .mapInArrow(number, f"{columns}, shard int, shard_start bigint")
+        ids.repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", "ids")
+        .mapInArrow(
+            code,
+            f"doc_id {kind}, shard int, shard_start bigint, n_tokens bigint, control binary, data binary",
+        )
         .write.option("compression", "zstd")
         .parquet(f"{path}/tokens")
     )
