@@ -181,3 +181,8 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the crc32 of their ids instead of the ids."""
     first = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*first, "tier", "step")
+
+
+def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pipeline stage: all documents as pieces of training windows, with ids."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
