@@ -129,14 +129,11 @@ class ByteNetwork:
 def train_network(labelled: DataFrame) -> ByteNetwork:
     """A network for the languages in `labelled` (doc_id, text, lang), trained
     on at most SAMPLE_DOCUMENTS of them, chosen by a hash of doc_id."""
-    sample = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-        .select("text", "lang")
-        .orderBy(F.xxhash64("doc_id"), F.xxhash64("text"), "lang")
-        .limit(SAMPLE_DOCUMENTS)
-        .collect()
-    )
-    sample = [r for r in sample if any(map(str.isalpha, r.text))]
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    # Ids first: each task offers the driver that many rows.
+    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).distinct()
+    sample = usable.join(F.broadcast(chosen), "doc_id").collect()
+    sample = sorted(r for r in sample if any(map(str.isalpha, r.text)))
     network = ByteNetwork(sorted({r.lang for r in sample}))
     if sample:
         parts = []
