@@ -1,71 +1,27 @@
 """Repeated deliveries of the same raw record.
 
 Raw rows are copies when they are equal in every column: nulls equal nulls,
-NaN equals NaN and text compares exactly.  Grouping by every column would
-shuffle every full row; instead each row gets a 96-bit fingerprint of all its
-columns, only fingerprints are grouped (a few bytes per row, combined
-map-side), and full rows are compared only for the fingerprints seen more
-than once.  A fingerprint collision merely adds a candidate, so the result is
-exact.  A group of copies holding a third of all rows is collapsed by the
-map-side combine of both aggregations, never gathered in one task.
+NaN equals NaN and text compares exactly.  Rows are grouped by all columns;
+copies are combined in each task before the shuffle, so a record repeated very
+often never gathers in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
-FINGERPRINT = "_fingerprint"
-
-
-def _hashable(df: DataFrame) -> list[Column]:
-    # Equal values must hash alike: 0.0 and -0.0 are equal but differ in bits.
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            c = F.when(c == F.lit(0.0), F.lit(0.0).cast(field.dataType)).otherwise(c)
-        cols.append(c)
-    return cols
-
-
-def with_fingerprint(raw: DataFrame) -> DataFrame:
-    """``raw`` plus a fingerprint of all its columns."""
-    cols = _hashable(raw)
-    return raw.withColumn(FINGERPRINT, F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
-
-
-def repeated_fingerprints(marked: DataFrame, min_copies: int = 2) -> DataFrame:
-    """Fingerprints carried by at least ``min_copies`` rows."""
-    return (
-        marked.groupBy(FINGERPRINT)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= F.lit(min_copies))
-        .select(FINGERPRINT)
-    )
 
 
 def copy_groups(raw: DataFrame, min_copies: int = 2) -> DataFrame:
     """Every group of identical raw rows with at least ``min_copies`` rows, all
     raw columns plus ``copies``."""
-    marked = with_fingerprint(raw)
-    candidates = marked.join(repeated_fingerprints(marked, min_copies), FINGERPRINT, "left_semi")
     return (
-        candidates.groupBy(*raw.columns)
+        raw.groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= F.lit(min_copies))
     )
 
 
 def deduplicate_raw(raw: DataFrame) -> DataFrame:
-    """One row per group of identical raw rows.
-
-    Rows with a fingerprint of their own pass straight through; only rows
-    whose fingerprint repeats are de-duplicated by a full comparison.
-    """
-    marked = with_fingerprint(raw)
-    repeated = repeated_fingerprints(marked)
-    unique = marked.join(repeated, FINGERPRINT, "left_anti")
-    repeated_rows = marked.join(repeated, FINGERPRINT, "left_semi").dropDuplicates(raw.columns)
-    return unique.unionByName(repeated_rows).drop(FINGERPRINT)
+    """One row per group of identical raw rows."""
+    return raw.dropDuplicates()
