@@ -169,66 +169,29 @@ def hop_distance(edges: DataFrame, source: int) -> DataFrame:
     return reached
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 30, hop_decay: float = 0.2) -> DataFrame:
-    """``(id, community)`` by weighted label propagation with hop attenuation
-    on the undirected graph.
-
-    Each label carries a score, 1 at its origin.  Each step a vertex sums, per
-    label, ``edge weight x score`` over its neighbours and its own current
-    label, adopts the label with the largest sum (ties to the smaller label),
-    and takes that label's best neighbouring score minus ``hop_decay``; a label
-    whose score is used up stops spreading.  This keeps one busy label from
-    flooding the whole graph.
-
-    A vertex votes with the modularity surplus of each edge,
-    ``w(u,v) - W(u) W(v) / 2m`` (trips beyond what the two zones' total
-    traffic would give by chance); edges without a surplus do not vote.
-    Stops when no label changes.
+def partner_communities(edges: DataFrame) -> DataFrame:
+    """``(id, community)``: groups of vertices tied by their strongest links.
+
+    Each vertex joins the one it trades most with beyond chance: the largest
+    surplus ``w(u,v) - W(u) W(v) / 2m`` over what the total traffic of both
+    would give (ties to the smaller id).  A community is a connected group of
+    such links, named by its smallest id, however wide it is.  A vertex without
+    a surplus is alone.
     """
     both = undirected(edges)
     strength = both.groupBy("src").agg(F.sum("weight").alias("s"))
-    total = strength.agg(F.sum("s").alias("two_m")).withColumn("_k", F.lit(1))
-    links = (
-        both.join(strength, "src")
+    total = strength.agg(F.sum("s").alias("two_m"))  # one row
+    surplus = F.col("weight") - F.col("s") * F.col("t") / F.col("two_m")
+    partner = (
+        both.filter(F.col("src") != F.col("dst"))
+        .join(strength, "src")
         .join(strength.select(F.col("src").alias("dst"), F.col("s").alias("t")), "dst")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .select("src", "dst", (F.col("weight") - F.col("s") * F.col("t") / F.col("two_m")).alias("weight"))
-        .filter((F.col("weight") > F.lit(0.0)) & (F.col("src") != F.col("dst")))
-        .checkpoint(eager=True)
-    )
-    state = (
-        graph_vertices(edges)
-        .select("id", F.col("id").alias("community"), F.lit(1.0).alias("score"))
-        .checkpoint(eager=True)
+        .join(F.broadcast(total), F.lit(True))
+        .select("src", "dst", surplus.alias("surplus"))
+        .filter(F.col("surplus") > F.lit(0.0))
+        .groupBy("src")
+        .agg(F.max(F.struct("surplus", (-F.col("dst")).alias("neg"))).alias("best"))
+        .select("src", (-F.col("best.neg")).alias("dst"), F.lit(1.0).alias("weight"))
     )
-    for _ in range(max_iter):
-        offers = (
-            state.filter(F.col("score") > F.lit(0.0))
-            .select(F.col("id").alias("src"), "community", "score")
-            .join(links, "src")
-            .select(
-                F.col("dst").alias("id"),
-                F.col("community").alias("label"),
-                (F.col("weight") * F.col("score")).alias("v"),
-                (F.col("score") - F.lit(hop_decay)).alias("s"),
-            )
-        )
-        votes = offers.groupBy("id", "label").agg(F.sum("v").alias("v"), F.max("s").alias("s"))
-        best = votes.groupBy("id").agg(
-            F.max(F.struct(F.col("v"), (-F.col("label")).alias("neg"), F.col("s"))).alias("b")
-        )
-        nxt = state.join(best, "id", "left").select(
-            "id",
-            F.col("community").alias("was"),
-            F.when(F.col("b").isNotNull(), -F.col("b.neg")).otherwise(F.col("community")).alias("community"),
-            F.when(F.col("b").isNull(), F.col("score"))
-            .when(-F.col("b.neg") == F.col("community"), F.greatest(F.col("score"), F.col("b.s")))
-            .otherwise(F.col("b.s"))
-            .alias("score"),
-        ).checkpoint(eager=True)
-        changed = nxt.filter(F.col("community") != F.col("was")).count()
-        state = nxt.select("id", "community", "score")
-        if changed == 0:
-            break
-    return state.select("id", "community")
+    alone = graph_vertices(edges).select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("weight"))
+    return connected_components(partner.unionByName(alone)).withColumnRenamed("component", "community")

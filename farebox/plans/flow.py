@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.graph import connected_components, hop_distance, label_propagation, pagerank, trip_edges
+from farebox.operators.graph import connected_components, hop_distance, pagerank, partner_communities, trip_edges
 from farebox.plans.common import clean_trips
 
 
@@ -35,9 +35,9 @@ def zone_hop_distance(spark: SparkSession, source_dir: str, source: int = 1) ->
 
 
 def zone_communities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Communities of zones that trade many trips, by weighted label
-    propagation; each community is named by one member's id, and sized."""
-    labels = label_propagation(flow_edges(spark, source_dir))
+    """Communities of zones that trade many trips: each zone goes with the
+    one it trades most with; a community is named by its smallest id, and sized."""
+    labels = partner_communities(flow_edges(spark, source_dir))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select(
         F.col("id").alias("location_id"), F.col("community").cast("long"), "community_size"

@@ -6,7 +6,7 @@ from collections import deque
 
 import numpy as np
 
-from farebox.operators.graph import connected_components, hop_distance, label_propagation, pagerank
+from farebox.operators.graph import connected_components, hop_distance, pagerank, partner_communities
 from farebox.plans import flow
 
 
@@ -102,7 +102,7 @@ def test_hop_distance_matches_bfs(spark, sf0001):
     assert job == _bfs(pairs, 161)
 
 
-def test_label_propagation_separates_two_dense_groups(spark):
+def test_communities_separate_two_dense_groups(spark):
     # Made-up flows: two tight groups of four zones joined by one thin link.
     rows = []
     for group in ((1, 2, 3, 4), (11, 12, 13, 14)):
@@ -111,7 +111,17 @@ def test_label_propagation_separates_two_dense_groups(spark):
                 if u != v:
                     rows.append((u, v, 50.0))
     rows.append((4, 11, 1.0))
-    got = {r.id: r.community for r in label_propagation(_edges(spark, rows)).collect()}
+    got = {r.id: r.community for r in partner_communities(_edges(spark, rows)).collect()}
     assert len({got[v] for v in (1, 2, 3, 4)}) == 1
     assert len({got[v] for v in (11, 12, 13, 14)}) == 1
     assert got[1] != got[11]
+
+
+def test_communities_of_pairs_blocks_and_chains(spark):
+    # Made-up flows: two pairs, a block where 21, 22 trade only with 23, 24, and a
+    # chain whose zones each trade most with the next.
+    rows = [(1, 2, 9.0), (3, 4, 9.0)]
+    rows += [(u, v, 5.0) for u in (21, 22) for v in (23, 24)]
+    rows += [(u, u + 1, 3.0 ** (u - 40)) for u in range(40, 50)]
+    got = {r.id: r.community for r in partner_communities(_edges(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, **dict.fromkeys(range(21, 25), 21), **dict.fromkeys(range(40, 51), 40)}
