@@ -25,16 +25,17 @@ def parse_trip_time(text: str | Column) -> Column:
     applied, so daylight-saving gaps cannot shift or drop a trip.
     """
     body = F.regexp_extract(_col(text), TRIP_TIME_PATTERN, 1)
-    return F.nullif(body, F.lit("")).try_cast("timestamp_ntz")
+    return body.try_cast("timestamp_ntz")
 
 
 def is_valid_amount(c: str | Column, lower: float = 0.0, inclusive: bool = True) -> Column:
     """True when a number is non-null, not NaN and above ``lower``.
 
     ``inclusive`` makes the bound ``>=``.  NaN compares greater than every
-    number in Spark, so it is excluded explicitly.
+    number in Spark, so it is excluded explicitly.  Text that is no number
+    fails.
     """
-    c = _col(c)
+    c = _col(c).try_cast("double")
     bound = c >= F.lit(lower) if inclusive else c > F.lit(lower)
     return F.coalesce(c.isNotNull() & ~F.isnan(c) & bound, F.lit(False))
 

@@ -130,12 +130,12 @@ def clean_projection(extra: Iterable[str] = ()) -> list[Column]:
         F.col("taxi_type"),
         F.col("pickup_ts"),
         F.col("dropoff_ts"),
-        F.col("pu_location_id").cast("bigint").alias("pu_location_id"),
-        F.col("do_location_id").cast("bigint").alias("do_location_id"),
-        # try_cast: a NaN or out-of-range count becomes null instead of failing the job.
-        F.col("passenger_count").try_cast("int").alias("passenger_count"),
-        F.col("trip_distance").cast("double").alias("trip_distance"),
-        F.col("fare_amount").cast("double").alias("fare_amount"),
+        F.col("pu_location_id").try_cast("bigint").alias("pu_location_id"),
+        F.col("do_location_id").try_cast("bigint").alias("do_location_id"),
+        # Text such as 1.0 is a count too; NaN, junk and numbers out of range become null.
+        F.col("passenger_count").try_cast("double").try_cast("int").alias("passenger_count"),
+        F.col("trip_distance").try_cast("double").alias("trip_distance"),
+        F.col("fare_amount").try_cast("double").alias("fare_amount"),
     ]
     return cols + [F.col(c) for c in extra if c not in CLEAN_COLUMNS]
 
@@ -193,8 +193,8 @@ def quarantine_trips(*raw_fleets: DataFrame) -> DataFrame:
             "taxi_type",
             F.col("raw_pickup"),
             F.col("raw_dropoff"),
-            F.col("trip_distance").cast("double").alias("trip_distance"),
-            F.col("fare_amount").cast("double").alias("fare_amount"),
+            F.col("trip_distance").try_cast("double").alias("trip_distance"),
+            F.col("fare_amount").try_cast("double").alias("fare_amount"),
             reject_reason().alias("reason"),
         )
         .filter(F.col("reason").isNotNull())

@@ -38,8 +38,7 @@ def write_clean_table(trips: DataFrame, path: str, by_month: bool = True) -> Non
     if not by_month:
         write_table(trips.sortWithinPartitions("taxi_type", "pickup_ts"), path, ("taxi_type",))
         return
-    parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_time = trips.repartitionByRange(parts, "taxi_type", "pickup_ts").withColumns(
+    by_time = trips.repartitionByRange("taxi_type", "pickup_ts").withColumns(
         {"pickup_year": F.year("pickup_ts"), "pickup_month": F.month("pickup_ts")}
     )
     # Sorted by the folder columns first, as the writer needs, then by time.
@@ -51,8 +50,9 @@ def ingest_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read both fleets' raw records, validate them and write one typed table
     of clean trips in fleet, year and month folders; returns the table."""
     path = work_dir(spark, "clean_trips")
-    write_clean_table(clean_trips(spark, source_dir), path)
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    trips = clean_trips(spark, source_dir)
+    write_clean_table(trips, path)
+    return spark.read.schema(trips.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def ingest_clean_trips_truncated(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from farebox.operators.ranking import peak_month, preview_rows, sort_results, to
 from farebox.plans.common import clean_trips, enriched_trips, zones
 from farebox.schema import CLEAN_COLUMNS, ENRICHED_COLUMNS, GREEN, YELLOW
 from farebox.sources.results import publish_run, published_row_counts, scan_json_results
+from farebox.sources.cleanup import remove_own_table
 from farebox.sources.workspace import work_dir
 
 ANOMALY_SCHEMA = StructType(
@@ -222,13 +223,15 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     # Read a few times and then dropped: no shuffle to a month layout, time
     # order within each task is enough for the month filters to skip row groups.
     clean_path = work_dir(spark, "report_clean_trips")
-    write_clean_table(clean_trips(spark, source_dir), clean_path, by_month=False)
-    trips = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    clean = clean_trips(spark, source_dir)
+    write_clean_table(clean, clean_path, by_month=False)
+    trips = spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
     lookup = zones(spark, source_dir)
     counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
     results = published_results(trips, lookup, counts)
     root = root or work_dir(spark, "trip_reports")
     paths = publish_run(results, root, run_id)
+    remove_own_table(spark, clean_path)
     return published_row_counts(spark, paths)
 
 

@@ -15,11 +15,13 @@ def stream_glob(path: str) -> str:
     """A glob matching ``path`` whether it is one file or a folder of files.
 
     A file stream source needs a folder or a glob; a bare file path is
-    rejected, so a trailing ``*`` turns it into a one-match glob.
+    rejected, so the last letter is put in brackets: a glob that matches
+    only this name.
     """
     if GLOB_CHARS & set(path):
         return path
-    return path.rstrip("/") + "*"
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_trip_stream(
