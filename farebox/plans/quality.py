@@ -48,8 +48,7 @@ def quality_counts(raw: DataFrame, lookup: DataFrame, year: int = 2023) -> DataF
     """Raw rows failing each check, per fleet, one row per fleet and check.
 
     All row checks come from one pass with conditional counts; the copy
-    count groups row fingerprints and compares full rows only for repeated
-    fingerprints (see :mod:`farebox.operators.dedup`).
+    count groups rows by all columns (see :mod:`farebox.operators.dedup`).
     """
     pickup, dropoff = parse_trip_time("raw_pickup"), parse_trip_time("raw_dropoff")
     flagged = _zone_flags(raw, lookup)
