@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from farebox.llm.batches import id_and_text, text_blocks, texts_of
 from farebox.llm.chunk_encoder import encoder_of, tokenizer_path
@@ -56,32 +57,31 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _ids_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """doc_id and ids of every document, and from each task one more row whose
+    only value is `counts`: how often the task used each id."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
+        total = np.zeros(max(len(encoder.starts), end_id + 1), np.int64)
         for block in text_blocks(batches):
             ids = [x.tobytes() + end for x in encoder.encode(texts_of(block))]
-            yield pa.record_batch([block["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return id_and_text(docs).mapInArrow(encode, f"doc_id {kind}, ids binary")
-
-
-def _count_ids(ids: DataFrame, dtype: np.dtype) -> DataFrame:
-    """How often each id occurs, counted in each task before the shuffle."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"].to_pylist():
-                own = np.bincount(np.frombuffer(ids, dtype), minlength=len(total))
-                own[: len(total)] += total
-                total = own
+            total += np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(total))
+            none = pa.nulls(len(ids), counts)
+            yield pa.record_batch([block["doc_id"], pa.array(ids, pa.binary()), none], ["doc_id", "ids", "counts"])
         seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        used = pa.StructArray.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        yield pa.record_batch(
+            [pa.nulls(1, id_type), pa.nulls(1, pa.binary()), pa.ListArray.from_arrays([0, len(seen)], used)],
+            ["doc_id", "ids", "counts"],
+        )
 
-    counted = ids.select("ids").mapInArrow(count, "id bigint, n bigint")
-    return counted.groupBy("id").agg(F.sum("n").alias("n"))
+    counts = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return id_and_text(docs).mapInArrow(
+        encode, f"doc_id {kind}, ids binary, counts array<struct<id: bigint, n: bigint>>"
+    )
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -95,10 +95,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     dtype = encoder_of(tokenizer).dtype
     own = work_dir(spark, "token-ids")
     _ids_table(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(own)
-    ids = spark.read.parquet(own)
+    written = spark.read.parquet(own)
+    ids = written.where("ids IS NOT NULL").select("doc_id", "ids")
+    counts = written.where("counts IS NOT NULL").selectExpr("inline(counts)").groupBy("id").agg(F.sum("n").alias("n"))
 
     # One row for each id of the vocabulary at most, whatever the corpus.
-    ranked = sorted(_count_ids(ids, dtype).collect(), key=lambda r: (-r.n, r.id))
+    ranked = sorted(counts.collect(), key=lambda r: (-r.n, r.id))
     spark.createDataFrame(
         [(k, r.id, r.n) for k, r in enumerate(ranked)], "rank bigint, id bigint, n bigint"
     ).coalesce(1).write.parquet(f"{path}/ranks")
