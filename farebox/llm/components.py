@@ -1,8 +1,8 @@
-"""Connected components of a large set of links."""
+"""Connected components of a large set of links, and large groups in blocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.sources.workspace import work_dir
@@ -47,3 +47,20 @@ def connected(links: DataFrame) -> DataFrame:
         links = _toward_smallest(links).checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def in_pairs_of_blocks(rows: DataFrame, blocks: Column, spread: Column) -> DataFrame:
+    """Deal the rows of each group to `blocks` blocks by a hash of `spread` and
+    send every block to its pairings with the others, so that any two rows of a
+    group meet and no task needs more than two blocks.
+
+    Adds `block`, and `low` and `high`, which name the pairing.  A group of one
+    block is sent once, as pairing (0, 0)."""
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64(spread), blocks).cast("int"))
+        .withColumn("_other", other)
+        .where((F.col("_other") != F.col("block")) | (blocks == 1))
+        .withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")})
+        .drop("_other")
+    )

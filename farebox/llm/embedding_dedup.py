@@ -6,7 +6,8 @@ signs agree in a band meet in a bucket.  There the codes give an unbiased
 estimate of each cosine and a bound on its error; only pairs that the bound
 cannot rule out are computed exactly, in double precision.
 
-Equal vectors are one class with a count.  Buckets return counts of links and
+Equal vectors are one class with a count.  Large buckets are compared in pairs
+of blocks.  Buckets return counts of links and
 enough links to hold their groups together, never all pairs.
 """
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.components import connected
+from farebox.llm.components import connected, in_pairs_of_blocks
 from farebox.sources.workspace import work_dir
 
 MIN_COSINE = 0.98
@@ -29,6 +30,8 @@ BANDS, BAND_BITS = 16, 16
 CONFIDENCE = 4.0
 SEED = 20
 ROWS_AT_ONCE = 512
+#: Vectors of a bucket that make a block; a task compares two blocks at a time.
+BLOCK_VECTORS = 8192
 
 
 def rotations(size: int) -> np.ndarray:
@@ -45,10 +48,11 @@ def band_keys(unit: np.ndarray) -> np.ndarray:
 
 
 def link_bucket(
-    vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, band: int
+    vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, band: int, elsewhere: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Linked copies of other vectors for each one (of pairs that meet in no
-    earlier band), and the place of the first vector of its group."""
+    earlier band), and the place of the first vector of its group.  Pairs with
+    the same number above 0 in `elsewhere` are not counted."""
     n, size = vectors.shape
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     turned = unit @ rotations(size)[:, :size]
@@ -67,6 +71,8 @@ def link_bucket(
             near = np.einsum("ij,ij->i", unit[a], unit[b]) >= MIN_COSINE
             a, b = a[near], b[near]
             earlier = (keys[a, :band] == keys[b, :band]).any(axis=1)
+            if elsewhere is not None:
+                earlier |= (elsewhere[a] > 0) & (elsewhere[a] == elsewhere[b])
             np.add.at(links, a[~earlier], copies[b[~earlier]])
             while len(a):  # groups take the lowest number of their members
                 low = np.minimum(group[a], group[b])
@@ -110,12 +116,16 @@ def _link_buckets(table: pa.Table) -> pa.Table:
     size, band = table["size"][0].as_py(), table["band"][0].as_py()
     vectors = np.frombuffer(b"".join(table["data"].to_pylist()), float).reshape(-1, size)
     keys = np.frombuffer(b"".join(table["codes"].to_pylist()), "<u2").reshape(-1, BANDS)
-    links, group = link_bucket(vectors, table["copies"].to_numpy(), keys, band)
+    # Two vectors of one block meet in all its pairings and count in the first.
+    block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
+    first = (low == 0) & ((block == high) | (high == 1))
+    elsewhere = np.where(first, 0, block + 1)
+    links, group = link_bucket(vectors, table["copies"].to_numpy(), keys, band, elsewhere)
     ids = table["first_id"].combine_chunks()
     return pa.table({"first_id": ids, "linked_id": ids.take(pa.array(group)), "links": pa.array(links)})
 
 
-def near_vectors(vectors: DataFrame) -> DataFrame:
+def near_vectors(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of `vectors`
     (vec_id, embedding, label).
 
@@ -141,10 +151,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         f"label {label}, size int, band int, key int, first_id {kind}, copies bigint, data binary, codes binary",
     )
     bucket = ["label", "size", "band", "key"]
-    shared = banded.groupBy(*bucket).count().where("count > 1").drop("count")
+    shared = banded.groupBy(*bucket).count().where("count > 1")
+    met = banded.join(shared.withColumn("blocks", F.ceil(F.col("count") / block_vectors).cast("int")), bucket)
     (
-        banded.join(shared, bucket)
-        .groupBy(*bucket)
+        in_pairs_of_blocks(met.drop("count"), F.col("blocks"), F.col("first_id"))
+        .groupBy(*bucket, "low", "high")
         .applyInArrow(_link_buckets, f"first_id {kind}, linked_id {kind}, links bigint")
         .write.parquet(own)
     )

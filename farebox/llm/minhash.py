@@ -10,7 +10,8 @@ Texts with equal words are one class from the start.  Classes that agree in a
 band of places are candidates.  Candidates that hang together are compared
 exactly: texts are linked if the Jaccard similarity of their shingle sets
 reaches the threshold, and a group grows from text to text, so that each text
-is only compared until it has joined.  No pairs are written out.
+is only compared until it has joined.  No pairs are written out.  A large group
+is compared in pairs of blocks, and the groups found there are joined.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import id_and_text, text_blocks
-from farebox.llm.components import connected
+from farebox.llm.components import connected, in_pairs_of_blocks
 from farebox.sources.workspace import work_dir
 
 SHINGLE_WORDS = 5
@@ -31,6 +32,9 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 6 places find a pair of similarity 0.8 with probability 0.998.
 BANDS, BAND_PLACES = 20, 6
 PLACES = BANDS * BAND_PLACES
+#: Shingles of a candidate group (8 bytes each) that make a block; a task
+#: compares two blocks at a time.
+BLOCK_SHINGLES = 4 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(b" \t\n\v\f\r")] = True
@@ -103,7 +107,8 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n:
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """doc_id, `words` (a 128-bit hash of the word sequence, null without
-    words) and `bands` (a hash for each band of the signature)."""
+    words), `size` (different shingles) and `bands` (a hash for each band of the
+    signature)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -127,13 +132,14 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 [
                     block["doc_id"],
                     pa.array(keys, pa.binary()),
+                    pa.array([len(c[0]) for c in counted], pa.int64()),
                     pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "words", "bands"],
+                ["doc_id", "words", "size", "bands"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return id_and_text(docs).mapInArrow(run, f"doc_id {kind}, words binary, bands array<bigint>")
+    return id_and_text(docs).mapInArrow(run, f"doc_id {kind}, words binary, size bigint, bands array<bigint>")
 
 
 def link_group(sets: list[np.ndarray], threshold: float = MIN_SIMILARITY) -> np.ndarray:
@@ -165,7 +171,7 @@ def link_group(sets: list[np.ndarray], threshold: float = MIN_SIMILARITY) -> np.
     return label
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """doc_id, class_id and kept for every row of `docs` (doc_id, text).
 
     class_id is the smallest doc_id among the near-duplicates that a document
@@ -181,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (
         sketches.where("words IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("words")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     )
     banded = texts.select("first_id", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.min("first_id").alias("least"), F.count("*").alias("n"))
@@ -191,6 +197,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("first_id", "least")
     )
     groups = connected(candidates)
+    blocks = (
+        groups.join(texts.select(F.col("first_id").alias("node"), "size"), "node")
+        .groupBy("component")
+        .agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
+    )
+    groups = groups.join(blocks, "component")
 
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -199,8 +211,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             hashes, at = word_hashes(block["text"].cast(pa.binary()).to_pylist())
             sets = [np.unique(shingles(hashes[a:b])).tobytes() for a, b in zip(at, at[1:])]
             yield pa.record_batch(
-                [block["doc_id"], block["component"], pa.array(sets, pa.binary())],
-                ["doc_id", "component", "shingles"],
+                [block["doc_id"], block["component"], block["blocks"], pa.array(sets, pa.binary())],
+                ["doc_id", "component", "blocks", "shingles"],
             )
 
     def link(table: pa.Table) -> pa.Table:
@@ -220,13 +232,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text")
         .where("text IS NOT NULL")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-        .mapInArrow(shingle_sets, f"doc_id {kind}, component {kind}, shingles binary")
+        .mapInArrow(shingle_sets, f"doc_id {kind}, component {kind}, blocks int, shingles binary")
     )
-    linked = members.groupBy("component").applyInArrow(link, f"first_id {kind}, linked_id {kind}")
+    paired = in_pairs_of_blocks(members, F.col("blocks"), F.col("doc_id"))
+    links = paired.groupBy("component", "low", "high").applyInArrow(link, f"first_id {kind}, linked_id {kind}")
+    linked = connected(links).toDF("first_id", "linked_id")
 
-    of_text = texts.select("words", "first_id").join(
-        linked.groupBy("first_id").agg(F.min("linked_id").alias("linked_id")), "first_id", "left"
-    )
+    of_text = texts.select("words", "first_id").join(linked, "first_id", "left")
     class_id = F.coalesce("linked_id", "first_id", "doc_id")
     return (
         sketches.select("doc_id", "words")
