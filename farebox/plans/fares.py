@@ -6,11 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import duration_minutes, fare_per_mile, touches_service_zone, year_month
+from farebox.functions import duration_minutes, fare_per_mile, parse_trip_time, touches_service_zone, year_month
+from farebox.operators.cleanse import normalize_fleet, union_fleets
+from farebox.operators.dedup import deduplicate_raw
 from farebox.operators.filters import filter_positive_distance
 from farebox.operators.metrics import percentage, share_of_group, solo_share
 from farebox.operators.quantiles import exact_quantiles
-from farebox.plans.common import clean_trips, enriched_trips
+from farebox.plans.common import clean_trips, enriched_trips, raw_fleets
+
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
 
 def month_keys() -> tuple:
     """Pickup year and month as grouping columns."""
@@ -177,3 +191,34 @@ def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total")
     )
     return share_of_group(agg, "trips", ["taxi_type", "year", "month"])
+
+
+def revenue_statement(raw: DataFrame) -> DataFrame:
+    """Charges of one fleet per month, refunds subtracting, over all different
+    raw records with a valid pickup time.
+
+    A null or NaN amount counts as 0, and so does a charge that the fleet does
+    not levy; that charge's column is null.  ``unbalanced`` counts records whose
+    total differs from the sum of their charges by half a cent or more."""
+    records = normalize_fleet(deduplicate_raw(raw)).withColumn("pickup_ts", parse_trip_time("raw_pickup"))
+    levied = [c for c in CHARGES if c in raw.columns]
+    amounts = {c: F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in (*levied, "total_amount")}
+    difference = F.abs(amounts["total_amount"] - sum((amounts[c] for c in levied), F.lit(0.0)))
+    sums = {c: F.round(F.sum(a), 2) for c, a in amounts.items()}
+    return (
+        records.filter(F.col("pickup_ts").isNotNull())
+        .groupBy("taxi_type", F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(amounts["total_amount"] < 0).alias("refunds"),
+            *[sums.get(c, F.lit(None).cast("double")).alias(c) for c in (*CHARGES, "total_amount")],
+            # Amounts are whole cents; rounding takes off what binary sums add.
+            F.count_if(F.round(difference, 6) >= 0.005).alias("unbalanced"),
+        )
+    )
+
+
+def monthly_revenue_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each fleet took per month, charge by charge with refunds netted,
+    and how many records do not add up to their total."""
+    return union_fleets(*[revenue_statement(r) for r in raw_fleets(spark, source_dir)])

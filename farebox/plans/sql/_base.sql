@@ -48,4 +48,15 @@ enriched_trips AS (
   FROM clean_trips t
   LEFT JOIN zones pz ON pz.location_id = t.pu_location_id
   LEFT JOIN zones dz ON dz.location_id = t.do_location_id
+),
+log_parsed AS (
+  SELECT *,
+    TRY_CAST(NULLIF(regexp_extract(pickup_datetime, '^\s*(\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)\s*$', 1), '') AS TIMESTAMP) AS pickup_ts,
+    TRY_CAST(NULLIF(regexp_extract(dropoff_datetime, '^\s*(\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)\s*$', 1), '') AS TIMESTAMP) AS dropoff_ts
+  FROM (SELECT DISTINCT * FROM vehicle_trips)
+),
+log_trips AS (
+  SELECT *, row_number() OVER () AS trip FROM log_parsed
+  WHERE dropoff_ts > pickup_ts AND trip_distance >= 0 AND NOT isnan(trip_distance)
+    AND fare_amount >= 0 AND NOT isnan(fare_amount)
 )

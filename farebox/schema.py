@@ -65,6 +65,13 @@ GREEN_RAW_SCHEMA = _fields(
 
 RAW_SCHEMAS = {YELLOW: YELLOW_RAW_SCHEMA, GREEN: GREEN_RAW_SCHEMA}
 
+# The trip log of single vehicles, columns in file order.
+VEHICLE_LOG_SCHEMA = _fields(
+    "vehicle_id bigint, driver_id bigint, taxi_type string, pickup_datetime string,"
+    " dropoff_datetime string, PULocationID bigint, DOLocationID bigint,"
+    " trip_distance double, payment_type bigint, fare_amount double, tip_amount double"
+)
+
 # The zone lookup as published.
 ZONE_RAW_SCHEMA = _fields(
     "LocationID bigint, Borough string, Zone string, service_zone string"

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farebox.schema import RAW_SCHEMAS, ZONE_RAW_SCHEMA
+from farebox.schema import RAW_SCHEMAS, VEHICLE_LOG_SCHEMA, ZONE_RAW_SCHEMA
 
-TABLE_NAMES = {"yellow_taxi": "yellow_trips", "green_taxi": "green_trips", "zones": "taxi_zones"}
+TABLE_NAMES = {"yellow_taxi": "yellow_trips", "green_taxi": "green_trips", "zones": "taxi_zones", "vehicles": "vehicle_trips"}
+
+
+# Quotes inside a quoted text are doubled.  Only a field without quotes is null:
+# with the default null text, an empty one, quoted empty texts would be null too.
+CSV_TEXT = {"header": True, "escape": '"', "nullValue": "\0"}
 
 
 def trip_table_path(source_dir: str, fleet: str) -> str:
@@ -36,7 +41,7 @@ def scan_trips_csv(spark: SparkSession, uri: str, schema: StructType | None = No
     of silently mixing columns.  Without one, every column is read as text and
     the cleansing casts take over.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_TEXT).option("mode", "PERMISSIVE")
     if schema is None:
         return reader.option("inferSchema", False).csv(uri)
     return reader.option("enforceSchema", False).schema(schema).csv(uri)
@@ -50,3 +55,8 @@ def read_raw_trips(spark: SparkSession, source_dir: str, fleet: str) -> DataFram
 def read_raw_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw zone lookup from a folder of Parquet tables."""
     return spark.read.schema(ZONE_RAW_SCHEMA).parquet(trip_table_path(source_dir, "zones"))
+
+
+def read_vehicle_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw trip log of single vehicles from a folder of Parquet tables."""
+    return spark.read.schema(VEHICLE_LOG_SCHEMA).parquet(trip_table_path(source_dir, "vehicles"))

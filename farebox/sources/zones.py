@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schema import ZONE_RAW_SCHEMA
+from farebox.sources.raw import CSV_TEXT
 
 
 def scan_zone_lookup(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw zone lookup (``LocationID, Borough, Zone, service_zone``)
-    with a declared schema, from Parquet or from a CSV file with a header."""
+    with a declared schema, from Parquet or from a CSV file with a header.  Quoted
+    texts of a CSV may hold commas, doubled quotes and line breaks."""
     reader = spark.read.schema(ZONE_RAW_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
+        reader = reader.options(**CSV_TEXT, enforceSchema=False, multiLine=True)
     return reader.format(fmt).load(uri)
 
 

@@ -54,7 +54,7 @@ def duck_over(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("yellow_trips", "green_trips", "taxi_zones"):
+    for name in ("yellow_trips", "green_trips", "taxi_zones", "vehicle_trips"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
