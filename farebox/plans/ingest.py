@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from farebox.operators.cleanse import cleanse_trips, quarantine_trips
 from farebox.operators.dedup import deduplicate_raw
+from farebox.operators.enrich import enrich_trips
+from farebox.operators.filters import filter_year
 from farebox.operators.monthly_load import load_month
 from farebox.plans.common import clean_trips, enriched_trips, raw_fleets, zones
 from farebox.schema import CLEAN_COLUMNS
+from farebox.sources import zones as zone_source
+from farebox.sources.cleanup import remove_own_table
+from farebox.sources.raw import scan_trips_csv
 from farebox.sources.workspace import work_dir
 
 
@@ -80,6 +88,17 @@ def enrich_trips_with_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return enriched_trips(spark, source_dir)
 
 
+def load_csv_archive(spark: SparkSession, fleet_folders: list[str], zones_path: str) -> DataFrame:
+    """Enriched clean trips of an archive that arrives as CSV with header rows:
+    one folder of files for each fleet, and the zone lookup as a file.
+
+    Columns are read as text and converted by the cleansing checks, so an
+    amount that is no number rejects its row and does not end the job."""
+    fleets = [scan_trips_csv(spark, folder) for folder in fleet_folders]
+    lookup = zone_source.load_zone_lookup(zone_source.scan_zone_lookup(spark, zones_path, "csv"))
+    return enrich_trips(cleanse_trips(*fleets), lookup)
+
+
 def deduplicate_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean trips with repeated deliveries of one raw record kept once,
     written as a table."""
@@ -92,11 +111,16 @@ def deduplicate_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def reload_month_idempotent(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Load each month of ``year`` into a month-partitioned table, then load all
     twelve again; each load replaces its month, so nothing doubles."""
-    path = work_dir(spark, "monthly_trips")
-    trips = clean_trips(spark, source_dir)
+    path, staged = work_dir(spark, "monthly_trips"), work_dir(spark, "staged_months")
+    # The raw tables are read once; each month is then loaded from its own folder.
+    trips = filter_year(clean_trips(spark, source_dir, pickup_dates=(date(year, 1, 1), date(year + 1, 1, 1))), year)
+    write_table(trips.withColumn("staged_month", F.month("pickup_ts")), staged, ("staged_month",))
+    stored = spark.read.schema(StructType([*trips.schema, StructField("staged_month", IntegerType())])).parquet(staged)
     for _ in range(2):
         for month in range(1, 13):
-            load_month(trips, path, year, month)
+            one = stored.filter(F.col("staged_month") == month).drop("staged_month")
+            load_month(one, path, year, month)
+    remove_own_table(spark, staged)
     return (
         spark.read.parquet(path)
         .filter(F.col("pickup_year") == F.lit(year))

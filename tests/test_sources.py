@@ -78,3 +78,20 @@ def test_path_exists_sees_files_and_empty_folders(spark):
     assert not path_exists(spark, missing)
     spark.createDataFrame([(1,)], "a int").write.parquet(missing)
     assert path_exists(spark, missing)
+
+
+def test_csv_archive(spark, tmp_path):
+    """Made-up files: two for one fleet, with text amounts and a quoted lookup."""
+    from farebox.plans.ingest import load_csv_archive
+
+    (tmp_path / "cabs").mkdir()
+    head = "taxi_type,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,PULocationID,DOLocationID,fare_amount\n"
+    times = "2023-01-05 10:00:00,2023-01-05 10:20:00"
+    (tmp_path / "cabs" / "a.csv").write_text(head + f"yellow_taxi,{times},1.0,2.123456789012345,1,2,9.5\n")
+    (tmp_path / "cabs" / "b.csv").write_text(head + f"yellow_taxi,{times},,far,1,2,9.5\nyellow_taxi,{times},,3,2,9,0\n")
+    zones = 'LocationID,Borough,Zone,service_zone\n1,North," A ""B"", C\nD ",\n2,South,"",N/A\n'
+    (tmp_path / "lookup.csv").write_text(zones)
+    got = load_csv_archive(spark, [str(tmp_path / "cabs")], str(tmp_path / "lookup.csv")).orderBy("trip_distance").collect()
+    assert [(r.passenger_count, r.trip_distance) for r in got] == [(1, 2.123456789012345), (None, 3.0)]
+    assert got[0].pickup_zone == ' A "B", C\nD ' and got[0].pickup_service_zone is None
+    assert got[0].dropoff_zone == "" and got[1].dropoff_zone is None
