@@ -77,7 +77,8 @@ def pagerank(
     such repeated subplans once, but the plan tree doubles per step, so each
     round ends with a checkpoint.  Iteration stops when the L1 change of a
     round's last step falls below ``tol`` (the remaining error is then at most
-    ``tol * d / (1 - d)``) or after ``max_iter`` steps.  Each step shrinks
+    ``tol * d / (1 - d)``); ranks that do not settle within ``max_iter`` steps
+    are an error.  Each step shrinks
     the L1 change by at least the factor ``d``, so ``tol = 1e-12`` is reached
     within about 175 steps; ``max_iter`` only guards against rounding noise.
     """
@@ -110,8 +111,8 @@ def pagerank(
         state = state.checkpoint(eager=True)
         delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
         if delta is not None and delta < tol:
-            break
-    return state.select("id", "rank")
+            return state.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {done} steps; raise tol or max_iter")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import duration_minutes, fare_per_mile
+from farebox.operators.cleanse import cleanse_trips
 from farebox.operators.filters import filter_positive_distance
-from farebox.plans.common import clean_trips
+from farebox.plans.common import clean_trips, raw_fleets
 from farebox.plans.routes import route_counts
 from farebox.schema import YELLOW
 
@@ -79,8 +80,9 @@ def sampled_fare_per_mile_mean(
     """Estimate each month's mean fare per mile from a Bernoulli sample of
     ``fraction`` of the trips with positive distance, with the standard error
     and a 95% normal confidence interval of the estimate."""
-    trips = filter_positive_distance(clean_trips(spark, source_dir, fleets=(fleet,)))
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Drawn from the raw rows: only sampled trips are parsed and checked.
+    raw = [r.sample(withReplacement=False, fraction=fraction, seed=seed) for r in raw_fleets(spark, source_dir, (fleet,))]
+    sample = filter_positive_distance(cleanse_trips(*raw))
     est = sample.groupBy("taxi_type", F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("sample_trips"),
         F.avg(fare_per_mile()).alias("est_avg_fare_per_mile"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import duration_minutes
-from farebox.operators.enrich import join_pickup_zone
+from farebox.operators.enrich import join_on_keys, join_pickup_zone
 from farebox.operators.filters import filter_year
 from farebox.operators.metrics import daily_counts
 from farebox.operators.regression import large_residuals, linear_fit
@@ -98,45 +98,114 @@ def _auc(scored: DataFrame, by: str, bins: int = 1000) -> DataFrame:
     return area.select(by, F.try_divide(F.col("a"), F.col("P") * F.col("N")).alias("auc"))
 
 
-def tip_classifier(spark: SparkSession, source_dir: str, test_share: float = 0.2) -> DataFrame:
-    """Predict whether a card-paid trip is tipped from its distance, duration,
-    hour and pickup borough.
+def predict_tips(card: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Every held-out card-paid trip with its label (1: tipped), the predicted
+    probability of a tip and the prediction.
 
-    A logistic regression (Spark ML, distributed training) learns from a
-    reproducible 80% of card trips; the result reports, per fleet, held-out
-    rows, the tipped share, accuracy, AUC and the accuracy of always guessing
-    the majority class, so the model's lift is visible.
+    ``card`` needs the clean trip columns, ``pickup_borough`` and
+    ``tip_amount``.  A logistic regression (Spark ML, distributed training)
+    learns from the other trips, a reproducible share of 1 - ``test_share``.
+    Without both tipped and untipped trips to learn from there are no rows.
     """
-    trips = clean_trips(spark, source_dir, extra=("payment_type", "tip_amount"))
-    card = join_pickup_zone(trips.filter(F.col("payment_type") == F.lit(1)), zones(spark, source_dir))
     rows = card.select(
         "taxi_type",
+        "pickup_ts",
+        "pu_location_id",
+        "do_location_id",
+        "trip_distance",
         F.coalesce("pickup_borough", F.lit("(none)")).alias("borough"),
-        F.col("trip_distance").alias("distance"),
         duration_minutes().alias("duration"),
         F.hour("pickup_ts").cast("double").alias("hour"),
         F.when(F.col("tip_amount") > 0, 1).otherwise(0).alias("label"),
     )
     train, test = _split(rows, test_share)
+    shown = ["taxi_type", "pickup_ts", "pu_location_id", "do_location_id", "trip_distance", "duration", "label"]
+    if train.select("label").distinct().count() < 2:
+        return test.select(*shown, F.lit(None).cast("double").alias("tip_probability"), F.lit(None).cast("int").alias("predicted")).limit(0)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["borough", "taxi_type"], outputCols=["b_i", "t_i"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["b_i", "t_i", "hour"], outputCols=["b_v", "t_v", "h_v"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["distance", "duration", "b_v", "t_v", "h_v"], outputCol="features"),
+            VectorAssembler(inputCols=["trip_distance", "duration", "b_v", "t_v", "h_v"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test).select(
-        "taxi_type", "label", "prediction", vector_to_array("probability")[1].alias("p")
+    scored = pipeline.fit(train).transform(test)
+    return scored.select(
+        *shown, vector_to_array("probability")[1].alias("tip_probability"), F.col("prediction").cast("int").alias("predicted")
     )
-    summary = scored.groupBy("taxi_type").agg(
+
+
+def tip_scores(predictions: DataFrame) -> DataFrame:
+    """Per fleet: held-out rows, the tipped share, accuracy, the accuracy of
+    always guessing the more frequent class, and AUC."""
+    summary = predictions.groupBy("taxi_type").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg("label").alias("tipped_share"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
     )
     summary = summary.withColumn("majority_accuracy", F.greatest("tipped_share", F.lit(1.0) - F.col("tipped_share")))
-    return summary.join(_auc(scored, "taxi_type"), "taxi_type", "left")
+    scores = predictions.select("taxi_type", "label", F.col("tip_probability").alias("p"))
+    return summary.join(_auc(scores, "taxi_type"), "taxi_type", "left")
+
+
+def tip_classifier(spark: SparkSession, source_dir: str, test_share: float = 0.2) -> DataFrame:
+    """Predict whether a card-paid trip is tipped from its distance, duration,
+    hour and pickup borough: one row per held-out trip."""
+    trips = clean_trips(spark, source_dir, extra=("payment_type", "tip_amount"))
+    card = join_pickup_zone(trips.filter(F.col("payment_type") == F.lit(1)), zones(spark, source_dir))
+    return predict_tips(card, test_share)
+
+
+# ---------------------------------------------------------------- trip durations
+
+
+def estimate_durations(past: DataFrame, coming: DataFrame, min_trips: int = 20) -> DataFrame:
+    """``coming`` with ``estimated_minutes``, learnt from the trips of ``past``
+    (with ``minutes``): the median duration of trips about as long.
+
+    Distances are grouped in steps of an eighth on a logarithmic scale.  The
+    median is that of the fleet's trips of such a length at that hour, if there
+    are ``min_trips`` of them, else at any hour, else of the fleet, else of all.
+    The medians fill a small table (hours times steps), whatever the input.
+    """
+
+    def keyed(trips: DataFrame) -> DataFrame:
+        step = F.floor(F.log("trip_distance") * 8).cast("int")
+        return trips.withColumns({"_step": F.greatest(step, F.lit(-24)), "_hour": F.hour("pickup_ts")})
+
+    keys = ["taxi_type", "_step", "_hour"]
+    seen = keyed(past).select(*keys, "minutes")
+    estimated = keyed(coming)
+    medians = []
+    for level in range(len(keys), -1, -1):
+        name = f"_median{level}"
+        enough = F.count(F.lit(1)) >= (min_trips if level > 1 else 1)
+        median = F.when(enough, F.percentile_approx("minutes", 0.5, 1000)).alias(name)
+        table = seen.groupBy(*keys[:level]).agg(median)
+        if level:
+            estimated = join_on_keys(estimated, F.broadcast(table), keys[:level], "left")
+        else:
+            estimated = estimated.crossJoin(F.broadcast(table))  # a single row
+        medians.append(name)
+    estimate = F.coalesce(*medians)
+    return estimated.withColumn("estimated_minutes", estimate).filter(estimate.isNotNull()).drop(*medians, "_step", "_hour")
+
+
+def trip_duration_estimates(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Estimate how long each December trip takes from what is known at its
+    start, having learnt from the trips of January to November."""
+    trips = clean_trips(spark, source_dir, pickup_dates=(date(year, 1, 1), date(year + 1, 1, 1)))
+    usual = (
+        filter_year(trips, year)
+        .withColumn("minutes", duration_minutes())
+        .filter((F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
+        .filter((F.col("minutes") > 0) & (F.col("minutes") <= 180))
+    )
+    december = F.month("pickup_ts") == 12
+    return estimate_durations(usual.filter(~december), usual.filter(december)).select(
+        "taxi_type", "pickup_ts", "pu_location_id", "do_location_id", "trip_distance", "minutes", "estimated_minutes"
+    )
 
 
 # ---------------------------------------------------------------- zone clusters

@@ -70,13 +70,45 @@ def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, sf0001):
         assert math.isclose(g.backtest_mape.iloc[0], sum(errors) / len(errors))
 
 
-def test_tip_classifier_reports_held_out_metrics(spark, sf0001):
-    rows = models.tip_classifier(spark, sf0001).collect()
-    assert {r.taxi_type for r in rows} <= {"yellow_taxi", "green_taxi"}
-    for r in rows:
-        assert r.test_rows > 0
-        assert 0.0 <= r.accuracy <= 1.0
-        assert r.auc is None or 0.0 <= r.auc <= 1.0
+def test_tips_are_predicted_for_each_held_out_trip(spark):
+    """Made-up trips where a long ride is tipped and a short one is not."""
+    rows = spark.range(2000).selectExpr(
+        "'yellow_taxi' AS taxi_type",
+        "timestamp_ntz'2023-05-01 00:00:00' + make_interval(0, 0, 0, 0, int(id % 24), 0, 0) AS pickup_ts",
+        "timestamp_ntz'2023-05-02 00:00:00' AS dropoff_ts",
+        "id AS pu_location_id",
+        "id % 7 AS do_location_id",
+        "double(id % 20) AS trip_distance",
+        "IF(id % 2 = 0, 'North', null) AS pickup_borough",
+        "IF(id % 20 >= 10, 2.5, 0.0) AS tip_amount",
+    )
+    got = models.predict_tips(rows)
+    trips = got.collect()
+    assert 200 < len(trips) < 600
+    assert all(r.label == int(r.trip_distance >= 10) for r in trips)
+    assert sum(r.label == r.predicted for r in trips) >= 0.95 * len(trips)
+    scores = models.tip_scores(got).first()
+    assert scores.test_rows == len(trips) and scores.accuracy >= 0.95 and scores.auc > 0.98
+    assert models.predict_tips(rows.filter("tip_amount > 0")).collect() == []
+
+
+def test_duration_estimates_beat_the_fleet_median(spark, sf001):
+    got = models.trip_duration_estimates(spark, sf001).toPandas()
+    past = clean_trips(spark, sf001).filter(
+        "year(pickup_ts) = 2023 AND month(pickup_ts) < 12 AND trip_distance > 0 AND trip_distance <= 100"
+    ).selectExpr("taxi_type", "timestampdiff(SECOND, pickup_ts, dropoff_ts) / 60.0D AS minutes")
+    past = past.filter("minutes > 0 AND minutes <= 180").toPandas()
+    median = got.taxi_type.map(past.groupby("taxi_type").minutes.median())
+    assert len(got) and (got.estimated_minutes > 0).all()
+    error = (got.estimated_minutes - got.minutes).abs().mean()
+    assert error <= 0.8 * (median - got.minutes).abs().mean()
+
+
+def test_durations_without_past_trips(spark, sf0001):
+    trips = clean_trips(spark, sf0001).filter("trip_distance > 0").selectExpr("*", "1.0D AS minutes")
+    assert models.estimate_durations(trips.limit(0), trips).count() == 0
+    unseen = trips.withColumn("taxi_type", F.lit("blue_taxi"))
+    assert models.estimate_durations(trips, unseen).count() == trips.count()
 
 
 def test_zone_clusters_cover_every_pickup_zone_once(spark, sf0001):
@@ -147,10 +179,17 @@ def test_heavy_routes_bounds(spark, sf0001):
             assert key not in got
 
 
-def test_sampled_mean_interval_is_sane(spark, sf001):
+def test_sampled_mean_is_near_the_true_one(spark, sf001):
     rows = approx.sampled_fare_per_mile_mean(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        assert r.sample_trips > 0
-        if r.std_error is not None:
-            assert r.ci_low <= r.est_avg_fare_per_mile <= r.ci_high
+    trips = clean_trips(spark, sf001, fleets=("yellow_taxi",)).filter("trip_distance > 0")
+    truth = trips.groupBy(F.year("pickup_ts").alias("y"), F.month("pickup_ts").alias("m")).agg(
+        F.avg(F.col("fare_amount") / F.col("trip_distance")).alias("mean"), F.count("*").alias("n")
+    )
+    truth = {(r.y, r.m): r for r in truth.collect()}
+    large = [r for r in rows if truth[r.year, r.month].n > 1000]
+    assert len(large) >= 10
+    assert all(0.05 < r.sample_trips / truth[r.year, r.month].n < 0.15 for r in large)
+    # An estimate of a tenth of the trips misses by few of its standard errors;
+    # rare tiny distances make the mean's tail heavy, so one month may miss more.
+    missed = [r for r in large if abs(r.est_avg_fare_per_mile - truth[r.year, r.month].mean) > 4 * r.std_error]
+    assert len(missed) <= len(large) // 3
