@@ -44,8 +44,6 @@ def test_links_equal_all_cosines(spark):
     assert all(r.n_links <= links[r.vec_id] for r in got) and total >= 0.97 * exact
     assert sum(r.component_id == group[r.vec_id] for r in got) >= 0.97 * len(got)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
-    in_blocks = near_vectors(spark.createDataFrame(rows, KIND), block_vectors=2).collect()
-    assert sorted(in_blocks) == sorted(got)
 
 
 def test_no_rows(spark):

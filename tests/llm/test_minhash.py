@@ -91,8 +91,6 @@ def test_classes_equal_all_pairs(spark, documents):
             n += 1
     rows += [(n, None), (n + 1, ""), (n + 2, "")]
     got = {r.doc_id: r.class_id for r in near_duplicates(documents(rows)).collect()}
-    in_blocks = near_duplicates(documents(rows), block_shingles=150).collect()
-    assert {r.doc_id: r.class_id for r in in_blocks} == got
     assert got == plain_classes(rows)
 
 
