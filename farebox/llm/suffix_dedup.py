@@ -11,13 +11,15 @@ corpus (smaller doc_id, or the same document further up).
 3. The texts around those are dealt to shards by anchor.  Each shard sorts its
    suffixes (Larsson-Sadakane refinement) and takes the common prefixes of
    neighbours (Kasai); prefixes of 100 bytes or more give the first occurrence
-   of every window.  An anchor too frequent for one shard fills several, and a
-   later shard looks its windows up in the earlier ones by binary search.
+   of every window.
+4. An anchor whose surroundings are too many for one shard is not searched so:
+   each of its windows is dealt out by its own hash, and the first one stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -131,12 +133,9 @@ def common_prefixes(
     return shared
 
 
-def repeated_windows(
-    texts: list[bytes], counts: np.ndarray, known: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(texts: list[bytes], counts: np.ndarray) -> np.ndarray:
     """Flags for the windows of all texts, in order (counts[i] of text i): does
-    an earlier one, or one in the sorted hashes `known`, hold the same bytes?
-    Also the sorted hashes of all windows seen so far (only with `known`)."""
+    an earlier one hold the same bytes?"""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes) - sizes
@@ -149,14 +148,7 @@ def repeated_windows(
     _, first = np.unique(alike[windows], return_index=True)
     again = np.ones(len(windows), bool)
     again[first] = False
-    if known is None:
-        return again, np.zeros(0, np.uint64)
-    sums, inverse = _running_hash(data)
-    hashes = mix((sums[windows + WINDOW] - sums[windows]) * inverse[windows])
-    if len(known):
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        again |= known[at] == hashes
-    return again, np.union1d(known, hashes)
+    return again
 
 
 def _by_document(found: np.ndarray, columns: list[str]) -> Iterator[tuple[int, int, bytes]]:
@@ -173,9 +165,19 @@ def _by_document(found: np.ndarray, columns: list[str]) -> Iterator[tuple[int, i
             yield int(found["doc"][a]), int(found["row"][a]), data[a * size : b * size]
 
 
+#: Anchor 0 stands for all anchors that are too frequent for a shard.
 _OPEN = np.dtype([("at", "<u4"), ("n", "<u4"), ("anchor", "<u4")])
 
 
+def _dealt(found: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    """The stretches of each bucket, by anchor."""
+    bucket = found["anchor"] % buckets
+    found = found[np.argsort(bucket, kind="stable")]
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
+    data, size = found.tobytes(), _STRETCH.itemsize
+    return [(k, data[a * size : b * size]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+
+
 def _stretch_table(keyed: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -188,12 +190,7 @@ def _stretch_table(keyed: DataFrame, buckets: int) -> DataFrame:
                 own["doc"], own["row"], own["at"], own["n"] = doc, row, first, n
                 own["anchor"], own["content"] = anchor & np.uint64(0xFFFFFFFF), content
                 parts.append(own)
-            found = np.concatenate(parts)
-            bucket = found["anchor"] % buckets
-            found = found[np.argsort(bucket, kind="stable")]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
-            data, size = found.tobytes(), _STRETCH.itemsize
-            rows_out = [(k, data[a * size : b * size]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+            rows_out = _dealt(np.concatenate(parts), buckets)
             if rows_out:
                 k, v = zip(*rows_out)
                 yield pa.record_batch([pa.array(k, pa.int32()), pa.array(v, pa.binary())], ["bucket", "stretches"])
@@ -201,8 +198,9 @@ def _stretch_table(keyed: DataFrame, buckets: int) -> DataFrame:
     return keyed.mapInArrow(run, "bucket int, stretches binary")
 
 
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches (`spans`), and stretches to be looked into (`open`)."""
+def _settle(batches: Iterable[pa.RecordBatch], anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches (`spans`), and stretches to be looked into (`open`),
+    without their anchor where those of one anchor take over `anchor_bytes`."""
     data = b"".join(x for batch in batches for x in batch["stretches"].to_pylist())
     found = np.frombuffer(data, _STRETCH)
     if not len(found):
@@ -218,9 +216,14 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     firsts = found[~again]
     alike = np.diff(firsts["anchor"]) == 0
     various = np.append(alike, False) | np.insert(alike, 0, False) if len(firsts) else np.zeros(0, bool)
+    opened = firsts[various[: len(firsts)]]
+    if len(opened):
+        start = np.flatnonzero(np.insert(np.diff(opened["anchor"]) != 0, 0, True))
+        taken = np.add.reduceat(opened["n"].astype(np.int64) + WINDOW - 1, start)
+        opened["anchor"][np.repeat(taken > anchor_bytes, np.diff(start, append=len(opened)))] = 0
     for kind, own, columns in (
         ("spans", found[again], ["at", "n"]),
-        ("open", firsts[various[: len(firsts)]], ["at", "n", "anchor"]),
+        ("open", opened, ["at", "n", "anchor"]),
     ):
         rows = list(_by_document(own, columns)) if len(own) else []
         for k in range(0, len(rows), 20_000):
@@ -231,44 +234,82 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(doc: int, row: int, text: bytes, spans: np.ndarray) -> np.ndarray:
+    """Each window of the spans as a stretch of its own, with itself as anchor."""
+    n = spans["n"].astype(np.int64)
+    at = np.repeat(spans["at"] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    sums, inverse = _running_hash(np.frombuffer(text, np.uint8))
+    own = np.empty(len(at), _STRETCH)
+    own["doc"], own["row"], own["at"], own["n"] = doc, row, at, 1
+    own["content"] = mix((sums[at + WINDOW] - sums[at]) * inverse[at])
+    own["anchor"] = own["content"] & np.uint64(0xFFFFFFFF)
+    return own
+
+
+def _surroundings(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The texts around anchors.  For frequent anchors, packed windows instead,
+    with the numbers of their buckets below 0 in place of an anchor."""
     for block in text_blocks(batches, 1 << 20):
         out: list[list] = [[] for _ in range(6)]
+        frequent = []
         texts = block["text"].cast(pa.binary()).to_pylist()
         for doc, row, text, parts in zip(block["doc"].to_pylist(), block["row"].to_pylist(), texts, block["records"].to_pylist()):
-            for at, n, anchor in np.frombuffer(b"".join(parts), _OPEN).tolist():
+            found = np.frombuffer(b"".join(parts), _OPEN)
+            rare = found["anchor"] > 0
+            for at, n, anchor in found[rare].tolist():
                 for column, value in zip(out, (anchor, doc, row, at, n, text[at : at + n + WINDOW - 1])):
                     column.append(value)
+            if not rare.all():
+                frequent.append(_windows(doc, row, text, found[~rare]))
+        for bucket, data in _dealt(np.concatenate(frequent), buckets) if frequent else []:
+            for column, value in zip(out, (-1 - bucket, 0, 0, 0, 0, data)):
+                column.append(value)
         kinds = [pa.int64()] * 5 + [pa.binary()]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds)], ["anchor", "doc", "row", "at", "n", "bytes"])
 
 
+def shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[tuple]]:
+    """Rows come by anchor.  A shard takes whole anchors, up to `limit` bytes."""
+    rows: list[tuple] = []
+    own: list[tuple] = []  # of the last anchor
+    size = own_size = 0
+    for batch in batches:
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "row", "at", "n", "bytes"))):
+            if own and row[0] != own[0][0]:
+                rows += own
+                size += own_size
+                own, own_size = [], 0
+            own.append(row)
+            own_size += len(row[5])
+            if rows and size + own_size > limit:
+                yield rows
+                rows, size = [], 0
+    if own:
+        yield rows + own
+
+
 def _search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by anchor, then in corpus order.  A shard ends where an anchor
-    ends, unless the anchor alone is too large."""
-    def shards() -> Iterator[tuple[list, bool, bool]]:
-        rows: list = []
-        size, begun = 0, False
+    """Repeated windows: the packed ones, which come first, by their hashes, and
+    those in the texts around anchors by suffix arrays."""
+    import pyarrow.compute as pc
+
+    batches, rest = iter(batches), []
+
+    def packed() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "row", "at", "n", "bytes"))):
-                if size >= SHARD_BYTES and (row[0] != rows[-1][0] or rows[0][0] == row[0]):
-                    more = row[0] == rows[-1][0]
-                    yield rows, begun, more
-                    rows, size, begun = [], 0, more
-                elif begun and rows and row[0] != rows[-1][0]:
-                    yield rows, True, False
-                    rows, size, begun = [], 0, False
-                rows.append(row)
-                size += len(row[5])
-        if rows:
-            yield rows, begun, False
-
-    known = np.zeros(0, np.uint64)
-    for rows, continued, continues in shards():
+            frequent = pc.less(batch["anchor"], 0)
+            yield pa.record_batch([batch.filter(frequent)["bytes"]], ["stretches"])
+            if not pc.all(frequent).as_py():
+                rest.append(batch.filter(pc.invert(frequent)))
+                return
+
+    for settled in _settle(packed(), SHARD_BYTES):
+        # Windows are open only if the short hashes of different ones are equal.
+        yield settled.filter(pc.equal(settled["kind"], "spans")).select(["doc", "row", "records"])
+    for rows in shards(chain(rest, batches), SHARD_BYTES):
         rows.sort(key=lambda r: r[1:4])
         counts = np.array([r[4] for r in rows])
-        again, seen = repeated_windows([r[5] for r in rows], counts, known if continued or continues else None)
-        known = seen if continues else np.zeros(0, np.uint64)
+        again = repeated_windows([r[5] for r in rows], counts)
         found = np.zeros(len(again), _STRETCH)
         for column, i in (("doc", 1), ("row", 2), ("at", 3)):
             found[column] = np.repeat([r[i] for r in rows], counts)
@@ -309,9 +350,10 @@ def _key(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, anchor_bytes: int = SHARD_BYTES) -> DataFrame:
     """(_doc, _row, parts): the spans of windows in each document that occur
-    earlier in `docs`, as a list of packed records."""
+    earlier in `docs`, as a list of packed records.  Anchors with more than
+    `anchor_bytes` of different surroundings are searched window by window."""
     spark = docs.sparkSession
     keyed = _key(docs.where("text IS NOT NULL")).selectExpr("_doc AS doc", "_row AS row", "text")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -319,7 +361,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     (
         _stretch_table(keyed, 4 * tasks)
         .repartition(tasks, "bucket")
-        .mapInArrow(_settle, "doc bigint, row bigint, kind string, records binary")
+        .mapInArrow(lambda batches: _settle(batches, anchor_bytes), "doc bigint, row bigint, kind string, records binary")
         .write.partitionBy("kind")
         .parquet(own)
     )
@@ -332,7 +374,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     searched = (
         keyed.dropDuplicates(["doc", "row"])
         .join(opened, ["doc", "row"])
-        .mapInArrow(_surroundings, "anchor bigint, doc bigint, row bigint, at bigint, n bigint, bytes binary")
+        .mapInArrow(
+            lambda batches: _surroundings(batches, 4 * tasks),
+            "anchor bigint, doc bigint, row bigint, at bigint, n bigint, bytes binary",
+        )
         .repartition(tasks, "anchor")
         .sortWithinPartitions("anchor", "doc", "row", "at")
         .mapInArrow(_search_shards, "doc bigint, row bigint, records binary")
@@ -343,14 +388,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, anchor_bytes: int = SHARD_BYTES) -> DataFrame:
     """`docs` with the columns kept_bytes, n_bytes, n_removed and n_spans.
 
     A null text is an empty one.  Rows with the same doc_id and text are one
     document and get the same result; other rows that share a doc_id are
     documents of their own, in the order of a hash.  Null ids come first.
     """
-    both = _key(docs).join(repeated_spans(docs), ["_doc", "_row"], "left")
+    both = _key(docs).join(repeated_spans(docs, anchor_bytes), ["_doc", "_row"], "left")
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

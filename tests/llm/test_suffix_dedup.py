@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,33 @@ def test_removed_bytes(monkeypatch, documents, shard):
     assert got == expected
 
 
+def test_frequent_anchors_are_searched_by_window(documents):
+    rows = corpus(4)
+    got = sd.remove_repeats(documents(rows), anchor_bytes=600).collect()
+    assert {r.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in got} == plain_removal([(i, t.encode()) for i, t in rows])
+
+
+def test_shards_are_bounded():
+    """A large anchor behind small ones gets a shard of its own."""
+    sizes = [(1, 100), (2, 100), *[(3, 150)] * 6, (4, 100), (5, 900), (6, 50)]
+    columns = {c: [a for a, _ in sizes] for c in ("anchor", "doc", "row", "at", "n")}
+    batch = pa.RecordBatch.from_pydict(columns | {"bytes": [b"x" * n for _, n in sizes]})
+    got = list(sd.shards([batch.slice(0, 5), batch.slice(5)], 1000))
+    assert [r[0] for rows in got for r in rows] == [a for a, _ in sizes]
+    assert all(sum(len(r[5]) for r in rows) <= 1000 for rows in got)
+    assert len({(r[0], k) for k, rows in enumerate(got) for r in rows}) == 6
+
+
+def test_large_anchors_are_told_apart():
+    """Only the anchor with too many surroundings loses its number."""
+    found = np.zeros(12, sd._STRETCH)
+    found["doc"], found["n"], found["content"] = np.arange(12), 1, np.arange(12)
+    found["anchor"] = [7] * 2 + [9] * 10
+    batch = pa.RecordBatch.from_pydict({"stretches": [found.tobytes()]})
+    records = b"".join(x for b in sd._settle([batch], 500) for x in b["records"].to_pylist())
+    assert np.frombuffer(records, sd._OPEN)["anchor"].tolist() == [7] * 2 + [0] * 10
+
+
 def test_stage_keeps_rows_and_columns(spark, documents):
     passage = "é" + " ".join(f"{k * k}é" for k in range(50)) + " a made-up passage"
     rows = [(1, passage), (1, passage), (1, "other"), (None, passage + " end"), (2, "è" + passage[1:]), (3, None)]
