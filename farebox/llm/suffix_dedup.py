@@ -6,8 +6,9 @@ corpus (smaller doc_id, or the same document further up).
 1. Every window of 100 bytes is assigned to its anchor, the place in it whose
    32 bytes hash lowest.  Equal windows have equal anchors, so neighbouring
    windows with one anchor travel as one stretch, and stretches meet by anchor.
-2. Whole stretches that occur again are settled at once.  What is left are
-   anchors with different surroundings, where copies begin, end or were edited.
+2. Whole stretches that occur again are settled at once, first within a block
+   of texts, so that of each only one a block travels.  What is left are anchors
+   with different surroundings, where copies begin, end or were edited.
 3. The texts around those are dealt to shards by anchor.  Each shard sorts its
    suffixes (Larsson-Sadakane refinement) and takes the common prefixes of
    neighbours (Kasai); prefixes of 100 bytes or more give the first occurrence
@@ -34,9 +35,11 @@ from farebox.sources.workspace import work_dir
 WINDOW = 100
 ANCHOR = 32
 SHARD_BYTES = 1 << 20
+#: Packed stretches that a task takes in before it drops those it has settled.
+SETTLE_BYTES = 64 << 20
 
 _ODD = 0x9E3779B97F4A7C15
-_STRETCH = np.dtype([("doc", "<i8"), ("row", "<u4"), ("at", "<u4"), ("n", "u1"), ("anchor", "<u4"), ("content", "<u8")])
+_STRETCH = np.dtype([("doc", "<i8"), ("row", "<u4"), ("at", "<u4"), ("n", "<u2"), ("anchor", "<u4"), ("content", "<u8")])
 _SPAN = np.dtype([("at", "<u4"), ("n", "<u4")])
 
 
@@ -169,9 +172,47 @@ def _by_document(found: np.ndarray, columns: list[str]) -> Iterator[tuple[int, i
 _OPEN = np.dtype([("at", "<u4"), ("n", "<u4"), ("anchor", "<u4")])
 
 
+def _first_of_each(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first stretch of each anchor and content, in their order, and the
+    others."""
+    found = found[np.lexsort((found["at"], found["row"], found["doc"], found["content"], found["anchor"]))]
+    again = np.zeros(len(found), bool)
+    again[1:] = (found["anchor"][1:] == found["anchor"][:-1]) & (found["content"][1:] == found["content"][:-1])
+    return found[~again], found[again]
+
+
+def _recurring(values: np.ndarray) -> np.ndarray:
+    """Flags for the values that occur more than once."""
+    order = np.argsort(values, kind="stable")
+    same = np.diff(values[order]) == 0
+    out = np.zeros(len(values), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out
+
+
+def _joined(again: np.ndarray) -> np.ndarray:
+    """Repeated stretches with neighbours made one, as far as `n` can count.
+    Anchor and content 0 mark them as settled."""
+    again = again[np.lexsort((again["at"], again["row"], again["doc"]))]
+    new = np.ones(len(again), bool)
+    new[1:] = again["at"][1:] != again["at"][:-1] + again["n"][:-1]
+    for part in (again["doc"], again["row"], again["at"] >> 15):
+        new[1:] |= part[1:] != part[:-1]
+    first = np.flatnonzero(new)
+    out = again[first]
+    out["n"] = np.add.reduceat(again["n"].astype(np.int64), first)
+    out["anchor"] = out["content"] = 0
+    return out
+
+
 def _dealt(found: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
-    """The stretches of each bucket, by anchor."""
-    bucket = found["anchor"] % buckets
+    """The stretches of each bucket: by anchor the first of each anchor and
+    content, by document those known to be repeated."""
+    some = _recurring(found["content"])
+    if some.any():
+        firsts, again = _first_of_each(found[some])
+        found = np.concatenate([found[~some], firsts, _joined(again)] if len(again) else [found[~some], firsts])
+    bucket = np.where(found["content"] > 0, found["anchor"], found["row"]) % buckets
     found = found[np.argsort(bucket, kind="stable")]
     ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
     data, size = found.tobytes(), _STRETCH.itemsize
@@ -198,40 +239,57 @@ def _stretch_table(keyed: DataFrame, buckets: int) -> DataFrame:
     return keyed.mapInArrow(run, "bucket int, stretches binary")
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, bool]]:
+    """Packed stretches, SETTLE_BYTES or somewhat more at a time, and whether
+    they are the last."""
+    held, size = [], 0
+    for batch in batches:
+        for data in batch["stretches"].to_pylist():
+            if size >= SETTLE_BYTES:
+                yield b"".join(held), False
+                held, size = [], 0
+            held.append(data)
+            size += len(data)
+    yield b"".join(held), True
+
+
+def _records(kind: str, found: np.ndarray, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    rows = list(_by_document(found, columns)) if len(found) else []
+    for k in range(0, len(rows), 20_000):
+        doc, row, records = zip(*rows[k : k + 20_000])
+        yield pa.record_batch(
+            [pa.array(doc, pa.int64()), pa.array(row, pa.int64()), pa.array([kind] * len(doc)), pa.array(records, pa.binary())],
+            ["doc", "row", "kind", "records"],
+        )
+
+
 def _settle(batches: Iterable[pa.RecordBatch], anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     """Repeated stretches (`spans`), and stretches to be looked into (`open`),
     without their anchor where those of one anchor take over `anchor_bytes`."""
-    data = b"".join(x for batch in batches for x in batch["stretches"].to_pylist())
-    found = np.frombuffer(data, _STRETCH)
-    if not len(found):
-        return
-    # Only anchors that occur again matter.
-    order = np.argsort(found["anchor"], kind="stable")
-    anchor = found["anchor"][order]
-    same = np.diff(anchor) == 0
-    found = found[order[np.append(same, False) | np.insert(same, 0, False)]]
-    found = found[np.lexsort((found["at"], found["row"], found["doc"], found["content"], found["anchor"]))]
-    same_anchor = np.insert(np.diff(found["anchor"]) == 0, 0, False)[: len(found)]
-    again = same_anchor & np.insert(found["content"][1:] == found["content"][:-1], 0, False)[: len(found)]
-    firsts = found[~again]
-    alike = np.diff(firsts["anchor"]) == 0
-    various = np.append(alike, False) | np.insert(alike, 0, False) if len(firsts) else np.zeros(0, bool)
-    opened = firsts[various[: len(firsts)]]
-    if len(opened):
-        start = np.flatnonzero(np.insert(np.diff(opened["anchor"]) != 0, 0, True))
-        taken = np.add.reduceat(opened["n"].astype(np.int64) + WINDOW - 1, start)
-        opened["anchor"][np.repeat(taken > anchor_bytes, np.diff(start, append=len(opened)))] = 0
-    for kind, own, columns in (
-        ("spans", found[again], ["at", "n"]),
-        ("open", opened, ["at", "n", "anchor"]),
-    ):
-        rows = list(_by_document(own, columns)) if len(own) else []
-        for k in range(0, len(rows), 20_000):
-            doc, row, records = zip(*rows[k : k + 20_000])
-            yield pa.record_batch(
-                [pa.array(doc, pa.int64()), pa.array(row, pa.int64()), pa.array([kind] * len(doc)), pa.array(records, pa.binary())],
-                ["doc", "row", "kind", "records"],
-            )
+    kept, frequent = np.zeros(0, _STRETCH), np.zeros(0, np.uint32)
+    for data, last in _pieces(batches):
+        found = np.concatenate([kept, np.frombuffer(data, _STRETCH)])
+        known = found["content"] == 0
+        yield from _records("spans", found[known], ["at", "n"])
+        found = found[~known]
+        if last:  # only anchors that occur again matter
+            found = found[_recurring(found["anchor"]) | np.isin(found["anchor"], frequent)]
+        kept, again = _first_of_each(found)
+        yield from _records("spans", again, ["at", "n"])
+        if not len(kept):
+            continue
+        start = np.flatnonzero(np.insert(np.diff(kept["anchor"]) != 0, 0, True))
+        number = np.diff(start, append=len(kept))
+        taken = np.add.reduceat(kept["n"].astype(np.int64) + WINDOW - 1, start)
+        large = (number > 1) & (taken > anchor_bytes) | np.isin(kept["anchor"][start], frequent)
+        frequent = np.union1d(frequent, kept["anchor"][start[large]])
+        large, various = np.repeat(large, number), np.repeat(number > 1, number)
+        opened = kept[large]
+        opened["anchor"] = 0
+        yield from _records("open", opened, ["at", "n", "anchor"])
+        if last:
+            yield from _records("open", kept[various & ~large], ["at", "n", "anchor"])
+        kept = kept[~large]
 
 
 def _windows(doc: int, row: int, text: bytes, spans: np.ndarray) -> np.ndarray:

@@ -97,11 +97,52 @@ def test_shards_are_bounded():
 def test_large_anchors_are_told_apart():
     """Only the anchor with too many surroundings loses its number."""
     found = np.zeros(12, sd._STRETCH)
-    found["doc"], found["n"], found["content"] = np.arange(12), 1, np.arange(12)
+    found["doc"], found["n"], found["content"] = np.arange(12), 1, np.arange(1, 13)
     found["anchor"] = [7] * 2 + [9] * 10
     batch = pa.RecordBatch.from_pydict({"stretches": [found.tobytes()]})
     records = b"".join(x for b in sd._settle([batch], 500) for x in b["records"].to_pylist())
-    assert np.frombuffer(records, sd._OPEN)["anchor"].tolist() == [7] * 2 + [0] * 10
+    assert sorted(np.frombuffer(records, sd._OPEN)["anchor"].tolist()) == [0] * 10 + [7] * 2
+
+
+def test_repeats_in_a_block_travel_once():
+    """A separator line has a stretch for each of its windows, all alike."""
+    lines = 1000
+    found = np.zeros(lines * 51, sd._STRETCH)
+    found["doc"], found["at"] = np.repeat(np.arange(lines), 51), np.tile(np.arange(51), lines)
+    found["row"], found["n"], found["anchor"], found["content"] = found["doc"] * 7, 1, 5, 6
+    sent = np.frombuffer(b"".join(data for _, data in sd._dealt(found, 16)), sd._STRETCH)
+    assert (sent["content"] > 0).sum() == 1 and len(sent) == lines + 1
+    assert sent["n"].sum() == len(found)
+    assert max(len(data) for _, data in sd._dealt(found, 16)) < 2 * len(sent) * sent.itemsize / 16
+
+
+@pytest.mark.parametrize("anchor_bytes", [1 << 20, 600])
+def test_settling_piece_by_piece(monkeypatch, anchor_bytes):
+    """Stretches that come in small pieces lead to the same repeated spans, and
+    all others of an anchor with several contents stay open."""
+    rng = np.random.default_rng(2)
+    found = np.zeros(3000, sd._STRETCH)
+    found["doc"], found["n"] = rng.permutation(3000), 1
+    found["anchor"] = rng.choice([3, 4, *range(10, 900)], 3000, p=[0.3, 0.1, *[0.6 / 890] * 890])
+    found["content"] = found["anchor"] * 1000 + rng.integers(1, 40, 3000)
+    batches = [pa.RecordBatch.from_pydict({"stretches": [found[k : k + 50].tobytes()]}) for k in range(0, 3000, 50)]
+
+    def settled():
+        out = {"spans": set(), "open": set()}
+        for b in sd._settle(batches, anchor_bytes):
+            for kind, doc in zip(b["kind"].to_pylist(), b["doc"].to_pylist()):
+                out[kind].add(doc)
+        return out
+
+    whole = settled()
+    monkeypatch.setattr(sd, "SETTLE_BYTES", 5000)
+    pieces = settled()
+    first = {}
+    for doc, content in sorted(zip(found["doc"].tolist(), found["content"].tolist())):
+        first.setdefault(content, doc)
+    assert whole["spans"] == set(range(3000)) - set(first.values())
+    assert whole["open"] <= pieces["open"] and pieces["spans"] | pieces["open"] >= whole["spans"]
+    assert not pieces["spans"] & set(first.values())
 
 
 def test_stage_keeps_rows_and_columns(spark, documents):
