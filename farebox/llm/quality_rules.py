@@ -2,10 +2,11 @@
 
 One pass over the texts measures each document: words, signs, repeated lines
 and word windows, a histogram of character classes and one of common words.
-The corpus itself gives the references: for each language with a word list, the
-summed histograms of all documents labelled with it.  A document is rejected if
-a plain rule fails or if it is far from every reference by Jensen-Shannon
-distance.  Documents too short for a fair histogram pass the distance test.
+The corpus itself gives the references: for each language, the summed histograms
+of all documents labelled with it.  A document is rejected if a plain rule fails
+or if it is far from every reference by Jensen-Shannon distance.  Languages
+without a word list are judged by character classes only.  Documents too short
+for a fair histogram pass the distance test.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ MAX_WORD_DISTANCE = 0.33
 GUARD_WORDS = 100
 GUARD_CHARS = 400
 
-#: Frequent words of the languages that can have a reference.
+#: Frequent words of the languages that are also judged by their words.
 COMMON_WORDS = {
     "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an aus",
     "en": "the of and to in a is that for it as was with be by on not he are this or from at an",
@@ -115,8 +116,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Summed histograms of all documents of each listed language."""
-    known = measured.where(F.col("lang").isin(list(COMMON_WORDS)))
+    """Summed histograms of all documents of each language."""
+    known = measured.where("lang IS NOT NULL")
     sums = [F.sum(F.col("classes")[i]) for i in range(N_CLASSES)]
     sums += [F.sum(F.col("common")[i]) for i in range(len(WORDS) + 1)]
     rows = known.groupBy("lang").agg(F.array(*sums).alias("sums")).collect()  # a row a language
@@ -124,6 +125,32 @@ def language_references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.n
     return {k: (v[:N_CLASSES], v[N_CLASSES:]) for k, v in found.items() if v[N_CLASSES:].sum()}
 
 
+def reference_distances(
+    langs: np.ndarray, classes: np.ndarray, common: np.ndarray, references: dict[str, tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of each document from the nearest class and word references.
+
+    Documents of a language with a word list are compared with all such
+    languages, those of another one also with their own, and those without a
+    language with all.  Nearest to a language without a word list, or labelled
+    with one, a document has no word distance."""
+    listed = [references[k] for k in COMMON_WORDS if k in references]
+    far = np.full(len(langs), np.inf)
+    by_class = np.min([far, *(shannon_distance(classes, c) for c, _ in listed)], axis=0)
+    by_word = np.min([far, *(shannon_distance(common, w) for _, w in listed)], axis=0)
+    unlabelled = np.array([lang is None for lang in langs], bool)
+    others = set(references) - set(COMMON_WORDS) if unlabelled.any() else set(langs) & set(references) - set(COMMON_WORDS)
+    for lang in others:
+        some = np.flatnonzero(unlabelled | (langs == lang))
+        own = shannon_distance(classes[some], references[lang][0])
+        nearer = own < by_class[some]
+        by_class[some[nearer]] = own[nearer]
+        by_word[some[nearer]] = 0
+    by_word[[lang is not None and lang not in COMMON_WORDS for lang in langs]] = 0
+    # Without any reference there is nothing to be far from.
+    return np.where(np.isinf(by_class), 0, by_class), np.where(np.isinf(by_word), 0, by_word)
+
+
 def shannon_distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (base 2) of each row's histogram from another."""
     p = rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)
@@ -143,7 +170,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     nearest references (class_distance, word_distance) and kept.
 
     Reads doc_id, text and lang.  A null text counts as an empty one and fails
-    the word rule.  Documents without a listed language are judged against all
+    the word rule.  Documents without a language are judged against all
     references and add to none; without any reference, only the plain rules
     decide.  Repeated rows are judged each for itself.
     """
@@ -151,7 +178,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     own = work_dir(spark, "quality-measures")
     measure_documents(docs).write.parquet(own)
     measured = spark.read.schema(measure_documents(docs).schema).parquet(own)
-    references = list(language_references(measured).values())
+    references = language_references(measured)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,14 +187,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             if references and n:
                 classes = np.array(batch["classes"].to_pylist(), float)
                 common = np.array(batch["common"].to_pylist(), float)
-                by_class = [shannon_distance(classes, c) for c, _ in references]
-                class_distance = np.where(
-                    classes.sum(axis=1) >= GUARD_CHARS, np.min(by_class, axis=0), 0.0
-                )
-                by_word = [shannon_distance(common, w) for _, w in references]
-                word_distance = np.where(
-                    common.sum(axis=1) >= GUARD_WORDS, np.min(by_word, axis=0), 0.0
-                )
+                langs = np.array(batch["lang"].to_pylist(), object)
+                by_class, by_word = reference_distances(langs, classes, common, references)
+                class_distance = np.where(classes.sum(axis=1) >= GUARD_CHARS, by_class, 0.0)
+                word_distance = np.where(common.sum(axis=1) >= GUARD_WORDS, by_word, 0.0)
             columns = [c for c in batch.schema.names if c not in ("lang", "classes", "common")]
             yield pa.record_batch(
                 [*(batch[c] for c in columns), pa.array(class_distance), pa.array(word_distance)],

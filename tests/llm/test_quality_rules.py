@@ -72,6 +72,16 @@ def test_verdicts(spark, documents):
     assert kept.columns == docs.columns and kept.count() == 21
 
 
+def test_languages_without_a_word_list(documents):
+    """Made-up prose in Cyrillic letters, with and without its label."""
+    cyrillic = str.maketrans("abcdefhilnorstu", "абцдефхилнорсту")
+    rows = [(i, sentence(i), "en") for i in range(20)]
+    rows += [(i, sentence(i).translate(cyrillic), "ru") for i in range(20, 40)]
+    rows += [(40, sentence(40).translate(cyrillic), None), (41, sentence(41).replace(" ", "%&$ "), "ru")]
+    got = {r.doc_id for r in judge_documents(documents(rows)).collect() if r.kept}
+    assert got == set(range(41))
+
+
 def test_no_rows_and_no_references(documents):
     assert judge_documents(documents([])).count() == 0
     assert judge_documents(documents([(1, sentence(1))])).collect()[0].kept
