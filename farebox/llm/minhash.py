@@ -4,7 +4,9 @@ Each shingle of five words sends arrivals of a Poisson process, at a rate equal
 to its count, to random places of the signature; every place keeps its first
 visitor.  A text's shingles stop sending once their next arrival comes later
 than every place's first.  Two texts agree in a place with the probability
-Jaccard similarity of their weighted shingles.
+Jaccard similarity of their weighted shingles.  A text that repeats shingles has
+a second signature, in which each counts once, so that it also meets texts with
+the same shingles in other numbers.
 
 Texts with equal words are one class from the start.  Classes that agree in a
 band of places are candidates.  Candidates that hang together are compared
@@ -108,7 +110,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n:
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """doc_id, `words` (a 128-bit hash of the word sequence, null without
     words), `size` (different shingles) and `bands` (a hash for each band of the
-    signature)."""
+    signature, and of the second one if there is any)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -118,22 +120,27 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
             hashes, at = word_hashes(texts)
             own = [hashes[a:b] for a, b in zip(at, at[1:])]
             counted = [np.unique(shingles(w), return_counts=True) for w in own]
+            repeating = [i for i, c in enumerate(counted) if (c[1] > 1).any()]
+            signed = counted + [(counted[i][0], np.ones(len(counted[i][0]))) for i in repeating]
             found = signatures(
-                np.concatenate([c[0] for c in counted]),
-                np.concatenate([c[1] for c in counted]).astype(float),
-                np.repeat(np.arange(len(own)), [len(c[0]) for c in counted]),
-                len(own),
-            ).reshape(len(own), BANDS, BAND_PLACES)
-            bands = np.zeros((len(own), BANDS), np.uint64)
+                np.concatenate([c[0] for c in signed]),
+                np.concatenate([c[1] for c in signed]).astype(float),
+                np.repeat(np.arange(len(signed)), [len(c[0]) for c in signed]),
+                len(signed),
+            ).reshape(len(signed), BANDS, BAND_PLACES)
+            bands = np.zeros((len(signed), BANDS), np.uint64)
             for k in range(BAND_PLACES):
                 bands = mix(bands * _GOLDEN + found[:, :, k])
+            of_text = list(bands.view(np.int64)[: len(own)])
+            for i, second in zip(repeating, bands.view(np.int64)[len(own) :]):
+                of_text[i] = np.concatenate([of_text[i], second])
             keys = [xxhash.xxh3_128_digest(w.tobytes()) if len(w) else None for w in own]
             yield pa.record_batch(
                 [
                     block["doc_id"],
                     pa.array(keys, pa.binary()),
                     pa.array([len(c[0]) for c in counted], pa.int64()),
-                    pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+                    pa.array(of_text, pa.list_(pa.int64())),
                 ],
                 ["doc_id", "words", "size", "bands"],
             )
@@ -190,9 +197,10 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
         .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     )
     banded = texts.select("first_id", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("first_id").alias("least"), F.count("*").alias("n"))
+    banded = banded.withColumn("band", F.col("band") % BANDS)
+    shared = banded.groupBy("band", "value").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most"))
     candidates = (
-        banded.join(shared.where("n > 1").drop("n"), ["band", "value"])
+        banded.join(shared.where("least < most").drop("most"), ["band", "value"])
         .where("first_id != least")
         .select("first_id", "least")
     )

@@ -96,6 +96,17 @@ def test_classes_equal_all_pairs(spark, documents):
     assert got == plain_classes(rows)
 
 
+def test_copies_that_repeat_lines(documents):
+    """Equal shingles but for a few, some of them thirty times in one text."""
+    rng = random.Random(8)
+    rows = []
+    for k in range(0, 20, 2):
+        text = words_of(rng, 300)
+        rows += [(k, " ".join(text)), (k + 1, " ".join(text + text[:40] * 30))]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(rows)).collect()}
+    assert got == plain_classes(rows) == {k: k - k % 2 for k in range(20)}
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, "same text"), (1, "same text"), (2, "same  text"), (None, "same text"), (3, "z")])
     got = sorted((r.doc_id or 0, r.class_id or 0, r.kept) for r in near_duplicates(docs).collect())
