@@ -51,11 +51,14 @@ def sf0001() -> str:
 
 
 def duck_over(folder: str):
+    """A connection with a view for each trip table that the folder holds."""
     import duckdb
 
     con = duckdb.connect()
     for name in ("yellow_trips", "green_trips", "taxi_zones", "vehicle_trips"):
         path = os.path.join(folder, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
