@@ -8,21 +8,23 @@ Two operators compute it:
 * :func:`small_group_quantiles` for groups known to be small (the daily counts
   of one month hold at most 31 values), with a window over each group;
 * :func:`exact_quantiles` for groups of raw trips that may hold a third of a
-  very large table.  It never sorts or gathers a whole group in one task:
-  an approximate pass brackets each quantile in a narrow value band, and only
-  the band's distinct values are ranked exactly.
+  very large table.  It never sorts, gathers or shuffles a group: a sketch gives
+  each quantile a range of values, and counting narrows it down to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import classify_anomaly, discrete_rank, outlier_fences
-from farebox.operators.enrich import join_on_keys
+from farebox.operators.enrich import BROADCAST_MAX_ROWS, join_on_keys
+
+#: Parts that a range of values is cut into in each round of counting.
+CELLS = 1024
 
 
 def small_group_quantiles(
@@ -68,90 +70,102 @@ def label_by_fences(
     return labelled.withColumn("anomaly", classify_anomaly(value, "_lower", "_upper")).drop("_lower", "_upper")
 
 
+def _magnitude(v: Column) -> Column:
+    """A number's place on a scale that rises with it by 1 for each power of two."""
+    return F.signum(v) * F.coalesce(F.log2(F.abs(v)) + 1075, F.lit(0.0))
+
+
+def narrow_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], few: bool) -> DataFrame:
+    """One round of the search for ranks: count the values of each group by where
+    they lie, and give each rank the part of its range that holds it.
+
+    ``ranges`` has a row per group and quantile ``i``: its ``rank``, and the values
+    ``lo`` and ``hi`` that it is looked for between.  The range is cut into
+    :data:`CELLS` equal cells (of a logarithmic scale, if it spans ten powers of two
+    or more); values below and above it make two more, so that a range which misses
+    its rank is replaced by one that does not.  The new ``lo`` and ``hi`` are the
+    smallest and largest value of the cell with the rank; once they are equal, they
+    are the quantile.  ``few`` broadcasts the ranges.
+    """
+    far = _magnitude(F.col("hi")) - _magnitude(F.col("lo")) > 10
+    bands = ranges.groupBy(*by).agg(F.collect_list(F.struct("i", "rank", "lo", "hi", far.alias("far"))).alias("_bands"))
+    met = join_on_keys(values, F.broadcast(bands) if few else bands, list(by))
+    met = met.select(*by, "_v", F.explode("_bands").alias("_b"))
+    v, lo, hi = F.col("_v"), F.col("_b.lo"), F.col("_b.hi")
+    low = _magnitude(lo)
+    share = F.when(F.col("_b.far"), (_magnitude(v) - low) / (_magnitude(hi) - low)).otherwise((v - lo) / (hi - lo))
+    share = F.nanvl(share, F.lit(0.5))
+    cell = (
+        F.when(v < lo, -1)
+        .when(v > hi, CELLS + 1)
+        .when(v == lo, 0)
+        .when(v == hi, CELLS)  # lo and hi never share a cell, so every round narrows the range
+        .otherwise(F.least(F.floor(share * CELLS), F.lit(CELLS - 1)))
+    )
+    counted = met.groupBy(*by, F.col("_b.i").alias("i"), F.col("_b.rank").alias("rank"), cell.alias("_cell")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+    )
+    w = Window.partitionBy(*by, "i").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    upto = counted.withColumn("_upto", F.sum("_c").over(w))
+    hit = (F.col("_upto") >= F.col("rank")) & (F.col("_upto") - F.col("_c") < F.col("rank"))
+    return upto.filter(hit).select(*by, "i", "rank", "lo", "hi")
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    accuracy: int = 2_000,
+    accuracy: int = 500,
     count_name: str = "n",
     extra_aggs: Sequence = (),
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Exact discrete quantiles of ``value`` per group, for groups of any size.
 
-    1. One aggregation gives each group's count ``n`` and approximate quantiles
-       at ``p -/+ 4/accuracy`` (partial aggregates merge map-side).  The exact
-       value at rank ``ceil(p*n)`` lies between them.
-    2. Each row is joined to its group's brackets (one row per group), and only
-       its position relative to each band survives: rows below a band collapse
-       into one count per group and band, rows inside keep their value.  This
-       is aggregated per (group, band, value) with a map-side combine.
-    3. A window over each band's distinct values (about ``8 n / accuracy`` of
-       them) finds the first value whose running count reaches the rank.
+    1. One aggregation gives each group's count ``n`` and, from a sketch, a range
+       in which each quantile should lie.
+    2. :func:`narrow_ranges` is repeated, for ranks still open, until every range
+       is a single value: mostly two or three times.
+
+    Each round reads ``df`` again, so give it few columns and checkpoint it if it
+    is costly to compute.  Rows stay where they are: only counts per group and
+    cell are shuffled.  With more than ``broadcast_max_rows`` open ranks the ranges
+    are too many to send to every task, and rows are shuffled to them by group.
 
     Null and NaN values are ignored.  The result has one row per group with
-    ``n`` and one column per probability; a band that fails to bracket its
-    rank (which the approximation's error bound rules out) yields null rather
-    than a wrong value.
+    ``n`` and one column per probability, which is null only without any value.
 
     ``extra_aggs`` are further aggregate columns over ``df``'s rows (all of
     them, including those with a null value) computed in the first pass, so a
     caller needing counts or means next to the quantiles does not read the
-    input a third time.
+    input once more.
     """
-    eps = 4.0 / accuracy
     valid = F.col(value).isNotNull() & ~F.isnan(F.col(value))
     v = F.when(valid, F.col(value))
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
+    around = [min(1.0, max(0.0, p + side / accuracy)) for p in probs for side in (-2, 2)]
     stats = df.groupBy(*by).agg(
-        F.count(v).alias(count_name),
-        F.percentile_approx(v, lows, accuracy).alias("_lo"),
-        F.percentile_approx(v, highs, accuracy).alias("_hi"),
-        *extra_aggs,
-    ).filter(F.col(count_name) > F.lit(0) if not extra_aggs else F.lit(True))
-    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    joined = join_on_keys(vals, stats.select(*by, count_name, "_lo", "_hi"), list(by))
-    # One entry per band the row falls at or below: (band, value or null for "below").
-    entries = F.filter(
-        F.array(
-            *[
-                F.when(
-                    F.col("_v") <= F.col("_hi")[i],
-                    F.struct(
-                        F.lit(i).alias("band"),
-                        F.when(F.col("_v") >= F.col("_lo")[i], F.col("_v")).alias("v"),
-                    ),
-                )
-                for i in range(len(probs))
-            ]
-        ),
-        lambda e: e.isNotNull(),
-    )
-    # n is constant within a group, so carrying it as a key costs nothing and
-    # saves joining the statistics back after the window.
-    banded = (
-        joined.select(*by, count_name, F.explode(entries).alias("e"))
-        .groupBy(*by, count_name, F.col("e.band").alias("band"), F.col("e.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
+        F.count(v).alias(count_name), F.percentile_approx(v, around, accuracy).alias("_near"), *extra_aggs
     )
-    w = Window.partitionBy(*by, "band").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
-    rank_case = F.lit(None).cast("long")
-    for i, p in enumerate(probs):
-        rank_case = F.when(F.col("band") == F.lit(i), discrete_rank(p, count_name)).otherwise(rank_case)
-    hit = banded.withColumn("cum", F.sum("c").over(w)).filter(F.col("cum") >= rank_case)
-    # Per band, the first row reaching the rank; if it is the "below" row the
-    # band missed its rank and the quantile is left null.
-    picks = []
-    for i, name in enumerate(names):
-        first = F.min_by(
-            F.struct(F.col("v").isNull().alias("missed"), F.col("v")),
-            F.when(F.col("band") == F.lit(i), F.col("cum")),
+    if not extra_aggs:
+        stats = stats.filter(F.col(count_name) > 0)
+    stats = stats.checkpoint()
+    ranges = [
+        F.struct(
+            F.lit(i).alias("i"),
+            discrete_rank(p, count_name).alias("rank"),
+            F.col("_near")[2 * i].alias("lo"),
+            F.col("_near")[2 * i + 1].alias("hi"),
         )
-        picks.append(first.alias(f"_p{i}"))
-    wide = hit.groupBy(*by).agg(*picks).select(
-        *by,
-        *[F.when(~F.col(f"_p{i}.missed"), F.col(f"_p{i}.v")).alias(name) for i, name in enumerate(names)],
-    )
-    return join_on_keys(stats.drop("_lo", "_hi"), wide, list(by), "left")
+        for i, p in enumerate(probs)
+    ]
+    left = stats.filter(F.col(count_name) > 0).select(*by, F.inline(F.array(*ranges)))
+    values = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    found = left.limit(0)
+    while number := left.count():
+        narrowed = narrow_ranges(values, left, by, number <= broadcast_max_rows).checkpoint()
+        found = found.union(narrowed.filter(F.col("lo") == F.col("hi")))
+        left = narrowed.filter(F.col("lo") < F.col("hi"))
+    picks = [F.max(F.when(F.col("i") == i, F.col("lo"))).alias(name) for i, name in enumerate(names)]
+    return join_on_keys(stats.drop("_near"), found.groupBy(*by).agg(*picks), list(by), "left")

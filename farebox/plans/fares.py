@@ -49,8 +49,8 @@ def fare_per_mile_exact_quantiles(spark: SparkSession, source_dir: str) -> DataF
     """Exact discrete median, 90th and 99th percentile of fare per mile per
     fleet and month, computed without gathering a month in one task."""
     trips = _with_month(filter_positive_distance(clean_trips(spark, source_dir)))
-    # The quantiles read their input twice; a checkpoint of these four narrow
-    # columns spares parsing the raw trips a second time.
+    # The quantiles read their input more than once; a checkpoint of these four
+    # narrow columns spares parsing the raw trips again.
     ratios = trips.select("taxi_type", "year", "month", fare_per_mile().alias("r")).checkpoint(eager=True)
     return exact_quantiles(ratios, ["taxi_type", "year", "month"], "r", (0.5, 0.9, 0.99), ("p50", "p90", "p99"))
 
@@ -95,8 +95,8 @@ def trip_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     the mean and exact discrete median of the positive durations in minutes."""
     trips = _with_month(clean_trips(spark, source_dir)).withColumn("d", duration_minutes())
     keys = ["taxi_type", "year", "month"]
-    # Read twice below; a checkpoint of these narrow columns spares parsing the
-    # raw trips a second time.
+    # Read more than once below; a checkpoint of these narrow columns spares
+    # parsing the raw trips again.
     positive = trips.select(*keys, F.when(F.col("d") > F.lit(0.0), F.col("d")).alias("pos"), "d").checkpoint(
         eager=True
     )

@@ -9,6 +9,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions import discrete_rank, month_name, parse_trip_time, weekday_name
@@ -180,6 +181,34 @@ def test_exact_quantiles_match_brute_force_on_a_skewed_group(spark):
             assert getattr(got[g], name) == want, (g, p)
 
 
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_exact_quantiles_of_awkward_values(spark, most):
+    """Infinite, tiny, huge, signed and equal values; a null group; a sketch too
+    coarse to find the range; ranges too many to broadcast."""
+    rng = random.Random(4)
+    groups = {
+        "wide": [10.0 ** rng.uniform(-300, 300) * rng.choice([-1, 1]) for _ in range(3000)],
+        "ends": [-math.inf] * 5 + [math.inf] * 5 + [0.0, 1.0],
+        "close": [1.0 + i * 2**-52 for i in range(500)],
+        "equal": [7.25] * 900,
+        None: [float(i) for i in range(999)] + [1e18],
+        "none": [],
+    }
+    rows = [(g, v) for g, own in groups.items() for v in own] + [("none", None), ("none", math.nan)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    probs, names = (0.001, 0.25, 0.5, 0.75, 1.0), ["a", "b", "c", "d", "e"]
+    got = exact_quantiles(
+        df, ["g"], "v", probs, names, accuracy=2, extra_aggs=[F.count(F.lit(1)).alias("rows")], broadcast_max_rows=most
+    )
+    want = []
+    for g, own in groups.items():
+        own = sorted(own)
+        picks = [own[math.ceil(round(p * len(own), 9)) - 1] if own else None for p in probs]
+        want.append((g, len(own), len(own) or 2, *picks))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
+
+
 def test_discrete_rank_is_exact(spark):
     df = spark.createDataFrame([(5,), (30,), (25,)], "n long")
     got = [r.r for r in df.select(discrete_rank(0.6, "n").alias("r")).collect()]

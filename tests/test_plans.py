@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from farebox.operators.quantiles import narrow_ranges
 from farebox.plans import calendar, fares, quality, reports, routes
 from farebox.plans.common import clean_trips
 from farebox.plans.ingest import write_table
@@ -92,3 +93,14 @@ def test_month_reports_read_only_their_month_folders(spark, sf0001):
     got = fare_per_mile_rows(trips).collect()
     want = fare_per_mile_rows(clean_trips(spark, sf0001)).collect()
     assert sorted(r.fare_per_mile for r in got) == sorted(r.fare_per_mile for r in want)
+
+
+def test_quantiles_shuffle_counts_and_not_trips(spark):
+    values = spark.range(1000).selectExpr("id % 3 AS g", "id / 7 AS _v").checkpoint()
+    ranges = values.selectExpr("g", "0 AS i", "5L AS rank", "0D AS lo", "9D AS hi").distinct()
+    text = plan_text(narrow_ranges(values, ranges, ["g"], few=True), "simple")
+    assert "BroadcastHashJoin" in text
+    lines = [line for line in text.splitlines() if "HashAggregate" in line or " Exchange" in line or "Join" in line]
+    trips = lines[: next(i for i, line in enumerate(lines) if "Join" in line)]
+    # From the rows up, the first thing after the join is their counting.
+    assert "partial_count" in trips[-1] and "Exchange" in trips[-2]
