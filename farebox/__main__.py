@@ -4,6 +4,11 @@
     python -m farebox run JOB SOURCE_DIR OUTPUT_DIR
     python -m farebox report SOURCE_DIR OUTPUT_ROOT [--run-id ID]
 
+Tables are Parquet, or CSV files with a header with ``--format csv``.  A table that
+lies elsewhere is named with ``--table``, as often as needed:
+
+    python -m farebox report . OUTPUT_ROOT --format csv --table yellow_trips=s3a://cabs/yellow
+
 ``run`` writes the job's result as JSON Lines to a new ``OUTPUT_DIR``;
 ``report`` publishes the twelve report results under ``OUTPUT_ROOT/<run id>``.
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from
@@ -51,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("source_dir")
     report.add_argument("output_root")
     report.add_argument("--run-id", default=None)
+    for command in (run, report):
+        command.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+        command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="where a table lies")
     args = parser.parse_args(argv)
 
     jobs = discover_jobs()
@@ -63,15 +71,19 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from farebox.plans.reports import trip_report_run
+    from farebox.sources.raw import TripTables
     from farebox.sources.results import sink_json
 
+    if wrong := [t for t in args.table if "=" not in t]:
+        parser.error(f"--table takes NAME=PATH, not {wrong[0]}")
+    source = TripTables(args.source_dir, args.format, dict(t.split("=", 1) for t in args.table))
     spark = SparkSession.builder.appName(f"farebox {args.command}").getOrCreate()
     if args.command == "run":
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see 'python -m farebox list'")
-        sink_json(jobs[args.job](spark, args.source_dir), args.output_dir)
+        sink_json(jobs[args.job](spark, source), args.output_dir)
     else:
-        trip_report_run(spark, args.source_dir, root=args.output_root, run_id=args.run_id).show(truncate=False)
+        trip_report_run(spark, source, root=args.output_root, run_id=args.run_id).show(truncate=False)
     return 0
 
 

@@ -15,10 +15,10 @@ from farebox.operators.filters import filter_year
 from farebox.operators.monthly_load import load_month
 from farebox.plans.common import clean_trips, enriched_trips, raw_fleets, zones
 from farebox.schema import CLEAN_COLUMNS
-from farebox.sources import zones as zone_source
 from farebox.sources.cleanup import remove_own_table
-from farebox.sources.raw import scan_trips_csv
+from farebox.sources.raw import TRIP_COLUMNS, scan_trips_csv, scan_zone_lookup
 from farebox.sources.workspace import work_dir
+from farebox.sources.zones import load_zone_lookup as name_zones
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -90,12 +90,13 @@ def enrich_trips_with_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_csv_archive(spark: SparkSession, fleet_folders: list[str], zones_path: str) -> DataFrame:
     """Enriched clean trips of an archive that arrives as CSV with header rows:
-    one folder of files for each fleet, and the zone lookup as a file.
+    one folder of files for each fleet, and the zone lookup as a file.  Files may
+    order their columns differently.
 
     Columns are read as text and converted by the cleansing checks, so an
     amount that is no number rejects its row and does not end the job."""
-    fleets = [scan_trips_csv(spark, folder) for folder in fleet_folders]
-    lookup = zone_source.load_zone_lookup(zone_source.scan_zone_lookup(spark, zones_path, "csv"))
+    fleets = [scan_trips_csv(spark, folder, required=TRIP_COLUMNS) for folder in fleet_folders]
+    lookup = name_zones(scan_zone_lookup(spark, zones_path, "csv"))
     return enrich_trips(cleanse_trips(*fleets), lookup)
 
 

@@ -31,7 +31,8 @@ from farebox.operators.metrics import (
 from farebox.operators.quantiles import label_by_fences
 from farebox.operators.ranking import peak_month, preview_rows, sort_results, top_boroughs as rank_boroughs
 from farebox.plans.common import clean_trips, enriched_trips, zones
-from farebox.schema import CLEAN_COLUMNS, ENRICHED_COLUMNS, GREEN, YELLOW
+from farebox.schema import CLEAN_COLUMNS, ENRICHED_COLUMNS, GREEN, REPORT_ROWS_SCHEMA, YELLOW
+from farebox.sources.raw import TripTables
 from farebox.sources.results import publish_run, published_row_counts, scan_json_results
 from farebox.sources.cleanup import remove_own_table
 from farebox.sources.workspace import work_dir
@@ -208,9 +209,9 @@ def preview_enriched_rows(spark: SparkSession, source_dir: str, n: int = 20) ->
     return preview_rows(enriched_trips(spark, source_dir).select(*ENRICHED_COLUMNS), order, n)
 
 
-def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
+def publish_report(spark: SparkSession, source: str | TripTables, root: str | None = None, run_id: str | None = None) -> dict[str, str]:
     """Cleanse both fleets once, compute the twelve results and publish them
-    as JSON Lines under one new run folder; returns each result's row count.
+    as JSON Lines under one new run folder; returns the folder of each.
 
     The raw tables are scanned once: the clean trips are written as a table
     in the shared work folder and every result reads that table.  The borough
@@ -223,16 +224,38 @@ def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = Non
     # Read a few times and then dropped: no shuffle to a month layout, time
     # order within each task is enough for the month filters to skip row groups.
     clean_path = work_dir(spark, "report_clean_trips")
-    clean = clean_trips(spark, source_dir)
+    clean = clean_trips(spark, source)
     write_clean_table(clean, clean_path, by_month=False)
     trips = spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
-    lookup = zones(spark, source_dir)
+    lookup = zones(spark, source)
     counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
     results = published_results(trips, lookup, counts)
     root = root or work_dir(spark, "trip_reports")
     paths = publish_run(results, root, run_id)
     remove_own_table(spark, clean_path)
-    return published_row_counts(spark, paths)
+    return paths
+
+
+def trip_report_run(spark: SparkSession, source_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Publish the twelve results of the trip report under one new run folder;
+    returns each result's row count."""
+    return published_row_counts(spark, publish_report(spark, source_dir, root, run_id))
+
+
+def published_report_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All rows of a published trip report as one table, read back from its files:
+    the columns of :data:`REPORT_ROWS_SCHEMA`, null where a result has no such column.
+    ``paths`` are the folders that :func:`publish_report` returns."""
+    stored = StructType([*REPORT_ROWS_SCHEMA.fields, StructField("count", LongType())])
+    rows = spark.read.schema(stored).json(list(paths.values()))
+    name = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
+    columns = {
+        "result_name": name,
+        # Results of one fleet name it only in their own name.
+        "taxi_type": F.coalesce("taxi_type", F.when(name.startswith("yellow"), YELLOW).when(name.startswith("green"), GREEN)),
+        "trips": F.coalesce("trips", "count"),
+    }
+    return rows.select(*[columns.get(c, F.col(c)).alias(c) for c in REPORT_ROWS_SCHEMA.fieldNames()])
 
 
 def read_saved_results(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,3 +110,10 @@ QUARANTINE_SCHEMA = _fields(
     "taxi_type string, raw_pickup string, raw_dropoff string,"
     " trip_distance double, fare_amount double, reason string"
 )
+
+# All rows of a published trip report as one table.
+REPORT_ROWS_SCHEMA = _fields(
+    "result_name string, taxi_type string, borough string, rank int, day_of_week int,"
+    " date string, anomaly string, month int, trips bigint, fare_per_mile double,"
+    " avg_fare_per_mile double"
+)

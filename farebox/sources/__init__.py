@@ -1,6 +1,6 @@
 """Readers and writers: raw trip files, the zone lookup, published results."""
 
-from farebox.sources.raw import read_raw_trips, scan_trips, scan_trips_csv, trip_table_path
+from farebox.sources.raw import TripTables, read_raw_trips, scan_trips, scan_trips_csv, scan_zone_lookup, trip_table_path
 from farebox.sources.results import (
     path_exists,
     publish_run,
@@ -10,9 +10,10 @@ from farebox.sources.results import (
     sink_json,
 )
 from farebox.sources.workspace import work_dir
-from farebox.sources.zones import load_zone_lookup, scan_zone_lookup
+from farebox.sources.zones import load_zone_lookup
 
 __all__ = [
+    "TripTables",
     "load_zone_lookup",
     "path_exists",
     "publish_run",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.cleanse import normalize_fleet, union_fleets
 from farebox.schema import FLEETS, RAW_SCHEMAS
-from farebox.sources.raw import trip_table_path
+from farebox.sources.raw import tables_in, trip_table_path
 
 GLOB_CHARS = set("*?[{")
 
@@ -58,5 +58,7 @@ def unified_trip_stream(
 
 
 def table_paths(source_dir: str, fleets=FLEETS) -> dict[str, str]:
-    """Where each fleet's raw records arrive inside a folder of tables."""
+    """Where each fleet's raw records arrive."""
+    if tables_in(source_dir).fmt != "parquet":
+        raise ValueError("streams read Parquet files")
     return {f: trip_table_path(source_dir, f) for f in fleets}

@@ -7,29 +7,57 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farebox.operators.cleanse import cast_columns, cleanse_trips, normalize_fleet
+from farebox.plans import fares, quality, reports, vehicles
 from farebox.schema import YELLOW_RAW_SCHEMA
-from farebox.sources.raw import scan_trips_csv
+from farebox.sources.raw import TripTables, scan_trips_csv
 from farebox.sources.results import publish_run, scan_json_array, scan_json_results
+from tests.compare import assert_same_rows
 
 SCHEMA = StructType(
     [StructField("date", StringType()), StructField("count", LongType()), StructField("anomaly", StringType())]
 )
 
 
-def test_csv_header_must_match_declared_schema(spark):
-    folder = tempfile.mkdtemp(prefix="csv-")
-    good = os.path.join(folder, "good.csv")
-    bad = os.path.join(folder, "bad.csv")
-    with open(good, "w") as fh:
-        fh.write("date,count,anomaly\n2023-06-01,5,Normal\n")
-    with open(bad, "w") as fh:
-        fh.write("count,date,anomaly\n5,2023-06-01,Normal\n")
-    assert scan_trips_csv(spark, good, SCHEMA).collect()[0]["count"] == 5
-    with pytest.raises(Exception):
-        scan_trips_csv(spark, bad, SCHEMA).collect()
+def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,count,anomaly\n2023-06-01,5,Normal\n")
+    (tmp_path / "b [1] é.csv").write_text("COUNT, Date,more,anomaly\n6.0,2023-06-02,x,Low\nno,2023-06-03,,\n")
+    (tmp_path / "c.csv").write_text("anomaly,date\nHigh,2023-06-04\n")
+    (tmp_path / "empty.csv").write_text("")
+    want = [("2023-06-01", 5, "Normal"), ("2023-06-02", 6, "Low"), ("2023-06-03", None, None), ("2023-06-04", None, "High")]
+    got = scan_trips_csv(spark, str(tmp_path), SCHEMA)
+    assert got.schema == SCHEMA and sorted(tuple(r) for r in got.collect()) == want
+    assert sorted(c.lower() for c in scan_trips_csv(spark, str(tmp_path)).columns) == ["anomaly", "count", "date", "more"]
+    with pytest.raises(ValueError, match="c.csv has no column"):
+        scan_trips_csv(spark, str(tmp_path), SCHEMA, required=["count"])
+
+
+def test_a_folder_without_csv_rows(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    assert scan_trips_csv(spark, str(tmp_path), SCHEMA).collect() == []
+
+
+def test_jobs_take_csv_tables_from_places_of_their_own(spark, sf0001, tmp_path):
+    """Each fleet's trips in a folder of its own, in files that differ in the order
+    of their columns and the letter case of their names."""
+    places = {}
+    for table in ("yellow_trips", "green_trips", "vehicle_trips"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        places[table] = str(tmp_path / "elsewhere" / table)
+        columns = rows.columns
+        for part, order in enumerate((columns, columns[::-1], [c.upper() for c in columns[3:] + columns[:3]])):
+            some = rows.where(F.pmod(F.xxhash64("PULocationID", "trip_distance"), F.lit(3)) == part).select(*[F.col(c).alias(c) for c in order])
+            some.write.mode("append").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(places[table])
+    zones = spark.read.parquet(f"{sf0001}/taxi_zones.parquet").coalesce(1)
+    zones.write.options(header=True, escape='"').csv(str(tmp_path / "taxi_zones.csv"))
+    source = TripTables(str(tmp_path), "csv", places)
+    for job in (reports.top_boroughs, quality.data_quality_report, fares.payment_mix_by_month, vehicles.driver_shifts):
+        assert_same_rows(job(spark, source).collect(), job(spark, sf0001).collect())
+    with pytest.raises(ValueError):
+        TripTables(places={"yellow": "x"})
 
 
 def test_csv_without_schema_reads_text(spark):
