@@ -74,10 +74,21 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_parsed_times(df: DataFrame, **texts: str) -> DataFrame:
+    """Add a column for each of ``texts``, the trip time that it holds, parsed
+    once per row.
+
+    They are generated as a list of one entry, because the optimizer copies a
+    plain column's expression into every filter and column that uses it, and
+    parsing is most of the work of a scan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[parse_trip_time(t).alias(name) for name, t in texts.items()]))))
+
+
 def with_trip_times(df: DataFrame, pickup: str = "raw_pickup", dropoff: str = "raw_dropoff") -> DataFrame:
     """Add ``pickup_ts`` and ``dropoff_ts``, the parsed trip times (null when
     the text is not a valid time)."""
-    return df.withColumns({"pickup_ts": parse_trip_time(pickup), "dropoff_ts": parse_trip_time(dropoff)})
+    return with_parsed_times(df, pickup_ts=pickup, dropoff_ts=dropoff)
 
 
 def filter_valid_timestamps(df: DataFrame, cols: Iterable[str] = ("pickup_ts", "dropoff_ts")) -> DataFrame:
@@ -171,10 +182,11 @@ def cleanse_trips(
 
 
 def reject_reason(truncate: bool = False) -> Column:
-    """The first failing check of a normalised raw row, or null when it passes."""
+    """The first failing check of a normalised raw row with its parsed times, or
+    null when it passes."""
     return (
-        F.when(parse_trip_time("raw_pickup").isNull(), F.lit("bad_pickup"))
-        .when(parse_trip_time("raw_dropoff").isNull(), F.lit("bad_dropoff"))
+        F.when(F.col("pickup_ts").isNull(), F.lit("bad_pickup"))
+        .when(F.col("dropoff_ts").isNull(), F.lit("bad_dropoff"))
         .when(~non_negative("trip_distance", truncate), F.lit("bad_distance"))
         .when(~non_negative("fare_amount", truncate), F.lit("bad_fare"))
     )
@@ -189,7 +201,8 @@ def quarantine_trips(*raw_fleets: DataFrame) -> DataFrame:
     """
     unified = union_fleets(*[normalize_fleet(r) for r in raw_fleets])
     return (
-        unified.select(
+        with_trip_times(unified)
+        .select(
             "taxi_type",
             F.col("raw_pickup"),
             F.col("raw_dropoff"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import day_of_week, fare_per_mile, pickup_date, weekday_name
+from farebox.operators.enrich import small_side
 
 
 def table_shape(df: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
@@ -24,18 +25,25 @@ def table_shape(df: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
     )
 
 
-def borough_counts(enriched: DataFrame, roles: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+def borough_counts(trips: DataFrame, zones: DataFrame, roles: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
     """Trips per fleet, role and borough.
 
-    Both roles come from one pass: each trip is unpivoted into one row per role
-    before a single aggregation.  An id without a zone gives a null borough,
-    which forms its own group, distinct from 'Unknown'.
+    Trips are counted per pair of location ids first; only these counts are
+    dealt to the roles and joined with the zones.  An id without a zone gives a
+    null borough, which forms its own group, distinct from 'Unknown'.
     """
-    pairs = [F.struct(F.lit(r).alias("role"), F.col(f"{r}_borough").alias("borough")) for r in roles]
-    exploded = enriched.select("taxi_type", F.explode(F.array(*pairs)).alias("rb"))
+    ids = {"pickup": "pu_location_id", "dropoff": "do_location_id"}
+    pairs = trips.groupBy("taxi_type", *[ids[r] for r in roles]).agg(F.count(F.lit(1)).alias("_n"))
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(ids[r]).alias("location_id")) for r in roles]))
+    places = (
+        pairs.select("taxi_type", "_n", each.alias("_p"))
+        .groupBy("taxi_type", "_p.role", "_p.location_id")
+        .agg(F.sum("_n").alias("_n"))
+    )
     return (
-        exploded.groupBy("taxi_type", F.col("rb.role").alias("role"), F.col("rb.borough").alias("borough"))
-        .agg(F.count(F.lit(1)).alias("trips"))
+        places.join(small_side(zones.select("location_id", "borough")), "location_id", "left")
+        .groupBy("taxi_type", "role", "borough")
+        .agg(F.sum("_n").alias("trips"))
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.enrich import join_on_keys
+from farebox.operators.enrich import join_on_keys, small_side
 
 
 def linear_fit(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, min_rows: int = 3) -> DataFrame:
@@ -51,19 +51,15 @@ def linear_fit(df: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, min_r
     )
 
 
-def residuals(
-    df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, small_fit: bool = True
-) -> DataFrame:
-    """``df`` with ``expected`` (the fitted value) and ``residual``; the fit
-    has one row per group and is joined on the group keys.
+def residuals(df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str) -> DataFrame:
+    """``df`` with ``expected`` (the fitted value) and ``residual``.
 
-    ``small_fit`` broadcasts the fit, for fits with a few groups (one per
-    fleet): a shuffle on so few keys would put a whole group in one task.
+    The fit has one row per group.  Unless it is too large, it is sent to the rows:
+    a shuffle on a few keys would put a whole group in one task.
     """
     expected = F.col("intercept") + F.col("b1") * F.col(x1) + F.col("b2") * F.col(x2)
-    coefficients = fit.select(*by, "intercept", "b1", "b2")
     return (
-        join_on_keys(df, F.broadcast(coefficients) if small_fit else coefficients, list(by))
+        join_on_keys(df, small_side(fit.select(*by, "intercept", "b1", "b2")), list(by))
         .withColumn("expected", expected)
         .withColumn("residual", F.col(y) - F.col("expected"))
         .drop("intercept", "b1", "b2")
@@ -71,12 +67,11 @@ def residuals(
 
 
 def large_residuals(
-    df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, k: float = 3.0, small_fit: bool = True
+    df: DataFrame, fit: DataFrame, by: Sequence[str], y: str, x1: str, x2: str, k: float = 3.0
 ) -> DataFrame:
     """Rows whose residual exceeds ``k`` times their group's root mean square
-    residual.  The RMS is an aggregate joined back by group (broadcast, like
-    the fit, when ``small_fit``), so no group is ever gathered in one task."""
-    res = residuals(df, fit, by, y, x1, x2, small_fit)
-    rms = res.groupBy(*by).agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("_s"))
-    side = F.broadcast(rms) if small_fit else rms
-    return join_on_keys(res, side, list(by)).filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")
+    residual.  The fit and the means, a row per group, are checkpointed, so that
+    each is worked out once; no group is ever gathered in one task."""
+    res = residuals(df, fit.checkpoint(), by, y, x1, x2)
+    rms = res.groupBy(*by).agg(F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("_s")).checkpoint()
+    return join_on_keys(res, small_side(rms), list(by)).filter(F.abs("residual") > F.lit(k) * F.col("_s")).drop("_s")

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import duration_minutes, fare_per_mile, parse_trip_time, touches_service_zone, year_month
-from farebox.operators.cleanse import normalize_fleet, union_fleets
+from farebox.functions import duration_minutes, fare_per_mile, touches_service_zone, year_month
+from farebox.operators.cleanse import normalize_fleet, union_fleets, with_parsed_times
 from farebox.operators.dedup import deduplicate_raw
 from farebox.operators.filters import filter_positive_distance
 from farebox.operators.metrics import percentage, share_of_group, solo_share
@@ -200,7 +200,7 @@ def revenue_statement(raw: DataFrame) -> DataFrame:
     A null or NaN amount counts as 0, and so does a charge that the fleet does
     not levy; that charge's column is null.  ``unbalanced`` counts records whose
     total differs from the sum of their charges by half a cent or more."""
-    records = normalize_fleet(deduplicate_raw(raw)).withColumn("pickup_ts", parse_trip_time("raw_pickup"))
+    records = with_parsed_times(normalize_fleet(deduplicate_raw(raw)), pickup_ts="raw_pickup")
     levied = [c for c in CHARGES if c in raw.columns]
     amounts = {c: F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in (*levied, "total_amount")}
     difference = F.abs(amounts["total_amount"] - sum((amounts[c] for c in levied), F.lit(0.0)))

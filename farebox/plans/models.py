@@ -3,7 +3,7 @@ tip classifier, zone demand-profile clusters and a daily volume forecast."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from farebox.functions import duration_minutes
-from farebox.operators.enrich import join_on_keys, join_pickup_zone
+from farebox.operators.enrich import join_on_keys, join_pickup_zone, small_side
 from farebox.operators.filters import filter_year
 from farebox.operators.metrics import daily_counts
 from farebox.operators.regression import large_residuals, linear_fit
@@ -175,21 +175,25 @@ def estimate_durations(past: DataFrame, coming: DataFrame, min_trips: int = 20)
         return trips.withColumns({"_step": F.greatest(step, F.lit(-24)), "_hour": F.hour("pickup_ts")})
 
     keys = ["taxi_type", "_step", "_hour"]
-    seen = keyed(past).select(*keys, "minutes")
+    enough = F.count(F.lit(1)) >= F.when(F.grouping_id() < 3, min_trips).otherwise(1)
+    medians = (
+        keyed(past)
+        .select(*keys, "minutes")
+        .rollup(*keys)
+        .agg(F.grouping_id().alias("_left_out"), F.when(enough, F.percentile_approx("minutes", 0.5, 1000)).alias("_median"))
+        .filter(F.col("_median").isNotNull())
+        .checkpoint()
+    )
     estimated = keyed(coming)
-    medians = []
+    names = []
     for level in range(len(keys), -1, -1):
-        name = f"_median{level}"
-        enough = F.count(F.lit(1)) >= (min_trips if level > 1 else 1)
-        median = F.when(enough, F.percentile_approx("minutes", 0.5, 1000)).alias(name)
-        table = seen.groupBy(*keys[:level]).agg(median)
-        if level:
-            estimated = join_on_keys(estimated, F.broadcast(table), keys[:level], "left")
-        else:
-            estimated = estimated.crossJoin(F.broadcast(table))  # a single row
-        medians.append(name)
-    estimate = F.coalesce(*medians)
-    return estimated.withColumn("estimated_minutes", estimate).filter(estimate.isNotNull()).drop(*medians, "_step", "_hour")
+        names.append(f"_median{level}")
+        own = medians.filter(F.col("_left_out") == 2 ** (len(keys) - level) - 1)
+        own = small_side(own.select(*keys[:level], F.col("_median").alias(names[-1])))
+        # Without keys there is one row at most.
+        estimated = join_on_keys(estimated, own, keys[:level], "left") if level else estimated.join(own, how="left")
+    estimate = F.coalesce(*names)
+    return estimated.withColumn("estimated_minutes", estimate).filter(estimate.isNotNull()).drop(*names, "_step", "_hour")
 
 
 def trip_duration_estimates(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
@@ -248,63 +252,33 @@ def zone_profile_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed
 # ---------------------------------------------------------------- forecast
 
 
-def _seasonal_forecast(daily: DataFrame, anchors: DataFrame, horizon: int, weeks: int) -> DataFrame:
-    """For each fleet's ``anchor`` date, the mean count of the same weekday
-    over the ``weeks`` weeks up to the anchor (absent days count zero), for
-    each of the ``horizon`` days after it."""
-    days = anchors.select(
-        "taxi_type",
-        "anchor",
-        F.explode(F.sequence(F.date_add("anchor", 1), F.date_add("anchor", horizon))).alias("forecast_date"),
-    )
-    history = daily.join(anchors, "taxi_type").filter(
-        (F.col("pickup_date") > F.date_sub("anchor", 7 * weeks)) & (F.col("pickup_date") <= F.col("anchor"))
-    )
-    by_dow = history.groupBy("taxi_type", F.dayofweek("pickup_date").alias("dow")).agg(F.sum("trips").alias("s"))
+def weekday_forecast(daily: DataFrame, last_day: date, horizon: int = 7, weeks: int = 4) -> DataFrame:
+    """Trips expected on each of the ``horizon`` days after ``last_day``, for every
+    fleet in ``daily`` (taxi_type, pickup_date, trips): the mean count of the same
+    weekday over the ``weeks`` weeks up to ``last_day``.  Absent days count zero."""
+    ahead = F.sequence(F.lit(last_day + timedelta(1)), F.lit(last_day + timedelta(horizon)))
+    days = daily.select("taxi_type").distinct().select("taxi_type", F.explode(ahead).alias("date"))
+    recent = daily.filter((F.col("pickup_date") > last_day - timedelta(7 * weeks)) & (F.col("pickup_date") <= last_day))
+    usual = recent.groupBy("taxi_type", F.dayofweek("pickup_date").alias("_weekday")).agg(F.sum("trips").alias("_trips"))
     return (
-        days.withColumn("dow", F.dayofweek("forecast_date"))
-        .join(by_dow, ["taxi_type", "dow"], "left")
-        .select(
-            "taxi_type",
-            "anchor",
-            "forecast_date",
-            (F.coalesce(F.col("s"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"),
-        )
+        days.withColumn("_weekday", F.dayofweek("date"))
+        .join(usual, ["taxi_type", "_weekday"], "left")
+        .select("taxi_type", "date", (F.coalesce("_trips", F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"))
     )
 
 
-def daily_volume_forecast(
-    spark: SparkSession, source_dir: str, horizon: int = 7, weeks: int = 4, min_share: float = 0.1
-) -> DataFrame:
-    """Forecast each fleet's daily clean trips for the ``horizon`` days after
-    its data ends, with the method's held-out error.
+def forecast_error(daily: DataFrame, last_day: date, horizon: int = 7, weeks: int = 4) -> DataFrame:
+    """How far :func:`weekday_forecast` is off per fleet: the mean absolute
+    percentage error of the last ``horizon`` days up to ``last_day``, forecast from
+    the weeks before them.  Days without trips are left out."""
+    seen = daily.select("taxi_type", F.col("pickup_date").alias("date"), "trips").filter(F.col("trips") > 0)
+    both = weekday_forecast(daily, last_day - timedelta(horizon), horizon, weeks).join(seen, ["taxi_type", "date"])
+    off = F.abs(F.col("forecast_trips") - F.col("trips")) / F.col("trips") * F.lit(100.0)
+    return both.groupBy("taxi_type").agg(F.avg(off).alias("error_pct"))
 
-    The data ends at the last date whose count reaches ``min_share`` of the
-    fleet's median daily count, so a few stray late-dated trips do not move
-    the end.  Each forecast day gets the mean count of the same weekday over
-    the ``weeks`` weeks before the end (absent days count zero): a seasonal
-    mean that follows the weekly cycle.  ``backtest_mape`` is the mean
-    absolute percentage error of the same method forecasting the last
-    ``horizon`` observed days from the weeks before them.
-    """
-    daily = daily_counts(clean_trips(spark, source_dir))
-    typical = daily.groupBy("taxi_type").agg(F.percentile_approx("trips", 0.5, 10_000).alias("median"))
-    end = (
-        daily.join(typical, "taxi_type")
-        .filter(F.col("trips") >= F.lit(min_share) * F.col("median"))
-        .groupBy("taxi_type")
-        .agg(F.max("pickup_date").alias("data_end"))
-    )
-    ahead = _seasonal_forecast(daily, end.select("taxi_type", F.col("data_end").alias("anchor")), horizon, weeks)
-    held_out = _seasonal_forecast(
-        daily, end.select("taxi_type", F.date_sub("data_end", horizon).alias("anchor")), horizon, weeks
-    )
-    actual = daily.select("taxi_type", F.col("pickup_date").alias("forecast_date"), F.col("trips").alias("actual"))
-    error = (
-        held_out.join(actual, ["taxi_type", "forecast_date"], "inner")
-        .groupBy("taxi_type")
-        .agg(F.avg(F.abs(F.col("forecast_trips") - F.col("actual")) / F.col("actual") * F.lit(100.0)).alias("backtest_mape"))
-    )
-    return ahead.join(error, "taxi_type", "left").select(
-        "taxi_type", "forecast_date", "forecast_trips", F.col("anchor").alias("data_end"), "backtest_mape"
-    )
+
+def daily_volume_forecast(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+    """Forecast each fleet's daily clean trips for the week after ``year``.  Trips
+    picked up in other years are late reports or clock errors and count for nothing."""
+    trips = clean_trips(spark, source_dir, pickup_dates=(date(year, 1, 1), date(year + 1, 1, 1)))
+    return weekday_forecast(daily_counts(filter_year(trips, year)), date(year, 12, 31))

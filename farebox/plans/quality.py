@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from farebox.functions import duration_minutes, parse_trip_time
-from farebox.operators.cleanse import REJECT_REASONS, non_negative, reject_reason
+from farebox.functions import duration_minutes
+from farebox.operators.cleanse import REJECT_REASONS, non_negative, reject_reason, with_trip_times
 from farebox.operators.dedup import copy_groups
 from farebox.operators.enrich import BROADCAST_MAX_ROWS, has_at_most, small_side
 from farebox.operators.filters import filter_year
@@ -50,8 +50,8 @@ def quality_counts(raw: DataFrame, lookup: DataFrame, year: int = 2023) -> DataF
     All row checks come from one pass with conditional counts; the copy
     count groups rows by all columns (see :mod:`farebox.operators.dedup`).
     """
-    pickup, dropoff = parse_trip_time("raw_pickup"), parse_trip_time("raw_dropoff")
-    flagged = _zone_flags(raw, lookup)
+    pickup, dropoff = F.col("pickup_ts"), F.col("dropoff_ts")
+    flagged = with_trip_times(_zone_flags(raw, lookup))
     checks = {
         "bad_pickup": pickup.isNull(),
         "bad_dropoff": dropoff.isNull(),
@@ -176,7 +176,7 @@ def vendor_rejection_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows each technology provider (VendorID) sends per fleet, how many
     fail validation, the rejected percentage and the count per first reason,
     so the owner of each feed sees its own error rate.  One pass."""
-    raw = unified_raw(spark, source_dir).withColumn("_reason", reject_reason())
+    raw = with_trip_times(unified_raw(spark, source_dir)).withColumn("_reason", reject_reason())
     per_reason = [F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
     agg = raw.groupBy("taxi_type", "VendorID").agg(
         F.count(F.lit(1)).alias("raw_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farebox.functions import fare_per_mile, month_name
-from farebox.operators.enrich import attach_statistics, enrich_trips
+from farebox.operators.enrich import attach_statistics
 from farebox.operators.filters import (
     filter_by_label,
     filter_positive_distance,
@@ -110,7 +110,7 @@ def fare_per_mile_rows(
 def published_results(trips: DataFrame, zone_lookup: DataFrame, counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The twelve published results, keyed by result name, as lazy plans."""
     if counts is None:
-        counts = borough_counts(enrich_trips(trips, zone_lookup))
+        counts = borough_counts(trips, zone_lookup)
     top = rank_boroughs(counts)
     out: dict[str, DataFrame] = {}
     for fleet, prefix in ((YELLOW, "yellow"), (GREEN, "green")):
@@ -133,12 +133,12 @@ def published_results(trips: DataFrame, zone_lookup: DataFrame, counts: DataFram
 
 def borough_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean trips per fleet, role (pickup or drop-off) and borough."""
-    return borough_counts(enriched_trips(spark, source_dir))
+    return borough_counts(clean_trips(spark, source_dir), zones(spark, source_dir))
 
 
 def top_boroughs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five busiest boroughs per fleet and role, with their rank."""
-    return rank_boroughs(borough_counts(enriched_trips(spark, source_dir)), k=5)
+    return rank_boroughs(borough_counts(clean_trips(spark, source_dir), zones(spark, source_dir)), k=5)
 
 
 def short_expensive_trips_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def publish_report(spark: SparkSession, source: str | TripTables, root: str | No
     write_clean_table(clean, clean_path, by_month=False)
     trips = spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
     lookup = zones(spark, source)
-    counts = borough_counts(enrich_trips(trips, lookup)).checkpoint(eager=True)
+    counts = borough_counts(trips, lookup).checkpoint(eager=True)
     results = published_results(trips, lookup, counts)
     root = root or work_dir(spark, "trip_reports")
     paths = publish_run(results, root, run_id)

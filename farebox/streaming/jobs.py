@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DateType, DoubleType
 
-from farebox.operators.cleanse import cleanse_normalized, reject_reason
+from farebox.operators.cleanse import cleanse_normalized, reject_reason, with_trip_times
 from farebox.operators.enrich import small_side
 from farebox.operators.quantiles import label_by_fences
 from farebox.plans.common import zones
@@ -67,7 +67,7 @@ def quarantine_stream(
     spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Rejected raw rows with the first reason they failed, as a stream."""
-    raw = unified_trip_stream(spark, paths, max_files_per_trigger)
+    raw = with_trip_times(unified_trip_stream(spark, paths, max_files_per_trigger))
     return raw.select(
         "taxi_type",
         "raw_pickup",
@@ -277,7 +277,7 @@ def stream_daily_anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFra
 
 LATE_SCHEMA = _schema(
     [("taxi_type", StringType()), ("pickup_ts", TimestampNTZType()), ("pu_location_id", LongType()),
-     ("batch_id", LongType()), ("arrival_row", LongType()), ("seen_max_pickup_ts", TimestampNTZType()),
+     ("batch_id", LongType()), ("arrival_file", StringType()), ("arrival_row", LongType()), ("seen_max_pickup_ts", TimestampNTZType()),
      ("minutes_late", DoubleType())]
 )
 MARK_SCHEMA = _schema([("taxi_type", StringType()), ("batch_id", LongType()), ("max_pickup_ts", TimestampNTZType())])
@@ -339,16 +339,18 @@ def audit_late_arrivals(
     marks = table + "_marks"
 
     def audit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for the late trips and again for the marks
         prior = read_table(spark, marks, MARK_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
         late = flag_late_rows(batch, prior, allowed_minutes, mark_years)
         late.select(
             "taxi_type", "pickup_ts", "pu_location_id", F.lit(batch_id).cast("long").alias("batch_id"),
-            "arrival_row", "seen_max_pickup_ts", "minutes_late",
+            "arrival_file", "arrival_row", "seen_max_pickup_ts", "minutes_late",
         ).write.mode("append").parquet(table)
         marked = batch if mark_years is None else batch.filter(F.year("pickup_ts").between(*mark_years))
         marked.groupBy("taxi_type").agg(F.max("pickup_ts").alias("max_pickup_ts")).select(
             "taxi_type", F.lit(batch_id).cast("long").alias("batch_id"), "max_pickup_ts"
         ).write.mode("append").parquet(marks)
+        batch.unpersist()
 
     clean = cleanse_normalized(
         unified_trip_stream(spark, paths, max_files_per_trigger=FILES_PER_TRIGGER),

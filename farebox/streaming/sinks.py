@@ -65,12 +65,15 @@ def append_updates(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if after_batch is not None:
+            tagged.persist()  # computed for the append, and read again afterwards
         writer = tagged.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if after_batch is not None:
             after_batch(tagged, batch_id)
+            tagged.unpersist()
 
     return (
         aggregated.writeStream.outputMode("update")

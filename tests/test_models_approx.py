@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -42,32 +43,33 @@ def test_fare_fit_matches_least_squares(spark, sf0001):
 
 
 def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, sf0001):
-    got = models.daily_volume_forecast(spark, sf0001).toPandas()
-    pdf = _clean_pdf(spark, sf0001)
+    got = models.daily_volume_forecast(spark, sf0001)
+    assert got.dtypes == [("taxi_type", "string"), ("date", "date"), ("forecast_trips", "double")]
+    got, pdf = got.toPandas(), _clean_pdf(spark, sf0001)
     pdf["d"] = pdf.pickup_ts.dt.normalize()
     for fleet, rows in pdf.groupby("taxi_type"):
         daily = rows.groupby("d").size()
-        end = daily[daily >= 0.1 * daily.median()].index.max()
-        g = got[got.taxi_type == fleet].sort_values("forecast_date")
-        assert len(g) == 7
-        for _, r in g.iterrows():
-            day = pd.Timestamp(r.forecast_date)
-            same = [day - pd.Timedelta(days=7 * k) for k in range(1, 6)]
-            same = [d for d in same if end - pd.Timedelta(days=28) < d <= end]
-            want = sum(daily.get(d, 0) for d in same) / 4.0
-            assert math.isclose(r.forecast_trips, want)
-        # Held-out error: the same rule forecasting the last seven observed days.
-        errors = []
-        for k in range(7):
-            day = end - pd.Timedelta(days=6 - k)
-            if daily.get(day, 0) == 0:
-                continue
-            anchor = end - pd.Timedelta(days=7)
-            same = [day - pd.Timedelta(days=7 * j) for j in range(1, 6)]
-            same = [d for d in same if anchor - pd.Timedelta(days=28) < d <= anchor]
-            f = sum(daily.get(d, 0) for d in same) / 4.0
-            errors.append(abs(f - daily[day]) / daily[day] * 100)
-        assert math.isclose(g.backtest_mape.iloc[0], sum(errors) / len(errors))
+        own = got[got.taxi_type == fleet].sort_values("date")
+        assert [str(d) for d in own.date] == [f"2024-01-0{k}" for k in range(1, 8)]
+        for _, r in own.iterrows():
+            same = [pd.Timestamp(r.date) - pd.Timedelta(days=7 * k) for k in range(1, 5)]
+            assert math.isclose(r.forecast_trips, sum(daily.get(d, 0) for d in same) / 4.0)
+
+
+def test_trips_of_other_years_do_not_move_the_forecast(spark, sf0001, tmp_path):
+    before = sorted(map(tuple, models.daily_volume_forecast(spark, sf0001).collect()))
+    for table, pickup in (("yellow_trips", "tpep_pickup_datetime"), ("green_trips", "lpep_pickup_datetime")):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        late = rows.withColumn(pickup, F.concat(F.lit("2024-01-0"), F.pmod(F.xxhash64(pickup), F.lit(9)) + 1, F.lit(" 08:00:00")))
+        rows.union(late).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert sorted(map(tuple, models.daily_volume_forecast(spark, str(tmp_path)).collect())) == before
+
+
+def test_forecast_error_of_a_made_up_series(spark):
+    """Twenty trips every day, and thirty on the last."""
+    days = spark.range(35).selectExpr("'a' AS taxi_type", "date_add(date'2023-11-27', int(id)) AS pickup_date", "if(id = 34, 30, 20) AS trips")
+    error = models.forecast_error(days, date(2023, 12, 31)).collect()
+    assert len(error) == 1 and math.isclose(error[0].error_pct, 100 / 3 / 7)
 
 
 def test_tips_are_predicted_for_each_held_out_trip(spark):

@@ -78,7 +78,7 @@ def test_dirty_csv_cleanses_in_both_modes(spark):
 
 def test_dirty_csv_pickups_short_expensive_and_fare_per_mile(spark):
     trips = cleanse_trips(_dirty(spark))
-    counts = borough_counts(enrich_trips(trips, _zones(spark)), roles=("pickup",))
+    counts = borough_counts(trips, _zones(spark), roles=("pickup",))
     got = {r.borough: r.trips for r in counts.collect()}
     assert got == {"Manhattan": 5, "Queens": 2, "Unknown": 1, None: 1}
     weekdays = short_expensive_by_weekday(trips).collect()

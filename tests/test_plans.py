@@ -8,7 +8,7 @@ import io
 import pytest
 
 from farebox.operators.quantiles import narrow_ranges
-from farebox.plans import calendar, fares, quality, reports, routes
+from farebox.plans import calendar, fares, ingest, models, quality, reports, routes
 from farebox.plans.common import clean_trips
 from farebox.plans.ingest import write_table
 from farebox.plans.reports import fare_per_mile_rows
@@ -44,7 +44,7 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 
 def test_zone_joins_are_broadcast_and_scans_pruned(spark, sf0001):
-    text = plan_text(reports.top_boroughs(spark, sf0001), "simple")
+    text = plan_text(ingest.enrich_trips_with_zones(spark, sf0001), "simple")
     assert text.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in text
     # Only the columns the job needs are read from the raw trips.
@@ -104,3 +104,37 @@ def test_quantiles_shuffle_counts_and_not_trips(spark):
     trips = lines[: next(i for i, line in enumerate(lines) if "Join" in line)]
     # From the rows up, the first thing after the join is their counting.
     assert "partial_count" in trips[-1] and "Exchange" in trips[-2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.solo_trip_share, reports.daily_volume_anomalies, models.fare_linear_fit, fares.monthly_fleet_summary,
+     fares.monthly_revenue_statement, quality.vendor_rejection_rates, quality.out_of_period_trips, ingest.ingest_clean_trips_truncated],
+    ids=lambda j: j.__name__,
+)
+def test_times_are_parsed_once_per_raw_row(spark, sf0001, job):
+    """Both times of a row, or one: filters and columns use what was parsed."""
+    text = plan_text(job(spark, sf0001), "simple")
+    assert 0 < text.count("regexp_extract(") <= 2 * text.count("Generate inline") <= 2 * text.count("FileScan parquet")
+
+
+def test_duration_estimates_read_each_raw_table_twice(spark, sf0001):
+    past = models.estimate_durations
+    seen = []
+
+    def counted(*frames):
+        seen.extend(plan_text(f, "simple").count("FileScan parquet") for f in frames)
+        out = past(*frames)
+        seen.append(plan_text(out, "simple").count("FileScan parquet"))
+        return out
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "estimate_durations", counted)
+        models.trip_duration_estimates(spark, sf0001)
+    assert seen == [2, 2, 2]  # once to learn, and once for the trips to come
+
+
+def test_zones_are_joined_to_counts(spark, sf0001):
+    lines = plan_text(reports.borough_trip_counts(spark, sf0001), "simple").splitlines()
+    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    assert sum("HashAggregate" in line for line in lines[join:]) == 4
