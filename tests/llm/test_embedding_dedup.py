@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from farebox.llm.embedding_dedup import near_vectors
+from farebox.llm.embedding_dedup import encode, near_vectors, undecided
 
 KIND = "vec_id long, embedding array<float>, label int, score string"
 
@@ -50,3 +50,25 @@ def test_links_equal_all_cosines(spark):
 
 def test_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], KIND)).count() == 0
+
+
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    up, side, near = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [1.0, 0.01, 0.0]
+    rows = [(1, up, 1, "x"), (1, side, 1, "x"), (2, near, 1, "x"), (3, side, 1, "x"), (3, side, 1, "x"), (4, None, 1, "x"), (4, up, 2, "x"), (None, up, 1, "x")]
+    got = sorted((tuple(r)[:3] for r in near_vectors(spark.createDataFrame(rows, KIND)).collect()), key=str)
+    assert got == sorted([(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (4, 0, 4), (4, 0, 4), (None, 0, None)], key=str)
+
+
+def test_estimates_rule_out_only_distant_pairs():
+    """Close pairs stay in at every size; most pairs of cosine 0.9 are out."""
+    rng = np.random.default_rng(8)
+    for size in (8, 64, 100, 384):
+        base = rng.standard_normal((300, size))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        away = rng.standard_normal(base.shape)
+        away -= (away * base).sum(axis=1, keepdims=True) * base
+        away /= np.linalg.norm(away, axis=1, keepdims=True)
+        for cosine, least, most in ((0.981, 0.99, 1), (0.9, 0, 0.35 if size >= 64 else 1)):
+            other = cosine * base + np.sqrt(1 - cosine**2) * away
+            stay = [undecided(*encode(np.stack([a, b])), 0).all() for a, b in zip(base, other)]
+            assert least <= np.mean(stay) <= most, (size, cosine, np.mean(stay))
