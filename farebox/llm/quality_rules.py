@@ -226,5 +226,5 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Documents are matched by doc_id; where several share one, or have none, all
     of them stay if any passes.
     """
-    good = judge_documents(docs).where("kept").select(F.col("doc_id").alias("_good")).distinct()
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("_good")), "left_semi")
+    good = judge_documents(docs).where("kept").select("doc_id").distinct()
+    return docs.alias("all").join(good.alias("good"), F.expr("all.doc_id <=> good.doc_id"), "left_semi")

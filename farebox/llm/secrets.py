@@ -85,13 +85,15 @@ def secret_spans(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known, at, reached = sorted(spans), 0, 0
     for m in CANDIDATE.finditer(text):
         token, start, end = m[0], m.start(), m.end()
-        if token.isalpha() or token.isdigit() or len(set(token)) < 8:
-            continue
-        if any(a < end and start < b for a, _, b in known):
-            continue
+        while at < len(known) and known[at][0] < end:
+            reached, at = max(reached, known[at][2]), at + 1
+        if reached > start:
+            continue  # part of it is known already
+        if token.isalpha() and token[1:].islower():
+            continue  # a word: unknown ones are as new to the compressor as random ones
         if SENSITIVE.search(text, max(0, start - REACH), start):
             around = text[max(0, start - SURROUNDING) : start] + text[end : end + SURROUNDING]
             if novelty(token, around) >= MIN_NOVELTY:

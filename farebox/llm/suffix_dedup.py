@@ -174,8 +174,11 @@ _OPEN = np.dtype([("at", "<u4"), ("n", "<u4"), ("anchor", "<u4")])
 
 def _first_of_each(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first stretch of each anchor and content, in their order, and the
-    others."""
+    others.  Rows that are the same document have the same stretches; these are
+    one, and no repeats."""
     found = found[np.lexsort((found["at"], found["row"], found["doc"], found["content"], found["anchor"]))]
+    if len(found):
+        found = found[np.insert(found[1:] != found[:-1], 0, True)]
     again = np.zeros(len(found), bool)
     again[1:] = (found["anchor"][1:] == found["anchor"][:-1]) & (found["content"][1:] == found["content"][:-1])
     return found[~again], found[again]
@@ -401,10 +404,14 @@ def cut_spans(text: bytes, records: list[bytes]) -> tuple[bytes, int]:
 
 
 def _key(docs: DataFrame) -> DataFrame:
-    """doc and row tell rows apart: the id (null before all), and for rows that
-    share one a hash of the text."""
-    return docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))).withColumn(
-        "_row", F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1))
+    """text, `rest` (all other columns), and _doc and _row, which tell documents
+    apart: the id (null before all), and for those that share one a hash of the
+    text."""
+    return docs.select(
+        "text",
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_doc"),
+        F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1)).alias("_row"),
     )
 
 
@@ -447,14 +454,15 @@ def repeated_spans(docs: DataFrame, anchor_bytes: int = SHARD_BYTES) -> DataFram
 
 
 def remove_repeats(docs: DataFrame, anchor_bytes: int = SHARD_BYTES) -> DataFrame:
-    """`docs` with the columns kept_bytes, n_bytes, n_removed and n_spans.
+    """kept_bytes, n_bytes, n_removed and n_spans for every row of `docs`, with its
+    columns other than text as `rest`.
 
     A null text is an empty one.  Rows with the same doc_id and text are one
-    document and get the same result; other rows that share a doc_id are
-    documents of their own, in the order of a hash.  Null ids come first.
+    document: they get the same result and do not repeat each other.  Other rows
+    that share a doc_id are documents of their own, in the order of a hash.  Null
+    ids come first.
     """
     both = _key(docs).join(repeated_spans(docs, anchor_bytes), ["_doc", "_row"], "left")
-    names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -464,26 +472,28 @@ def remove_repeats(docs: DataFrame, anchor_bytes: int = SHARD_BYTES) -> DataFram
             left = np.array([len(k) for k, _ in cut], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(block[c] for c in names),
+                    block["rest"],
+                    block["text"].is_valid(),
                     pa.array([k for k, _ in cut], pa.binary()),
                     pa.array(sizes),
                     pa.array(sizes - left),
                     pa.array([r for _, r in cut], pa.int64()),
                 ],
-                [*names, "kept_bytes", "n_bytes", "n_removed", "n_spans"],
+                ["rest", "has_text", "kept_bytes", "n_bytes", "n_removed", "n_spans"],
             )
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("kept_bytes", T.BinaryType())])
+    rows = both.select("rest", "text", "_parts")
+    schema = T.StructType([rows.schema["rest"]]).add("has_text", T.BooleanType()).add("kept_bytes", T.BinaryType())
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, T.LongType())
-    return both.select(*names, "_parts").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses to passages that stood earlier in the corpus."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeats(docs).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+        "rest.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
 
 
@@ -492,7 +502,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     n_chars adjusted.  Characters that a cut runs through go as a whole."""
     kept = F.col("kept_bytes").cast("string")
     whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("text").isNotNull(), F.when(F.is_valid_utf8(kept), kept).otherwise(whole))
-    cut = remove_repeats(docs).withColumn("text", text)
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", n_chars).select(docs.columns)
+    text = F.when(F.col("has_text"), F.when(F.is_valid_utf8(kept), kept).otherwise(whole))
+    cut = remove_repeats(docs).select("rest", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farebox.llm import suffix_dedup as sd
+from farebox.llm.quality_rules import keep_good_documents
 
 
 def plain_removal(rows):
@@ -73,14 +74,14 @@ def test_removed_bytes(monkeypatch, documents, shard):
     monkeypatch.setattr(sd, "_search_shards", small)
     rows = [*corpus(3), (100, None), (101, "")]
     expected = plain_removal([(i, (t or "").encode()) for i, t in rows])
-    got = {r.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in sd.remove_repeats(documents(rows)).collect()}
+    got = {r.rest.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in sd.remove_repeats(documents(rows)).collect()}
     assert got == expected
 
 
 def test_frequent_anchors_are_searched_by_window(documents):
     rows = corpus(4)
     got = sd.remove_repeats(documents(rows), anchor_bytes=600).collect()
-    assert {r.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in got} == plain_removal([(i, t.encode()) for i, t in rows])
+    assert {r.rest.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in got} == plain_removal([(i, t.encode()) for i, t in rows])
 
 
 def test_shards_are_bounded():
@@ -145,6 +146,23 @@ def test_settling_piece_by_piece(monkeypatch, anchor_bytes):
     assert not pieces["spans"] & set(first.values())
 
 
+def test_a_document_that_is_there_twice_keeps_its_text(documents):
+    text = " ".join(str(k * k) for k in range(150))
+    rows = [(7, text), (7, text), (8, "new " + text), (9, text + text), (9, text + text), (9, text + text)]
+    want = plain_removal({(i, t.encode()) for i, t in rows})
+    for anchor_bytes in (1 << 20, 300):
+        got = sd.remove_repeats(documents(rows), anchor_bytes).collect()
+        assert sorted((r.rest.doc_id, bytes(r.kept_bytes), r.n_spans) for r in got) == sorted((i, *want[i]) for i, _ in rows)
+
+
+def test_stage_takes_columns_of_any_name(spark, documents):
+    names = ("n_bytes", "n_removed", "n_spans", "kept_bytes", "rest", "has_text", "_doc", "_row", "_parts", "_good")
+    docs = documents([(1, "a"), (2, "")]).selectExpr("*", *[f"'{n}' AS {n}" for n in names])
+    got = sd.cut_repeated_passages(spark, docs, "")
+    assert got.columns == docs.columns and sorted(got.collect(), key=str) == sorted(docs.collect(), key=str)
+    assert keep_good_documents(spark, docs, "").columns == docs.columns
+
+
 def test_stage_keeps_rows_and_columns(spark, documents):
     passage = "é" + " ".join(f"{k * k}é" for k in range(50)) + " a made-up passage"
     rows = [(1, passage), (1, passage), (1, "other"), (None, passage + " end"), (2, "è" + passage[1:]), (3, None)]
