@@ -60,7 +60,7 @@ def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
 
 
 def test_estimates_rule_out_only_distant_pairs():
-    """Close pairs stay in at every size; most pairs of cosine 0.9 are out."""
+    """Close pairs stay in at every size; nearly all pairs of cosine 0.85 are out."""
     rng = np.random.default_rng(8)
     for size in (8, 64, 100, 384):
         base = rng.standard_normal((300, size))
@@ -68,7 +68,7 @@ def test_estimates_rule_out_only_distant_pairs():
         away = rng.standard_normal(base.shape)
         away -= (away * base).sum(axis=1, keepdims=True) * base
         away /= np.linalg.norm(away, axis=1, keepdims=True)
-        for cosine, least, most in ((0.981, 0.99, 1), (0.9, 0, 0.35 if size >= 64 else 1)):
+        for cosine, least, most in ((0.981, 0.99, 1), (0.85, 0, 0.1 if size >= 64 else 1)):
             other = cosine * base + np.sqrt(1 - cosine**2) * away
             stay = [undecided(*encode(np.stack([a, b])), 0).all() for a, b in zip(base, other)]
             assert least <= np.mean(stay) <= most, (size, cosine, np.mean(stay))
