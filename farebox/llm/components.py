@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from farebox.sources.workspace import work_dir
 
 
+def with_smallest(links: DataFrame) -> DataFrame:
+    """The links with `m`, the smallest `b` of each `a`.
+
+    A hub may have a third of all links.  Its minimum is combined before the
+    shuffle and written before the join: both sides of the join are then plain
+    shuffles, whose large partitions Spark splits, with the minimum copied to each.
+    """
+    return links.join(links.groupBy("a").agg(F.min("b").alias("m")).checkpoint(), "a")
+
+
 def _toward_smallest(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and
     its neighbours, then every smaller neighbour and the node to the smallest."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m"))
-    large = (
-        both.join(least, "a")
-        .where("b > a")
-        .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-        .distinct()
-    )
-    least = large.groupBy("a").agg(F.min("b").alias("m"))
-    rest = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return least.select("a", F.col("m").alias("b")).union(rest).distinct()
+    large = with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+    small = with_smallest(large.distinct().checkpoint())
+    ends = F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+    return small.select(ends.alias("l")).select("l.a", "l.b").where("a > b").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
