@@ -18,6 +18,7 @@ together, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,21 +40,21 @@ ROWS_AT_ONCE = 512
 BLOCK_VECTORS = 8192
 
 
-def rotated(unit: np.ndarray) -> np.ndarray:
-    """Unit vectors after random rotations, as many side by side as give enough
-    signs, and scaled so that all together keep the length."""
-    size = unit.shape[1]
+@lru_cache
+def rotations(size: int) -> np.ndarray:
+    """Random rotations side by side, as many as give enough signs, and scaled so
+    that all together keep a vector's length."""
     rng = np.random.default_rng(SEED)
     number = max(1, -(-SIGNS // size))
     turns = np.hstack([np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(number)])
-    return (unit @ turns)[:, :SIGNS] / np.sqrt(number)
+    return turns[:, :SIGNS] / np.sqrt(number)
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each vector the signs of each band as a number, the correction factor,
     and the vector in bytes."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    turned = rotated(unit)
+    turned = unit @ rotations(unit.shape[1])
     signs = turned > 0
     codes = signs.reshape(len(unit), BANDS, BAND_BITS) @ (1 << np.arange(BAND_BITS))
     factor = np.abs(turned).sum(axis=1) / np.sqrt(SIGNS)
@@ -69,7 +70,7 @@ def undecided(codes: np.ndarray, factor: np.ndarray, small: np.ndarray, band: in
     """Flags for the vectors with a pair whose cosine may reach MIN_COSINE."""
     size = small.shape[1]
     length = np.linalg.norm(small.astype(float), axis=1)
-    turned = rotated(small / length[:, None])
+    turned = small / length[:, None] @ rotations(size)
     signs = np.where(codes[:, :, None] >> np.arange(BAND_BITS) & 1, 1.0, -1.0).reshape(len(codes), SIGNS) / np.sqrt(SIGNS)
     # The estimate is off by the part of the other vector that is at right angles to
     # this one, as seen by its signs, and by what the bytes leave out.
