@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from farebox.sources.workspace import work_dir
 
+#: Keys that the links of one node are dealt to.
+SPREAD = 16
+
 
 def with_smallest(links: DataFrame) -> DataFrame:
     """The links with `m`, the smallest `b` of each `a`.
 
-    A hub may have a third of all links.  Its minimum is combined before the
-    shuffle and written before the join: both sides of the join are then plain
-    shuffles, whose large partitions Spark splits, with the minimum copied to each.
+    A hub may have a third of all links.  They are dealt to SPREAD keys, each with a
+    copy of the minimum, so that they meet it in several tasks.
     """
-    return links.join(links.groupBy("a").agg(F.min("b").alias("m")).checkpoint(), "a")
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("b"), F.lit(SPREAD)).cast("int")
+    return links.withColumn("part", part).join(copies, ["a", "part"]).drop("part")
 
 
 def _toward_smallest(links: DataFrame) -> DataFrame:
@@ -23,7 +28,7 @@ def _toward_smallest(links: DataFrame) -> DataFrame:
     its neighbours, then every smaller neighbour and the node to the smallest."""
     both = links.union(links.select("b", "a"))
     large = with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-    small = with_smallest(large.distinct().checkpoint())
+    small = with_smallest(large.distinct())
     ends = F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
     return small.select(ends.alias("l")).select("l.a", "l.b").where("a > b").distinct()
 
