@@ -4,8 +4,9 @@ The merges of a word are found with a segment tree over its adjacent pairs:
 every leaf holds a pair's rank and position, every inner node the smaller of
 its children, so the root is the leftmost pair of the lowest rank.  A merge
 changes three leaves and the nodes above them.  The trees of many words of
-about the same length are worked in step as numpy arrays, and each task keeps
-the ids of the words it has met.
+about the same length are worked in step as numpy arrays; the last few, which
+take the longest, are finished one by one.  Each task keeps the ids of the words
+it has met.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ STORED_WORDS = 1_000_000
 #: White space as Unicode defines it (str.split also cuts at four separators).
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-NO_PAIR = np.iinfo(np.int64).max
+NO_PAIR = int(np.iinfo(np.int64).max)
+#: With fewer words than this left, a numpy call costs more than plain steps.
+FEW_WORDS = 24
 
 
 def byte_symbols() -> list[str]:
@@ -49,6 +52,7 @@ class MergeTable:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)[order]
+        self.pairs = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row in the table, and whether there is one; ids under 0 have none."""
@@ -79,7 +83,7 @@ class MergeTable:
             tree[:, level : 2 * level] = pairs.min(axis=2)
 
         row = np.flatnonzero(tree[:, 1] != NO_PAIR)
-        while len(row):
+        while len(row) >= FEW_WORDS:
             at = tree[row, 1] % width + 1
             gone = after[row, at]
             ids[row, at] = self.merged[self.find(ids[row, at], ids[row, gone])[0]]
@@ -97,8 +101,33 @@ class MergeTable:
                     tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
                     node = node // 2
             row = row[tree[row, 1] != NO_PAIR]
+        for i in row.tolist():
+            ids[i] = self._merge_one(ids[i].tolist(), after[i].tolist(), before[i].tolist(), tree[i].tolist())
         return ids[:, 1:-1]
 
+    def _merge_one(self, ids: list[int], after: list[int], before: list[int], tree: list[int]) -> list[int]:
+        """Finish one row: its ids, their neighbours and its tree."""
+        width = len(tree) // 2
+        while tree[1] != NO_PAIR:
+            at = tree[1] % width + 1
+            gone, left = after[at], before[at]
+            ids[at] = self.pairs[ids[at] * self.size + ids[gone]][1]
+            ids[gone] = -1
+            after[at] = after[gone]
+            before[after[gone]] = at
+            for leaf in (gone, at, left) if left else (gone, at):
+                one, two = ids[leaf], ids[after[leaf]]
+                pair = self.pairs.get(one * self.size + two) if one >= 0 and two >= 0 else None
+                node = width + leaf - 1
+                tree[node] = pair[0] * width + leaf - 1 if pair else NO_PAIR
+                while node > 1:
+                    node //= 2
+                    least = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == least:
+                        break  # nothing changes further up
+                    tree[node] = least
+        return ids
+
 
 class WordBpe:
     """Encoder and decoder for a lower-casing vocabulary file with word ends."""

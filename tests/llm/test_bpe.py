@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -40,6 +43,16 @@ def test_odd_texts(both):
         same(both, text)
 
 
+def test_very_long_words(both):
+    """Words of random letters, alone and beside so many that they merge in step."""
+    rng = random.Random(4)
+    long = ["".join(rng.choices("etaoinshr", k=n)) for n in (40_000, 1_000, *[600] * 40)]
+    started = time.perf_counter()
+    same(both, long[0])
+    assert time.perf_counter() - started < 8  # a step that reads the whole word takes minutes
+    same(both, " ".join(long))
+
+
 def test_every_letter(both):
     """Characters of the first two planes, a block at a time (surrogates are no text)."""
     for start in range(0, 0x20000, 0x100):
