@@ -78,18 +78,38 @@ class TierPool:
             yield self.longest, [p for t in reversed(self.tiers) for p in self.waiting[t]]
 
 
-def deal_steps(windows: list[tuple[int, list[tuple]]], step_tokens: int) -> list[tuple[int, int]]:
-    """(tier, step) of each window.  The windows of a tier go to steps of about
-    `step_tokens` tokens, in turns back and forth by attention cost."""
-    dealt: list = [None] * len(windows)
-    for tier in {size for size, _ in windows}:
-        own = [i for i, (size, _) in enumerate(windows) if size == tier]
-        own.sort(key=lambda i: -sum(p[2] * p[2] for p in windows[i][1]))
-        steps = max(1, round(len(own) * tier / step_tokens))
-        for k, i in enumerate(own):
-            turn, place = divmod(k, steps)
-            dealt[i] = (tier, place if turn % 2 == 0 else steps - 1 - place)
-    return dealt
+class StepDealer:
+    """Deals the windows of each tier to training steps of `step_tokens` tokens.
+
+    Windows wait until they fill a step, so only a tier's last step may be
+    smaller.  What waits is less than a step for each tier.
+    """
+
+    def __init__(self, step_tokens: int = STEP_TOKENS):
+        self.step_tokens = step_tokens
+        self.waiting: dict[int, list[list[tuple]]] = {}
+        self.steps = 0
+
+    def add(self, size: int, pieces: list[tuple]) -> None:
+        self.waiting.setdefault(size, []).append(pieces)
+
+    def dealt(self, last: bool = False) -> Iterator[tuple[int, int, list[tuple]]]:
+        """(size, step, pieces) of the windows that fill steps; with `last`, of
+        all.  They go to the steps in turns back and forth by attention cost."""
+        for size, windows in self.waiting.items():
+            each = max(1, self.step_tokens // size)
+            steps = len(windows) // each
+            ready, rest = windows[: steps * each], windows[steps * each :]
+            ready.sort(key=lambda pieces: -sum(p[2] * p[2] for p in pieces))
+            for k, pieces in enumerate(ready):
+                turn, place = divmod(k, steps)
+                yield size, self.steps + (place if turn % 2 == 0 else steps - 1 - place), pieces
+            self.steps += steps
+            if last and rest:
+                yield from ((size, self.steps, pieces) for pieces in rest)
+                self.steps += 1
+                rest = []
+            self.waiting[size] = rest
 
 
 def pack_documents(
@@ -113,28 +133,28 @@ def pack_documents(
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool = encoder_of(tokenizer), TierPool(tiers)
+        encoder, pool, dealer = encoder_of(tokenizer), TierPool(tiers), StepDealer(step_tokens)
         base = TaskContext.get().partitionId() << 33
-        made = steps_made = 0
-
-        def rows(windows: list) -> pa.RecordBatch:
-            nonlocal made, steps_made
-            out: list[list] = [[] for _ in range(9)]
-            dealt = deal_steps(windows, step_tokens)
-            known = {key: base + steps_made + i for i, key in enumerate(sorted(set(dealt)))}
-            steps_made += len(known)
-            for (size, pieces), key in zip(windows, dealt):
+        made = 0
+
+        def deal(windows: Iterable[tuple[int, list[tuple]]]) -> None:
+            # Pieces take their own ids along: those of whole documents need not wait for a step.
+            for size, pieces in windows:
+                cut = [(d, at, n, ids[at : at + n].astype("<u4").tobytes(), len(ids)) for (d, ids), at, n in pieces]
+                dealer.add(size, cut)
+
+        def rows(last: bool = False) -> Iterator[pa.RecordBatch]:
+            nonlocal made
+            out: list[list] = [[] for _ in arrow]
+            for size, step, pieces in dealer.dealt(last):
                 offset = 0
-                for (doc_id, ids), start, length in pieces:
-                    cut = ids[start : start + length].astype("<u4").tobytes()
-                    values = (doc_id, start, length, cut, len(ids), base + made, offset, size)
-                    for column, value in zip(out, (*values, known[key])):
+                for piece in pieces:
+                    for column, value in zip(out, (*piece, base + made, offset, size, base + step)):
                         column.append(value)
-                    offset += length
+                    offset += piece[2]
                 made += 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(out, arrow.types)], schema=arrow
-            )
+            if out[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, arrow.types)], schema=arrow)
 
         for block in text_blocks(batches):
             full = []
@@ -145,11 +165,11 @@ def pack_documents(
                 full += [(longest, [(doc, at, longest)]) for at in range(0, whole, longest)]
                 if total > whole:
                     pool.add(doc, whole, total - whole)
-            full += pool.windows()
-            if full:
-                yield rows(full)
-        if rest := list(pool.windows(last=True)):
-            yield rows(rest)
+            deal(full)
+            deal(pool.windows())
+            yield from rows()
+        deal(pool.windows(last=True))
+        yield from rows(last=True)
 
     schema = T.StructType(
         [

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from farebox.llm.chunk_encoder import ChunkEncoder, tokenizer_path
-from farebox.llm.packing import TierPool, deal_steps, pack_documents, piece_checksums
+from farebox.llm.packing import StepDealer, TierPool, pack_documents, piece_checksums
 
 ODD_TEXTS = [
     "", "\n", " ", "one", " lead", "trail ", "a  b\n\n c \n d", "tab\tin side", "x<|endoftext|> y",
@@ -71,6 +71,34 @@ def test_gaps_are_filled_from_shorter_tiers():
 
 
 def test_steps_have_equal_tokens():
-    windows = [(8, [("d", 0, 8)])] * 12 + [(4, [("e", 0, 2), ("f", 0, 2)])] * 8
-    dealt = deal_steps(windows, 32)
-    assert sorted(dealt.count(k) for k in set(dealt)) == [4, 4, 4, 8]
+    dealer, dealt = StepDealer(32), []
+    for _ in range(5):  # windows come a few at a time
+        for _ in range(3):
+            dealer.add(8, [("d", 0, 8)])
+        dealer.add(4, [("e", 0, 2), ("f", 0, 2)])
+        dealt += dealer.dealt()
+    dealt += dealer.dealt(last=True)
+    steps = Counter((size, step) for size, step, _ in dealt)
+    assert sorted(steps.values()) == [3, 4, 4, 4, 5]
+    assert len({step for _, step in steps}) == 5
+
+
+def test_costly_windows_are_spread():
+    dealer = StepDealer(16)
+    for pieces in [[("a", 0, 8)]] * 2 + [[("b", 0, 4), ("c", 0, 4)]] * 2:
+        dealer.add(8, pieces)
+    cost = Counter()
+    for _, step, pieces in dealer.dealt():
+        cost[step] += sum(p[2] ** 2 for p in pieces)
+    assert cost == {0: 96, 1: 96}
+
+
+def test_only_last_steps_are_smaller(documents, tokenizers_folder):
+    docs = documents([(i, "word and " * (40 * (i % 40))) for i in range(400)], partitions=1)
+    rows = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), step_tokens=8192).collect()
+    tokens = defaultdict(Counter)
+    for r in rows:
+        tokens[r.tier][r.step] += r.length
+    for steps in tokens.values():
+        assert all(steps[s] == 8192 for s in sorted(steps)[:-1])
+    assert len(tokens[1024]) > 10
