@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import zlib
 
-from farebox.llm.language_id import UNKNOWN, identify_languages, train_network
-from farebox.llm.quality_classifier import fit_quality, score_quality
+from farebox.llm.language_id import UNKNOWN, document_languages, identify_languages, train_network
+from farebox.llm.quality_classifier import document_quality_scores, fit_quality, score_quality
 
 SYLLABLES = {"aa": "the ing of and er th".split(), "bb": "öl sch ein ung zu ß".split()}
 
@@ -49,3 +50,33 @@ def test_quality(spark, documents):
 def test_quality_without_labels(spark, documents):
     model = fit_quality(documents([(1, "a")]), spark.createDataFrame([], "doc_id long, quality int"))
     assert [r.score for r in score_quality(documents([(1, "a text")]), model).collect()] == [0.5]
+
+
+def fold(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
+def test_languages_learn_nothing_from_the_held_out_fold(documents, tmp_path):
+    """Held-out documents carry a false language; no prediction may know it."""
+    rng = random.Random(3)
+    truth = {i: "ab"[i % 2] * 2 for i in range(240)}
+    rows = [(i, text(rng, lang), "false" if fold(i, 4) == 2 else lang) for i, lang in truth.items()]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_languages(documents([]).sparkSession, str(tmp_path)).collect()
+    assert {r.doc_id: r.held_out for r in got} == {i: fold(i, 4) == 2 for i in truth}
+    assert sum(r.lang_pred == truth[r.doc_id] for r in got) >= 228
+    assert "false" not in {r.lang_pred for r in got}
+
+
+def test_quality_learns_nothing_from_the_held_out_fold(spark, documents, tmp_path):
+    """Held-out labels are turned round; held-out scores still follow the others."""
+    rng = random.Random(4)
+    good = {i: i % 3 > 0 for i in range(400)}
+    documents([(i, text(rng, "aa") if g else text(rng, "aa").replace(" ", "$$ ")) for i, g in good.items()]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    labels = [(i, int(g != (fold(i, 5) == 0)), None) for i, g in good.items()]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = document_quality_scores(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.held_out for r in got} == {i: fold(i, 5) == 0 for i in good}
+    assert all(r.predicted == (r.score >= 0.3) == good[r.doc_id] for r in got)
