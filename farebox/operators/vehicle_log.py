@@ -1,8 +1,10 @@
-"""Trips of single vehicles: the clean log, shifts, waits and overlaps.
+"""Trips of single vehicles: the clean log, shifts, waits, overlaps, detours,
+usual drives and the zones to wait in.
 
 A vehicle or a driver has a bounded number of trips, however large the log is,
 so their trips are put in order by windows over the vehicle or the driver.
-Every operator is one such ordering; none joins trips with trips.
+Medians of routes come from counts of their different values, so a busy route
+has no more rows to order than values.  No operator joins trips with trips.
 """
 
 from __future__ import annotations
@@ -12,15 +14,21 @@ from pyspark.sql import functions as F
 
 from farebox.operators.cleanse import filter_non_negative, filter_valid_timestamps, with_trip_times
 from farebox.operators.dedup import deduplicate_raw
+from farebox.operators.enrich import small_side
 
 
-def clean_log(raw: DataFrame) -> DataFrame:
+def checked_log(raw: DataFrame) -> DataFrame:
     """Log trips with ``pickup_ts`` and ``dropoff_ts``: valid times, distance
-    and fare, the end after the start, records delivered again left out."""
-    timed = with_trip_times(deduplicate_raw(raw), "pickup_datetime", "dropoff_datetime")
+    and fare, the end after the start.  ``raw`` may be a stream."""
+    timed = with_trip_times(raw, "pickup_datetime", "dropoff_datetime")
     return filter_non_negative(filter_valid_timestamps(timed)).filter(F.col("dropoff_ts") > F.col("pickup_ts"))
 
 
+def clean_log(raw: DataFrame) -> DataFrame:
+    """:func:`checked_log` with records delivered again left out."""
+    return checked_log(deduplicate_raw(raw))
+
+
 def seconds_between(start: str, end: str) -> F.Column:
     return F.timestamp_diff("SECOND", F.col(start), F.col(end))
 
@@ -133,3 +141,106 @@ def overlapping_trips(log: DataFrame) -> DataFrame:
         .agg((F.sum(counted) - F.lit(1)).alias("overlapping_trips"))
         .filter(F.col("overlapping_trips") > 0)
     )
+
+
+ROUTE = ("PULocationID", "DOLocationID")
+
+
+def ranked_values(trips: DataFrame, value: str) -> DataFrame:
+    """The different values of ``value`` on each route, with the ranks they hold
+    in ascending order (``from_rank`` to ``to_rank``) and the route's ``total``."""
+    counted = trips.groupBy(*ROUTE, value).agg(F.count(F.lit(1)).alias("n"))
+    route = Window.partitionBy(*ROUTE)
+    upto = route.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"to_rank": F.sum("n").over(upto), "total": F.sum("n").over(route)})
+    return ranked.withColumn("from_rank", F.col("to_rank") - F.col("n") + F.lit(1))
+
+
+def driver_detours(log: DataFrame, min_trips: int = 5, times_usual: float = 2.0) -> DataFrame:
+    """Per driver: trips with a usual distance to judge them by, and those that
+    were more than ``times_usual`` times as long.
+
+    The usual distance is the discrete median of what all other drivers drove on
+    the route, ``min_trips`` trips at least.  Leaving out a driver with k trips
+    there moves the median's rank by k places at most, so each route keeps only
+    its middle values, and every driver finds their own median among them.
+    """
+    trips = log.filter(F.col("driver_id").isNotNull()).dropna(subset=list(ROUTE))
+    own = trips.groupBy("driver_id", *ROUTE).agg(F.sort_array(F.collect_list("trip_distance")).alias("own"))
+    most = own.groupBy(*ROUTE).agg(F.max(F.size("own")).alias("most"))
+    lowest = F.greatest(F.floor((F.col("total") - F.col("most")) / 2), F.lit(1))
+    highest = F.least(F.floor((F.col("total") + F.col("most")) / 2) + F.lit(1), F.col("total"))
+    start, end = F.greatest("from_rank", lowest), F.least("to_rank", highest)
+    middle = (
+        ranked_values(trips, "trip_distance")
+        .join(most, list(ROUTE))
+        .filter(start <= end)
+        .select(*ROUTE, "total", "trip_distance", lowest.alias("lowest"), F.explode(F.sequence(start, end)).alias("rank"))
+        .groupBy(*ROUTE, "total", "lowest")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "trip_distance")))["trip_distance"].alias("middle"))
+    )
+    judged = own.join(small_side(middle), list(ROUTE)).withColumn("others", F.col("total") - F.size("own"))
+    # With j of the driver's trips up to the median, it has rank ceil(others / 2) + j on the route.
+    at = F.ceil(F.col("others") / 2) - F.col("lowest")
+
+    def median_if(j):
+        value = F.get("middle", (at + j).cast("int"))
+        return F.when(F.size(F.filter("own", lambda x: x <= value)) <= j, value)
+
+    usual = F.array_min(F.transform(F.sequence(F.lit(0), F.size("own")), median_if))
+    judged = judged.filter(F.col("others") >= F.lit(min_trips)).withColumn("usual", usual).filter("usual > 0")
+    long = F.filter("own", lambda x: x > F.lit(times_usual) * F.col("usual"))
+    extra = F.aggregate(long, F.lit(0.0), lambda total, x: total + x - F.col("usual"))
+    return (
+        judged.select("driver_id", F.size("own").alias("n"), F.size(long).alias("n_long"), extra.alias("extra"))
+        .groupBy("driver_id")
+        .agg(F.sum("n").alias("judged_trips"), F.sum("n_long").alias("detours"), F.sum("extra").alias("extra_miles"))
+        .select(
+            "driver_id",
+            "judged_trips",
+            "detours",
+            (F.lit(100.0) * F.col("detours") / F.col("judged_trips")).alias("detour_pct"),
+            "extra_miles",
+        )
+    )
+
+
+def zones_in_reach(log: DataFrame, max_minutes: float = 10.0) -> DataFrame:
+    """(``location_id``, ``reached``, ``pickups``): each zone with itself and the
+    zones it is usually at most ``max_minutes`` away from, and their pickups."""
+    pickups = log.groupBy(F.col("PULocationID").alias("reached")).agg(F.count(F.lit(1)).alias("pickups"))
+    seconds = log.withColumn("seconds", seconds_between("pickup_ts", "dropoff_ts"))
+    middle = F.ceil(F.col("total") / 2)
+    near = (
+        ranked_values(seconds, "seconds")
+        .filter((F.col("from_rank") <= middle) & (middle <= F.col("to_rank")))
+        .filter(F.col("seconds") <= F.lit(max_minutes * 60))
+        .select(F.col("PULocationID").alias("location_id"), F.col("DOLocationID").alias("reached"))
+    )
+    itself = pickups.select(F.col("reached").alias("location_id"), "reached")
+    return near.union(itself).distinct().join(pickups, "reached").select("location_id", "reached", "pickups")
+
+
+def standby_zones(log: DataFrame, n: int = 10, max_minutes: float = 10.0) -> list[tuple[int, int, int, float]]:
+    """(rank, location_id, added_pickups, reached_pct) of up to ``n`` zones, each
+    the one from which waiting cabs reach most pickups that none before it does.
+
+    Pairs of zones are what is searched again for each choice, not trips."""
+    reach = zones_in_reach(log, max_minutes).checkpoint()
+    total = reach.filter("location_id = reached").agg(F.sum("pickups")).first()[0]
+    chosen: list[tuple[int, int, int, float]] = []
+    covered = 0
+    while len(chosen) < n:
+        served = reach.filter(F.col("location_id").isin([c[1] for c in chosen])).select("reached")
+        best = (
+            reach.join(served, "reached", "left_anti")
+            .groupBy("location_id")
+            .agg(F.sum("pickups").alias("added"))
+            .orderBy(F.desc("added"), "location_id")
+            .first()
+        )
+        if best is None:
+            break
+        covered += best.added
+        chosen.append((len(chosen) + 1, best.location_id, best.added, 100.0 * covered / total))
+    return chosen

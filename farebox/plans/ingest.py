@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from farebox.operators.charges import with_restored_charges
 from farebox.operators.cleanse import cleanse_trips, quarantine_trips
 from farebox.operators.dedup import deduplicate_raw
 from farebox.operators.enrich import enrich_trips
@@ -127,3 +128,26 @@ def reload_month_idempotent(spark: SparkSession, source_dir: str, year: int = 20
         .filter(F.col("pickup_year") == F.lit(year))
         .select(*CLEAN_COLUMNS, F.col("pickup_month").cast("int"))
     )
+
+
+def restore_lost_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all raw records as a table, with congestion surcharges and airport
+    fees that got lost restored from the total; returns the damaged records."""
+    path = work_dir(spark, "restored_charges")
+    records = with_restored_charges(*raw_fleets(spark, source_dir))
+    write_table(records, path)
+    return (
+        spark.read.schema(records.schema)
+        .parquet(path)
+        .filter(F.col("charges") != "complete")
+        .select(
+            "taxi_type",
+            "raw_pickup",
+            "pu_location_id",
+            "do_location_id",
+            "total_amount",
+            "congestion_surcharge",
+            "airport_fee",
+            (F.col("charges") == "restored").alias("restored"),
+        )
+    )

@@ -1,4 +1,5 @@
-"""Jobs over the trip log of single vehicles, and over trips under way at once."""
+"""Jobs over the trip log of single vehicles, over trips under way at once, and
+over rides that could be shared."""
 
 from __future__ import annotations
 
@@ -8,8 +9,12 @@ from pyspark.sql import functions as F
 from farebox.operators import vehicle_log
 from farebox.operators.cleanse import cleanse_trips
 from farebox.operators.dedup import deduplicate_raw
-from farebox.plans.common import raw_fleets
+from farebox.operators.enrich import small_side
+from farebox.operators.release import release_in_levels
+from farebox.operators.ride_sharing import shared_rides
+from farebox.plans.common import raw_fleets, zones
 from farebox.sources.raw import read_vehicle_log
+from farebox.sources.workspace import work_dir
 
 
 def driver_shifts(spark: SparkSession, source_dir: str, max_gap_hours: float = 4.0) -> DataFrame:
@@ -75,3 +80,40 @@ def peak_concurrent_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many cabs each fleet needs at once, for each date with a trip under
     way; records delivered again count once."""
     return peak_of_each_day(cleanse_trips(*[deduplicate_raw(r) for r in raw_fleets(spark, source_dir)]))
+
+
+def shared_ride_potential(
+    spark: SparkSession, source_dir: str, max_wait_minutes: float = 10.0, max_passengers: int = 4
+) -> DataFrame:
+    """Rides and miles that each fleet would save, by hour, if riders on the same
+    route at nearly the same time shared a cab."""
+    trips = cleanse_trips(*[deduplicate_raw(r) for r in raw_fleets(spark, source_dir)])
+    return shared_rides(trips, max_wait_minutes, max_passengers)
+
+
+def driver_detours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drivers who take riders the long way round, measured against what other
+    drivers drove between the same zones."""
+    return vehicle_log.driver_detours(vehicle_log.clean_log(read_vehicle_log(spark, source_dir)))
+
+
+def standby_zones(spark: SparkSession, source_dir: str, n: int = 10, max_minutes: float = 10.0) -> DataFrame:
+    """The zones where waiting cabs reach the most pickups within ten minutes,
+    chosen one after the other."""
+    work_dir(spark, "standby")  # sets the folder of checkpoints
+    log = vehicle_log.clean_log(read_vehicle_log(spark, source_dir))
+    for key in vehicle_log.ROUTE:
+        known = zones(spark, source_dir).select(F.col("location_id").alias(key)).distinct()
+        log = log.join(small_side(known), key, "left_semi")
+    return spark.createDataFrame(
+        vehicle_log.standby_zones(log, n, max_minutes),
+        "rank int, location_id bigint, added_pickups bigint, reached_pct double",
+    )
+
+
+def anonymous_trip_release(spark: SparkSession, source_dir: str, min_drivers: int = 5) -> DataFrame:
+    """The vehicle log for publication: trips grouped in as much detail as hides
+    each driver among at least ``min_drivers``."""
+    work_dir(spark, "release")  # sets the folder of checkpoints
+    log = vehicle_log.clean_log(read_vehicle_log(spark, source_dir))
+    return release_in_levels(log, zones(spark, source_dir), min_drivers)

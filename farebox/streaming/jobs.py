@@ -18,11 +18,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from farebox.operators.cleanse import cleanse_normalized, reject_reason, with_trip_times
 from farebox.operators.enrich import small_side
 from farebox.operators.quantiles import label_by_fences
+from farebox.operators.vehicle_log import checked_log
 from farebox.plans.common import zones
 from farebox.schema import CLEAN_TRIP_SCHEMA, QUARANTINE_SCHEMA
 from farebox.sources.workspace import work_dir
 from farebox.streaming.sinks import append_files, append_updates, read_latest, read_table, run_to_completion
-from farebox.streaming.sources import table_paths, unified_trip_stream
+from farebox.streaming.sources import read_vehicle_stream, table_paths, unified_trip_stream
 
 RUNS = 2  # a first run and a restart from the checkpoint
 
@@ -378,3 +379,49 @@ def stream_late_trip_audit(
         audit_late_arrivals(spark, table_paths(source_dir), table, allowed_minutes, (year, year))
     # A replayed batch appends its rows again; identical rows collapse here.
     return read_table(spark, table, LATE_SCHEMA).dropDuplicates()
+
+
+# ---------------------------------------------------------------- vehicle positions
+
+POSITION_SCHEMA = _schema(
+    [("vehicle_id", LongType()), ("driver_id", LongType()), ("location_id", LongType()),
+     ("free_since", TimestampNTZType()), ("batch_id", LongType())]
+)
+
+
+def vehicle_positions_stream(log: DataFrame, year: int = 2023) -> DataFrame:
+    """Where each vehicle last became free, since when and with which driver.
+
+    The state is one trip per vehicle: that with the latest pickup in ``year``
+    (clocks may be years off), then the latest drop-off, the smallest zone id and
+    the smallest driver id, null last.  So neither the order in which trips arrive
+    nor repeated records matter."""
+    trip = F.struct("pickup_ts", "dropoff_ts", (-F.col("DOLocationID")).alias("zone"), (-F.col("driver_id")).alias("driver"))
+    latest = log.filter(F.year("pickup_ts") == year).groupBy("vehicle_id").agg(F.max(trip).alias("trip"))
+    return latest.select(
+        "vehicle_id",
+        (-F.col("trip.driver")).alias("driver_id"),
+        (-F.col("trip.zone")).alias("location_id"),
+        F.col("trip.dropoff_ts").alias("free_since"),
+    )
+
+
+def track_vehicles(spark: SparkSession, path: str, table: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every change of a vehicle's position to ``table``, from the log
+    files that arrive at ``path``; a restart goes on from the checkpoint."""
+    log = checked_log(read_vehicle_stream(spark, path, FILES_PER_TRIGGER))
+    return append_updates(vehicle_positions_stream(log), table, table + "_checkpoint", trigger=trigger)
+
+
+def vehicle_positions(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of every vehicle in a table of :func:`track_vehicles`."""
+    return read_latest(spark, table, ["vehicle_id"], ["driver_id", "location_id", "free_since"], POSITION_SCHEMA)
+
+
+def stream_vehicle_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A live board of where each vehicle last became free, while its trips
+    stream in out of order."""
+    table = work_dir(spark, "stream_vehicle_positions")
+    for _ in range(RUNS):
+        run_to_completion(track_vehicles(spark, table_paths(source_dir, ["vehicles"])["vehicles"], table))
+    return vehicle_positions(spark, table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.cleanse import normalize_fleet, union_fleets
-from farebox.schema import FLEETS, RAW_SCHEMAS
+from farebox.schema import FLEETS, RAW_SCHEMAS, VEHICLE_LOG_SCHEMA
 from farebox.sources.raw import tables_in, trip_table_path
 
 GLOB_CHARS = set("*?[{")
@@ -57,8 +57,16 @@ def unified_trip_stream(
     return union_fleets(*streams)
 
 
+def read_vehicle_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw trip log of single vehicles as a file stream with a declared schema."""
+    reader = spark.readStream.schema(VEHICLE_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_glob(path))
+
+
 def table_paths(source_dir: str, fleets=FLEETS) -> dict[str, str]:
-    """Where each fleet's raw records arrive."""
+    """Where each fleet's raw records arrive (``vehicles``: the vehicle log)."""
     if tables_in(source_dir).fmt != "parquet":
         raise ValueError("streams read Parquet files")
     return {f: trip_table_path(source_dir, f) for f in fleets}

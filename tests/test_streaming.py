@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from farebox.operators.cleanse import cleanse_trips, quarantine_trips
 from farebox.operators.quantiles import label_by_fences
 from farebox.operators.metrics import daily_counts
+from farebox.operators.vehicle_log import clean_log
 from farebox.plans.common import raw_fleets, zones
 from farebox.schema import CLEAN_TRIP_SCHEMA, QUARANTINE_SCHEMA
+from farebox.sources.raw import read_vehicle_log
 from farebox.streaming import jobs
 from farebox.streaming.sinks import read_latest, read_table, run_to_completion
 from tests.compare import assert_same_rows
@@ -170,3 +172,25 @@ def test_watermarked_hourly_counts_match_batch_when_nothing_is_late(spark, sf000
         "taxi_type", "pu_location_id", F.window("pickup_ts", "1 hour").start.alias("w")
     ).count()
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_vehicle_positions_do_not_depend_on_arrival(spark, odd_dir):
+    """The log arrives latest trips first, and one part arrives twice."""
+    root = tempfile.mkdtemp(prefix="stream-vehicles-")
+    log = read_vehicle_log(spark, odd_dir)
+    late, early = log.filter("pickup_datetime >= '2023-06'"), log.filter("NOT (pickup_datetime >= '2023-06')")
+    table = os.path.join(root, "positions")
+    for step, part in enumerate((late, early, early)):
+        part.coalesce(2).write.parquet(os.path.join(root, "log", f"part{step}"))
+        for _ in range(2):
+            run_to_completion(jobs.track_vehicles(spark, os.path.join(root, "log", "*"), table))
+    got = jobs.vehicle_positions(spark, table).collect()
+
+    want = {}
+    for r in clean_log(log).filter("year(pickup_ts) = 2023").collect():
+        driver = float("-inf") if r.driver_id is None else -r.driver_id
+        key = (r.pickup_ts, r.dropoff_ts, -r.DOLocationID, driver)
+        if r.vehicle_id not in want or key > want[r.vehicle_id][0]:
+            want[r.vehicle_id] = (key, (r.vehicle_id, r.driver_id, r.DOLocationID, r.dropoff_ts))
+    assert len(got) > 10
+    assert_same_rows(got, [row for _, row in want.values()])
