@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 
-#: Stored pieces per process; about 200 bytes each.  A full store is emptied.
+#: Stored pieces per process; about 200 bytes each.  Of a full store the half
+#: learned first stays, since common words are met early.
 STORED_PIECES = 1_500_000
 
 
@@ -73,7 +75,7 @@ class ChunkEncoder:
         # the break's own id is taken off again.
         cut = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
         if len(self.pieces) > self.stored:
-            self.pieces.clear()
+            self.pieces = dict(islice(self.pieces.items(), self.stored // 2))
         new = set().union(*cut).difference(self.pieces)
         if new:
             self._learn(new)
@@ -94,8 +96,9 @@ class ChunkEncoder:
 _LOADED: dict[str, ChunkEncoder] = {}
 
 
-def encoder_of(path: str) -> ChunkEncoder:
+def encoder_of(path: str, stored: int = STORED_PIECES) -> ChunkEncoder:
     """This process's encoder for a file; a worker keeps it from task to task."""
     if path not in _LOADED:
         _LOADED[path] = ChunkEncoder(path)
+    _LOADED[path].stored = stored
     return _LOADED[path]

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.llm.batches import id_and_text, text_blocks, texts_of
-from farebox.llm.chunk_encoder import encoder_of, tokenizer_path
+from farebox.llm.batches import BLOCK_BYTES, id_and_text, text_blocks, texts_of
+from farebox.llm.chunk_encoder import STORED_PIECES, encoder_of, tokenizer_path
 
 TIERS = (128, 256, 512, 1024)
 END_ID = 0
@@ -118,6 +118,8 @@ def pack_documents(
     end_id: int = END_ID,
     tiers: tuple[int, ...] = TIERS,
     step_tokens: int = STEP_TOKENS,
+    stored_pieces: int = STORED_PIECES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a window.
 
@@ -130,10 +132,13 @@ def pack_documents(
     ids (unsigned 32-bit little-endian), doc_tokens, sequence_id, offset (in the
     sequence), tier (the window's size), step (sequences trained together).
     A sequence that does not fill its tier is the last of its task.
+
+    Fewer `stored_pieces` of words and smaller blocks of text (`block_bytes`) take
+    less memory and more time; the rows are the same.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool, dealer = encoder_of(tokenizer), TierPool(tiers), StepDealer(step_tokens)
+        encoder, pool, dealer = encoder_of(tokenizer, stored_pieces), TierPool(tiers), StepDealer(step_tokens)
         base = TaskContext.get().partitionId() << 33
         made = 0
 
@@ -156,7 +161,7 @@ def pack_documents(
             if out[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, arrow.types)], schema=arrow)
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes):
             full = []
             for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(texts_of(block))):
                 doc = (doc_id, np.append(ids, ids.dtype.type(end_id)))
@@ -204,5 +209,7 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: all documents as pieces of training windows, with ids."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pipeline stage: all documents as pieces of training windows, with ids.
+
+    The executors still hold memory of the stages before, so this one takes little."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), stored_pieces=250_000, block_bytes=1 << 20)

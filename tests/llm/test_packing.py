@@ -32,6 +32,18 @@ def test_chunks_give_the_library_ids(encoder):
             assert encoder.tokenizer.encode(text, add_special_tokens=False).ids == ids.tolist()
 
 
+def test_a_full_store_keeps_the_words_met_first(tokenizers_folder):
+    small = ChunkEncoder(tokenizer_path("byte_bpe_50k.json"), stored=100)
+    small.encode(["the first common words"])
+    for i in range(20):
+        texts = [f"the first common words and {' '.join(f'n{i}x{k}' for k in range(40))}"]
+        assert small.tokenizer.encode(texts[0], add_special_tokens=False).ids == small.encode(texts)[0].tolist()
+        assert len(small.pieces) <= 100 + 45
+        assert {"first", "common", "words"} <= small.pieces.keys()
+        small.encode([])
+        assert {"first", "common", "words"} <= small.pieces.keys()
+
+
 def test_every_token_lies_in_one_piece(encoder, documents):
     texts = [*ODD_TEXTS, None] * 4
     docs = documents(list(enumerate(texts)))
