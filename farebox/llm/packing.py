@@ -134,7 +134,8 @@ def pack_documents(
     A sequence that does not fill its tier is the last of its task.
 
     Fewer `stored_pieces` of words and smaller blocks of text (`block_bytes`) take
-    less memory and more time; the rows are the same.
+    less memory and more time.  The ids are the same; windows may be put together
+    from other pieces, since they are filled after each block.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
