@@ -26,6 +26,10 @@ TABLE_NAMES = {"yellow_taxi": "yellow_trips", "green_taxi": "green_trips", "zone
 # with the default null text, an empty one, quoted empty texts would be null too.
 CSV_TEXT = {"header": True, "escape": '"', "nullValue": "\0"}
 
+#: Bytes of Parquet files that one task reads.  Trip records take about 15 times as
+#: much in memory, where tasks that sort them or look for copies hold all they read.
+TASK_BYTES = 8 << 20
+
 # A trip file without one of these is not one; charges have come and gone over the years.
 TRIP_COLUMNS = ("PULocationID", "DOLocationID", "trip_distance", "fare_amount")
 
@@ -63,12 +67,40 @@ def trip_table_path(source: str | TripTables, fleet: str) -> str:
     return tables.places.get(name) or f"{tables.folder.rstrip('/')}/{name}.{tables.fmt}"
 
 
+def _byte_count(size: str) -> int:
+    """The bytes of a size as Spark's settings have it, such as 128m or 134217728b."""
+    number, unit = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)b?\s*", size.lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+def read_in_small_tasks(spark: SparkSession, uri: str, schema: StructType, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Read Parquet files so that no task gets much more than ``task_bytes`` of them,
+    however large the table is.
+
+    That bound is a setting of the session that reads, so the files are read by a
+    session of their own with the settings of ``spark``, which stay as they are.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    if _byte_count(spark.conf.get(name)) <= task_bytes:
+        return spark.read.schema(schema).parquet(uri)
+    reading = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if reading.conf.isModifiable(key):
+            reading.conf.set(key, value)
+    reading.conf.set(name, task_bytes)
+    # A union belongs to the session of its first table, here one without rows.
+    none = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).filter(F.lit(False))
+    return none.union(reading.read.schema(schema).parquet(uri))
+
+
 def scan_trips(
     spark: SparkSession, uri: str, schema: StructType, fmt: str = "parquet", required: Iterable[str] = ()
 ) -> DataFrame:
     """Read trip records in ``fmt`` with a declared schema."""
     if fmt == "csv":
         return scan_trips_csv(spark, uri, schema, required)
+    if fmt == "parquet":
+        return read_in_small_tasks(spark, uri, schema)
     return spark.read.schema(schema).format(fmt).load(uri)
 
 
