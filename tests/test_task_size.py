@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farebox.plans import fares, ingest, reports, vehicles
+from farebox.plans import fares, ingest, quality, reports, vehicles
 from farebox.schema import ZONE_RAW_SCHEMA
 from farebox.sources import raw
 
@@ -35,6 +35,7 @@ def test_sizes_are_read_as_settings_have_them(size, count):
     fares.monthly_revenue_statement,
     reports.preview_enriched_rows,
     vehicles.shared_ride_potential,
+    quality.duplicate_trip_groups,
 ], ids=lambda j: j.__name__)
 def test_jobs_that_hold_records_read_in_small_tasks(spark, sf0001, monkeypatch, job):
     read, real = [], raw.read_in_small_tasks
