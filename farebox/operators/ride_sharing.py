@@ -6,7 +6,9 @@ next few trips enough to tell the length of the ride that a trip *would* start.
 Which trips do start one then depends only on how many trips the ride before
 still takes up: a number under ``max_passengers``.  So every hour of a route is
 worked out for each such number by itself, and the hours are linked afterwards.
-A busy route is thereby spread over as many tasks as it has hours.
+A busy route is thereby spread over as many tasks as it has hours.  A ride cannot
+take up more trips of the next hour than start early in it, so most hours have
+only one number to work out and carry.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ TRIP_ORDER = ("pickup_ts", "passengers", "trip_distance")
 def with_ride_from_here(trips: DataFrame, max_wait_minutes: float, max_passengers: int) -> DataFrame:
     """Trips by route and ``block`` (hour), each with its ``place`` there and the
     ride it would start: ``taken`` (its trips), ``alone`` (their miles) and
-    ``shared`` (the longest)."""
+    ``shared`` (the longest).  An ``early`` trip may join a ride of the hour before."""
     hour = F.date_trunc("hour", F.col("pickup_ts")).cast("timestamp_ntz")
     early = F.timestamp_diff("SECOND", hour, F.col("pickup_ts")) <= F.lit(max_wait_minutes * 60)
     before = hour - F.expr("INTERVAL 1 HOUR")
@@ -32,6 +34,7 @@ def with_ride_from_here(trips: DataFrame, max_wait_minutes: float, max_passenger
         "pickup_ts",
         "trip_distance",
         F.greatest(F.coalesce("passenger_count", F.lit(1)), F.lit(1)).alias("passengers"),
+        early.alias("early"),
         F.inline(F.when(early, F.array(own, ahead)).otherwise(F.array(own))),
     )
     order = Window.partitionBy(*ROUTE, "block").orderBy(*TRIP_ORDER)
@@ -51,7 +54,7 @@ def with_ride_from_here(trips: DataFrame, max_wait_minutes: float, max_passenger
         alone = alone + F.when(fits, after["trip_distance"]).otherwise(F.lit(0.0))
         shared = F.greatest(shared, F.when(fits, after["trip_distance"]))
     return dealt.filter("own").select(
-        *ROUTE, "block", "place", taken.alias("taken"), alone.alias("alone"), shared.alias("shared")
+        *ROUTE, "block", "early", "place", taken.alias("taken"), alone.alias("alone"), shared.alias("shared")
     )
 
 
@@ -68,7 +71,7 @@ def shared_rides(trips: DataFrame, max_wait_minutes: float = 10.0, max_passenger
     hours = (
         with_ride_from_here(trips, max_wait_minutes, max_passengers)
         .groupBy(*ROUTE, "block")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"), F.count_if("early").alias("early"))
     )
 
     # `left`: trips at hand that the latest ride still takes up.
@@ -88,8 +91,12 @@ def shared_rides(trips: DataFrame, max_wait_minutes: float = 10.0, max_passenger
         )
         return F.aggregate("rows", zero, follow)
 
-    ends = F.array(*[entered_with(F.lit(k)) for k in range(max_passengers)])
-    hours = hours.select(*ROUTE, "block", ends.alias("ends")).withColumn("leaves", F.col("ends.left"))
+    most = F.least(F.col("early").cast("int"), F.lit(max_passengers - 1))
+    ends = F.transform(F.sequence(F.lit(0), most), entered_with)
+    # Hours shrink so much when shuffled that Spark, which goes by that size, would
+    # put more of them into one task than fit in its memory; a number of tasks is kept.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hours = hours.select(*ROUTE, "block", ends.alias("ends")).repartition(tasks, *ROUTE).withColumn("leaves", F.col("ends.left"))
 
     # Most hours leave the same number however they are entered; only between
     # those that do not must the numbers be followed from hour to hour.
@@ -97,15 +104,23 @@ def shared_rides(trips: DataFrame, max_wait_minutes: float = 10.0, max_passenger
     follows = F.lag("block").over(route) == F.col("block") - F.expr("INTERVAL 1 HOUR")
     earlier = F.when(follows, F.lag("leaves").over(route))
     hours = hours.withColumn("earlier", earlier).withColumn(
-        "known", F.when(F.col("earlier").isNull(), F.lit(0)).when(F.array_min("earlier") == F.array_max("earlier"), F.col("earlier")[0])
+        "known",
+        F.when(F.col("earlier").isNull() | (F.size("ends") == 1), F.lit(0)).when(
+            F.array_min("earlier") == F.array_max("earlier"), F.col("earlier")[0]
+        ),
     )
     hours = hours.withColumn("run", F.count("known").over(route))
+    # An hour entered with a known number needs no other.
+    unknown = F.col("known").isNull()
+    hours = hours.select(
+        *ROUTE, "block", "leaves", "known", "run", F.get("ends", F.col("known")).alias("made"), F.when(unknown, F.col("ends")).alias("ends")
+    )
     run = Window.partitionBy(*ROUTE, "run").orderBy("block")
     passed = F.collect_list("leaves").over(run.rowsBetween(Window.unboundedPreceding, -1))
     hours = hours.withColumns({"passed": passed, "first": F.first("known").over(run)})
     enters = F.aggregate("passed", F.col("first"), lambda left, leaves: F.get(leaves, left))
     return (
-        hours.select("taxi_type", F.hour("block").alias("hour"), F.get("ends", enters).alias("made"))
+        hours.select("taxi_type", F.hour("block").alias("hour"), F.coalesce("made", F.get("ends", enters)).alias("made"))
         .groupBy("taxi_type", "hour")
         .agg(
             F.sum("made.trips").alias("trips"),

@@ -51,6 +51,15 @@ def test_a_busy_route_is_walked_exactly(spark, riders, wait, seats):
         assert values == tuple(want[r.taxi_type, r.hour, k] for k in ("trips", "rides", "alone", "shared"))
 
 
+def test_hours_are_linked_in_as_many_tasks_as_set(spark, capsys):
+    """Left to Spark, which goes by their size when compressed, the hours of large
+    tables would come to few tasks."""
+    trip = ("yellow_taxi", 1, 2, datetime(2023, 5, 1), 1, 1.0)
+    shared_rides(spark.createDataFrame([trip], SCHEMA)).explain()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert f", {parts}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_limits_are_checked(spark):
     with pytest.raises(ValueError):
         shared_rides(spark.createDataFrame([], SCHEMA), max_wait_minutes=90)
